@@ -11,7 +11,10 @@ from reelsync.operators.mapping import accepted, documents_to_rows, rejected
 from reelsync.operators.relational import field_exists
 from reelsync.operators.reshape import FLAT_COLUMNS, flatten_documents, project_paths, unwind
 from reelsync.plans.insights import snapshot_movies
-from reelsync.sinks import export_csv, overwrite_table, replace_view, write_rejects
+from reelsync.sinks import (
+    ensure_partitioned_table, export_csv, overwrite_table, replace_view, write_rejects,
+)
+from reelsync.streaming.replication import LOAD_ID, SNAPSHOT_LOAD, movies_rows
 from reelsync.sources import import_csv, read_table, scan_documents
 from reelsync.session import table_path
 from reelsync.workspace import Workspace
@@ -22,6 +25,13 @@ def scan_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_documents(spark, table_path(data_dir, "movie_docs"))
 
 
+SCAN_DOCUMENTS_SQL = """
+SELECT _id, title, year, plot, rated, runtime, "cast", directors, genres, languages, countries,
+       imdb, awards, tomatoes, numLoc
+FROM movie_docs
+"""
+
+
 def first_element_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead actor of each document: the first element of its cast."""
     docs = read_table(spark, data_dir, "movie_docs")
@@ -45,16 +55,21 @@ SELECT _id, numLoc FROM movie_docs WHERE numLoc IS NOT NULL
 
 
 def load_snapshot(docs: DataFrame, table: str, rejects_path: str | None = None) -> DataFrame:
-    """Replace the rows of the warehouse movies table with the mapped collection.
+    """Replace every row of the warehouse movies table with the mapped collection.
 
-    The table is created when missing; documents whose ``_id`` is not 24 hex
-    digits are set aside at ``rejects_path`` with their reason. Returns the table.
+    The table is created when missing, partitioned by the load that wrote each
+    row (``snapshot`` here, one partition per replicated micro-batch), and the
+    snapshot replaces all partitions. Documents whose ``_id`` is not 24 hex
+    digits are set aside at ``rejects_path`` with their reason. Returns the rows.
     """
+    spark = docs.sparkSession
+    ensure_partitioned_table(spark, table, schemas.MOVIES, LOAD_ID)
     mapped = documents_to_rows(docs, keep=("_id",))
-    overwrite_table(accepted(mapped).drop("_id"), table, schemas.MOVIES)
+    rows = accepted(mapped).drop("_id").withColumn(LOAD_ID, F.lit(SNAPSHOT_LOAD))
+    overwrite_table(rows, table)
     if rejects_path:
         write_rejects(rejected(mapped).select("_id", "reason"), rejects_path)
-    return docs.sparkSession.table(table)
+    return movies_rows(spark, table)
 
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

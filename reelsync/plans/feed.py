@@ -57,14 +57,14 @@ _LEAD = ("CASE WHEN json_type(j, '$.cast') = 'ARRAY' AND json_type(j, '$.cast[0]
 _PLOT = "CASE WHEN json_type(j, '$.plot') = 'VARCHAR' THEN j->>'$.plot' END"
 
 # One row per event: the earliest-ingested copy of each seq.
-_EVENTS_CTE = """
+EVENTS_CTE = """
 ev AS (SELECT * FROM movie_changes
        QUALIFY row_number() OVER (PARTITION BY seq ORDER BY ingested_at, ts, op, doc_key,
                full_document NULLS FIRST, update_description NULLS FIRST) = 1)
 """
 
 # Post-images mapped by the strict replication rules, with a reject reason.
-_MAPPED_CTE = f"""
+MAPPED_POST_IMAGES_CTE = f"""
 parsed AS (SELECT *, {_J} AS j FROM movie_changes WHERE full_document IS NOT NULL),
 fields AS (SELECT *, {_IS_OBJ} AS is_obj, {_OID} AS f_id, {_sql_text('$.title')} AS f_title,
                   {_LEAD} AS f_lead, {_sql_int('$.year')} AS f_year, {_PLOT} AS f_plot FROM parsed),
@@ -129,7 +129,7 @@ def messages_to_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MESSAGES_TO_ROWS_SQL = f"""
-WITH {_MAPPED_CTE}
+WITH {MAPPED_POST_IMAGES_CTE}
 SELECT seq,
        CASE WHEN reason IS NULL THEN f_id END AS movie_id,
        CASE WHEN reason IS NULL THEN f_title END AS title,
@@ -150,7 +150,7 @@ def reject_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECT_RATE_BY_DAY_SQL = f"""
-WITH {_MAPPED_CTE}
+WITH {MAPPED_POST_IMAGES_CTE}
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS post_images, count(reason) AS rejected
 FROM mapped GROUP BY 1
 """
@@ -162,7 +162,7 @@ def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_CHANGES_SQL = f"""
-WITH {_EVENTS_CTE.strip()}
+WITH {EVENTS_CTE.strip()}
 SELECT seq, ts, op, doc_key, full_document, update_description, ingested_at FROM ev
 """
 
@@ -173,7 +173,7 @@ def change_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANGE_HISTORY_SQL = f"""
-WITH {_EVENTS_CTE.strip()}, e AS (SELECT seq, ts, op, doc_key FROM ev)
+WITH {EVENTS_CTE.strip()}, e AS (SELECT seq, ts, op, doc_key FROM ev)
 SELECT doc_key,
        count(*) FILTER (WHERE op = 'insert') AS inserts,
        count(*) FILTER (WHERE op = 'replace') AS replaces,
@@ -196,7 +196,7 @@ def hot_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 HOT_DOCUMENTS_SQL = f"""
-WITH {_EVENTS_CTE.strip()},
+WITH {EVENTS_CTE.strip()},
 d AS (SELECT doc_key, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts
       FROM ev GROUP BY doc_key)
 SELECT CAST(row_number() OVER (ORDER BY events DESC, doc_key) AS INTEGER) AS rank,
@@ -217,7 +217,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_after_s: float = 3600
 
 
 LATE_ARRIVALS_SQL = f"""
-WITH {_EVENTS_CTE.strip()},
+WITH {EVENTS_CTE.strip()},
 e AS (SELECT seq, ts, op, ingested_at AS arrived FROM ev),
 l AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, op,
              (epoch_us(arrived) - epoch_us(ts)) / 1000000.0 AS lag FROM e)
@@ -249,8 +249,8 @@ def current_movie_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CURRENT_STATE_CTE = f"""
-{_EVENTS_CTE.strip()},
-{_MAPPED_CTE.replace("FROM movie_changes", "FROM ev").strip()},
+{EVENTS_CTE.strip()},
+{MAPPED_POST_IMAGES_CTE.replace("FROM movie_changes", "FROM ev").strip()},
 snap AS (SELECT _id AS movie_id, title, "cast"[1] AS lead_actor, CAST(year AS BIGINT) AS year, plot
          FROM movie_docs WHERE regexp_full_match(_id, '[0-9a-fA-F]{{24}}')),
 writes AS (SELECT doc_key, seq, 'upsert' AS kind, f_id AS movie_id, f_title AS title,

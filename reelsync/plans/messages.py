@@ -61,7 +61,7 @@ def messages_to_updates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages_to_updates(read_table(spark, data_dir, "insight_messages"))
 
 
-_UPDATES_CTE = f"""
+PARSED_UPDATES_CTE = f"""
 p AS (SELECT message_id, publish_time, {_MSG_J} AS j FROM insight_messages),
 f AS (SELECT message_id, publish_time, coalesce(json_type(j) = 'OBJECT', false) AS is_obj,
              CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN j->>'$.title' END AS t,
@@ -72,7 +72,7 @@ u AS (SELECT message_id, publish_time, t, n,
 """
 
 MESSAGES_TO_UPDATES_SQL = f"""
-WITH {_UPDATES_CTE.strip()}
+WITH {PARSED_UPDATES_CTE.strip()}
 SELECT message_id, publish_time, CASE WHEN reason IS NULL THEN t END AS title,
        CASE WHEN reason IS NULL THEN n END AS numLoc, reason
 FROM u
@@ -89,7 +89,7 @@ def reduce_updates_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REDUCE_UPDATES_SQL = f"""
-WITH {_UPDATES_CTE.strip()},
+WITH {PARSED_UPDATES_CTE.strip()},
 a AS (SELECT * FROM u WHERE reason IS NULL)
 SELECT t AS title, arg_max(n, (publish_time, n)) AS numLoc, max(publish_time) AS publish_time,
        count(DISTINCT message_id) AS messages

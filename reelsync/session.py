@@ -49,7 +49,10 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+        return root
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a shared folder (for example on HDFS or "

@@ -1,11 +1,11 @@
 """Writers: warehouse tables, views, topics and CSV exports."""
 
 from reelsync.sinks.writers import (
-    append_to_existing_table, create_table_as, ensure_table, export_csv, overwrite_table,
+    append_to_existing_table, create_table_as, ensure_partitioned_table, ensure_table, export_csv, overwrite_table,
     publish_table, replace_view, table_exists, write_rejects,
 )
 
 __all__ = [
-    "append_to_existing_table", "create_table_as", "ensure_table", "export_csv",
+    "append_to_existing_table", "create_table_as", "ensure_partitioned_table", "ensure_table", "export_csv",
     "overwrite_table", "publish_table", "replace_view", "table_exists", "write_rejects",
 ]

@@ -21,6 +21,17 @@ def ensure_table(spark: SparkSession, table: str, schema: T.StructType, comment:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{desc}")
 
 
+def ensure_partitioned_table(spark: SparkSession, table: str, schema: T.StructType,
+                             partition: str, comment: str | None = None):
+    """Create an empty Parquet table with ``schema`` plus a string ``partition`` column."""
+    if table_exists(spark, table):
+        return
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    desc = f" COMMENT '{comment}'" if comment else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, `{partition}` string) USING parquet "
+              f"PARTITIONED BY ({partition}){desc}")
+
+
 def overwrite_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> None:
     """Create ``table`` if missing, then replace all of its rows with ``df``.
 
