@@ -32,12 +32,12 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -46,7 +46,7 @@ def _key(row):
 
 
 def spark_rows(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    return sorted((tuple(_norm(v) for v in tuple(r)) for r in df.collect()), key=_key)
 
 
 def duck_rows(data_dir: str, sql: str):
