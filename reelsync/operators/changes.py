@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.json import json_string, parse_json
-from reelsync.operators.mapping import MOVIE_COLUMNS, messages_to_rows
+from reelsync.operators.mapping import MOVIE_COLUMNS, strict_post_image
 
 UPSERT_OPS = ("insert", "replace")
 
@@ -76,33 +76,31 @@ def _plot_update(update_description: Column) -> Column:
     return json_string(parse_json(update_description), "$.updatedFields.plot")
 
 
-def change_effects(changes: DataFrame) -> DataFrame:
-    """Per document, the two facts that decide its final state.
+WRITE_FIELDS = [("movie_id", "string"), ("title", "string"), ("lead_actor", "string"),
+                ("year", "bigint"), ("plot", "string")]
+
+
+def change_effects(events: DataFrame) -> DataFrame:
+    """Per document, the two facts that decide its final state, from one row per event.
 
     ``last_write``: the highest-seq accepted insert/replace or delete, with the
     mapped row. ``last_plot``: the highest-seq update that sets a string plot.
-    Rejected post-images and other updates have no effect. Both are ``max`` of a
-    struct led by ``seq``, so the merge of two partial results is again a max:
-    order of arrival, replays and late events cannot change the outcome.
+    Rejected post-images and other updates have no effect. Each event row is
+    mapped in place (no shuffle); then one ``max`` per document of a struct
+    led by ``seq``, whose partial results merge again by ``max``, so order of
+    arrival, replays and late events cannot change the outcome.
     """
-    upserts = messages_to_rows(changes.where(F.col("op").isin(*UPSERT_OPS)),
-                               keep=("seq", "doc_key"))
-    upserts = upserts.where(F.col("reason").isNull()).select(
-        "doc_key", F.struct(F.col("seq"), F.lit("upsert").alias("kind"),
-                            *[F.col(c) for c in MOVIE_COLUMNS]).alias("write"),
-        F.lit(None).cast("struct<seq:bigint,plot:string>").alias("plot_update"))
-    deletes = changes.where(F.col("op") == "delete").select(
-        "doc_key", F.struct(F.col("seq"), F.lit("delete").alias("kind"),
-                            *[F.lit(None).cast(t).alias(c) for c, t in
-                              zip(MOVIE_COLUMNS, ["string", "string", "string", "bigint", "string"])]
-                            ).alias("write"),
-        F.lit(None).cast("struct<seq:bigint,plot:string>").alias("plot_update"))
-    plots = (changes.where(F.col("op") == "update")
-             .select("doc_key", "seq", _plot_update(F.col("update_description")).alias("plot"))
-             .where(F.col("plot").isNotNull())
-             .select("doc_key", F.lit(None).cast(upserts.schema["write"].dataType).alias("write"),
-                     F.struct("seq", "plot").alias("plot_update")))
-    return (upserts.unionByName(deletes).unionByName(plots)
+    values, reason = strict_post_image(parse_json("full_document"))
+    op = F.col("op")
+    upsert = op.isin(*UPSERT_OPS) & F.col("full_document").isNotNull() & reason.isNull()
+    write = (F.when(upsert, F.struct(F.col("seq"), F.lit("upsert").alias("kind"),
+                                     *[values[c].alias(c) for c, _ in WRITE_FIELDS]))
+             .when(op == "delete", F.struct(F.col("seq"), F.lit("delete").alias("kind"),
+                                            *[F.lit(None).cast(t).alias(c) for c, t in WRITE_FIELDS])))
+    plot = _plot_update(F.col("update_description"))
+    plot_update = F.when((op == "update") & plot.isNotNull(), F.struct(F.col("seq"), plot.alias("plot")))
+    return (events.select("doc_key", write.alias("write"), plot_update.alias("plot_update"))
+            .where(F.col("write").isNotNull() | F.col("plot_update").isNotNull())
             .groupBy("doc_key")
             .agg(F.max("write").alias("last_write"), F.max("plot_update").alias("last_plot")))
 

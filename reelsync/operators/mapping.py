@@ -65,17 +65,8 @@ def _valid_cast(v: Column) -> Column:
     return json_kind(v, "$.cast").startswith("ARRAY") & (json_kind(v, "$.cast[0]") == "STRING")
 
 
-def messages_to_rows(changes: DataFrame, text: str = "full_document",
-                     keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Change post-images (JSON text) -> movie rows under the strict replication rules.
-
-    Every field is required: ``_id.$oid`` of 24 hex digits, a string or numeric
-    ``title``, a non-empty ``cast`` starting with a string, a loosely typed
-    ``year`` truncated toward zero, and a string ``plot``. Unknown keys are
-    ignored. Only rows with a post-image are mapped.
-    """
-    parsed = changes.where(F.col(text).isNotNull()).select(*keep, parse_json(text).alias("_v"))
-    v = F.col("_v")
+def strict_post_image(v: Column) -> tuple[dict[str, Column], Column]:
+    """Mapped movie columns of a parsed post-image, and the reason it is rejected (or NULL)."""
     values = {
         "movie_id": object_id_hex(v),
         "title": json_string_or_number_text(v, "$.title"),
@@ -91,6 +82,20 @@ def messages_to_rows(changes: DataFrame, text: str = "full_document",
         (values["year"].isNotNull(), "year is missing or not a number"),
         (values["plot"].isNotNull(), "plot is missing or not a string"),
     ])
+    return values, reason
+
+
+def messages_to_rows(changes: DataFrame, text: str = "full_document",
+                     keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Change post-images (JSON text) -> movie rows under the strict replication rules.
+
+    Every field is required: ``_id.$oid`` of 24 hex digits, a string or numeric
+    ``title``, a non-empty ``cast`` starting with a string, a loosely typed
+    ``year`` truncated toward zero, and a string ``plot``. Unknown keys are
+    ignored. Only rows with a post-image are mapped.
+    """
+    parsed = changes.where(F.col(text).isNotNull()).select(*keep, parse_json(text).alias("_v"))
+    values, reason = strict_post_image(F.col("_v"))
     return parsed.select(*keep, *_null_on_reject(reason, values), reason.alias("reason"))
 
 

@@ -169,7 +169,8 @@ SELECT seq, ts, op, doc_key, full_document, update_description, ingested_at FROM
 
 def change_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: event counts by operation, last operation, its time, and whether deleted."""
-    return change_history(dedupe_events(read_table(spark, data_dir, "movie_changes")))
+    changes = read_table(spark, data_dir, "movie_changes").select("seq", "ts", "op", "doc_key", "ingested_at")
+    return change_history(dedupe_events(changes))
 
 
 CHANGE_HISTORY_SQL = f"""

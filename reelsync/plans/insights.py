@@ -130,13 +130,17 @@ HAVING count(*) >= 2
 """
 
 
-@F.pandas_udf(T.StringType())
-def normalized_title(titles: pd.Series) -> pd.Series:
-    """Title for loose matching: trimmed, inner white space collapsed, Unicode NFC, lower case."""
+def _normalize(titles: pd.Series) -> pd.Series:
     return titles.map(
         lambda t: None if t is None else unicodedata.normalize("NFC", " ".join(t.split())).lower())
 
 
+# Title for loose matching: trimmed, inner white space collapsed, Unicode NFC, lower case. Spark
+# has no Unicode normalization built in, so this one step runs in Python (Arrow batches). It is
+# marked nondeterministic so the optimizer keeps it after the distinct and evaluates it once.
+normalized_title = F.pandas_udf(_normalize, T.StringType()).asNondeterministic()
+
+
 def unmatched_location_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing titles that match no document exactly, flagged when they match after normalizing."""
     fl = read_table(spark, data_dir, "film_locations")
