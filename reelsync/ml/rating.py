@@ -22,7 +22,7 @@ WEIGHT = "weight"
 
 
 def rating_pipeline(features=FEATURES, label: str = LABEL, weight: str | None = WEIGHT,
-                    reg_param: float = 0.001, max_iter: int = 50) -> Pipeline:
+                    reg_param: float = 0.001, max_iter: int = 20) -> Pipeline:
     """Index, one-hot encode and regress; NULL and unseen values map to an all-zero code."""
     idx = [f"{c}_idx" for c in features]
     vec = [f"{c}_vec" for c in features]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.json import json_string, parse_json
-from reelsync.operators.mapping import MOVIE_COLUMNS, strict_post_image
+from reelsync.operators.mapping import MOVIE_COLUMNS, map_post_images
 
 UPSERT_OPS = ("insert", "replace")
 
@@ -90,16 +90,21 @@ def change_effects(events: DataFrame) -> DataFrame:
     led by ``seq``, whose partial results merge again by ``max``, so order of
     arrival, replays and late events cannot change the outcome.
     """
-    values, reason = strict_post_image(parse_json("full_document"))
+    return effects_of_mapped(
+        map_post_images(events, "full_document", keep=("seq", "op", "doc_key", "update_description")))
+
+
+def effects_of_mapped(mapped: DataFrame) -> DataFrame:
+    """:func:`change_effects` of events already passed through ``map_post_images``."""
     op = F.col("op")
-    upsert = op.isin(*UPSERT_OPS) & F.col("full_document").isNotNull() & reason.isNull()
+    upsert = op.isin(*UPSERT_OPS) & F.col("reason").isNull()
     write = (F.when(upsert, F.struct(F.col("seq"), F.lit("upsert").alias("kind"),
-                                     *[values[c].alias(c) for c, _ in WRITE_FIELDS]))
+                                     *[F.col(c) for c, _ in WRITE_FIELDS]))
              .when(op == "delete", F.struct(F.col("seq"), F.lit("delete").alias("kind"),
                                             *[F.lit(None).cast(t).alias(c) for c, t in WRITE_FIELDS])))
     plot = _plot_update(F.col("update_description"))
     plot_update = F.when((op == "update") & plot.isNotNull(), F.struct(F.col("seq"), plot.alias("plot")))
-    return (events.select("doc_key", write.alias("write"), plot_update.alias("plot_update"))
+    return (mapped.select("doc_key", write.alias("write"), plot_update.alias("plot_update"))
             .where(F.col("write").isNotNull() | F.col("plot_update").isNotNull())
             .groupBy("doc_key")
             .agg(F.max("write").alias("last_write"), F.max("plot_update").alias("last_plot")))

@@ -29,10 +29,6 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _null_on_reject(reason: Column, values: dict[str, Column]) -> list[Column]:
-    return [F.when(reason.isNull(), c).alias(name) for name, c in values.items()]
-
-
 def accepted(df: DataFrame) -> DataFrame:
     """Rows that passed their mapping, without the ``reason`` column."""
     return df.where(F.col("reason").isNull()).drop("reason")
@@ -48,41 +44,48 @@ def documents_to_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``movie_id`` is ``_id`` and must be 24 hex digits; ``title``, ``year`` (as a
     64-bit integer) and ``plot`` are copied unchanged; ``lead_actor`` is the first
-    cast member. Missing fields and an empty cast give NULL.
+    cast member. Missing fields and an empty cast give NULL. Only the key can
+    fail, and a rejected document is identified by its ``_id``, so the other
+    columns stay plain column references that Parquet filters and pruning see.
     """
     reason = _first_failure([(F.col("_id").rlike(OBJECT_ID), "_id is not 24 hex digits")])
-    values = {
-        "movie_id": F.col("_id"),
-        "title": F.col("title"),
-        "lead_actor": first_element("cast"),
-        "year": F.col("year").cast("bigint"),
-        "plot": F.col("plot"),
-    }
-    return docs.select(*keep, *_null_on_reject(reason, values), reason.alias("reason"))
+    return docs.select(*keep, F.col("_id").alias("movie_id"), "title",
+                       first_element("cast").alias("lead_actor"),
+                       F.col("year").cast("bigint").alias("year"), "plot", reason.alias("reason"))
 
 
 def _valid_cast(v: Column) -> Column:
     return json_kind(v, "$.cast").startswith("ARRAY") & (json_kind(v, "$.cast[0]") == "STRING")
 
 
-def strict_post_image(v: Column) -> tuple[dict[str, Column], Column]:
-    """Mapped movie columns of a parsed post-image, and the reason it is rejected (or NULL)."""
-    values = {
-        "movie_id": object_id_hex(v),
-        "title": json_string_or_number_text(v, "$.title"),
-        "lead_actor": F.when(_valid_cast(v), json_string(v, "$.cast[0]")),
-        "year": truncate_to_int(v, "$.year"),
-        "plot": json_string(v, "$.plot"),
-    }
+def map_post_images(df: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns, the mapped movie columns and the rejection ``reason`` of each row.
+
+    The text is parsed once; every field is extracted once in one projection,
+    and the reason is derived from those columns in the next, so no field is
+    computed twice. Mapped values are not yet cleared on rejected rows.
+    """
+    parsed = df.select(*keep, parse_json(text).alias("_v"))
+    v = F.col("_v")
+    fields = parsed.select(
+        *keep, is_json_object(v).alias("_object"), object_id_hex(v).alias("movie_id"),
+        json_string_or_number_text(v, "$.title").alias("title"),
+        F.when(_valid_cast(v), json_string(v, "$.cast[0]")).alias("lead_actor"),
+        truncate_to_int(v, "$.year").alias("year"), json_string(v, "$.plot").alias("plot"))
     reason = _first_failure([
-        (is_json_object(v), "not a JSON object"),
-        (values["movie_id"].isNotNull(), "_id.$oid is not 24 hex digits"),
-        (values["title"].isNotNull(), "title is missing or not a string or number"),
-        (_valid_cast(v), "cast is not a non-empty array starting with a string"),
-        (values["year"].isNotNull(), "year is missing or not a number"),
-        (values["plot"].isNotNull(), "plot is missing or not a string"),
+        (F.col("_object"), "not a JSON object"),
+        (F.col("movie_id").isNotNull(), "_id.$oid is not 24 hex digits"),
+        (F.col("title").isNotNull(), "title is missing or not a string or number"),
+        (F.col("lead_actor").isNotNull(), "cast is not a non-empty array starting with a string"),
+        (F.col("year").isNotNull(), "year is missing or not a number"),
+        (F.col("plot").isNotNull(), "plot is missing or not a string"),
     ])
-    return values, reason
+    return fields.select(*keep, *MOVIE_COLUMNS, reason.alias("reason"))
+
+
+def _clear_rejected(df: DataFrame, keep: tuple[str, ...], columns: list[str]) -> DataFrame:
+    reason = F.col("reason")
+    return df.select(*keep, *[F.when(reason.isNull(), F.col(c)).alias(c) for c in columns], reason)
 
 
 def messages_to_rows(changes: DataFrame, text: str = "full_document",
@@ -94,9 +97,8 @@ def messages_to_rows(changes: DataFrame, text: str = "full_document",
     ``year`` truncated toward zero, and a string ``plot``. Unknown keys are
     ignored. Only rows with a post-image are mapped.
     """
-    parsed = changes.where(F.col(text).isNotNull()).select(*keep, parse_json(text).alias("_v"))
-    values, reason = strict_post_image(F.col("_v"))
-    return parsed.select(*keep, *_null_on_reject(reason, values), reason.alias("reason"))
+    mapped = map_post_images(changes.where(F.col(text).isNotNull()), text, keep)
+    return _clear_rejected(mapped, keep, MOVIE_COLUMNS)
 
 
 def messages_to_updates(messages: DataFrame, text: str = "value",
@@ -108,13 +110,16 @@ def messages_to_updates(messages: DataFrame, text: str = "value",
     """
     parsed = messages.select(*keep, parse_json(text).alias("_v"))
     v = F.col("_v")
-    values = {"title": json_string(v, "$.title"), "numLoc": json_number(v, "$.numLoc")}
+    fields = parsed.select(*keep, is_json_object(v).alias("_object"),
+                           json_string(v, "$.title").alias("title"),
+                           json_number(v, "$.numLoc").alias("numLoc"))
     reason = _first_failure([
-        (is_json_object(v), "not a JSON object"),
-        (values["title"].isNotNull(), "title is missing or not a string"),
-        (values["numLoc"].isNotNull(), "numLoc is missing or not a number"),
+        (F.col("_object"), "not a JSON object"),
+        (F.col("title").isNotNull(), "title is missing or not a string"),
+        (F.col("numLoc").isNotNull(), "numLoc is missing or not a number"),
     ])
-    return parsed.select(*keep, *_null_on_reject(reason, values), reason.alias("reason"))
+    mapped = fields.select(*keep, "title", "numLoc", reason.alias("reason"))
+    return _clear_rejected(mapped, keep, ["title", "numLoc"])
 
 
 INSIGHT_DEFAULTS = {"title": "", "numLoc": 0, "plot": ""}
