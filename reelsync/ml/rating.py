@@ -8,6 +8,8 @@ weight, so the fit never needs the fanned-out join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -38,9 +40,24 @@ def rating_pipeline(features=FEATURES, label: str = LABEL, weight: str | None =
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
+def right_sized(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """``df`` in about one partition per ``rows_per_partition`` rows, cached.
+
+    The fit makes one pass per optimizer iteration; with few rows per
+    partition the cost of scheduling tasks outweighs the work, with many the
+    passes stay parallel. Coalescing never shuffles.
+    """
+    rows = df.count()
+    return df.coalesce(max(1, math.ceil(rows / rows_per_partition))).persist()
+
+
 def fit(weighted: DataFrame, reg_param: float = 0.001) -> PipelineModel:
     """Fit on weighted training rows (features, label and weight columns)."""
-    return rating_pipeline(reg_param=reg_param).fit(weighted)
+    data = right_sized(weighted)
+    try:
+        return rating_pipeline(reg_param=reg_param).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

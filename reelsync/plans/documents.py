@@ -92,6 +92,14 @@ def to_json_message_query(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    "plot").alias("value"))
 
 
+TO_JSON_MESSAGE_SQL = """
+SELECT _id AS movie_id,
+       to_json({'movie_id': _id, 'title': title, 'lead_actor': "cast"[1], 'year': CAST(year AS BIGINT),
+                'plot': plot}) AS value
+FROM movie_docs WHERE regexp_full_match(_id, '[0-9a-fA-F]{24}')
+"""
+
+
 def unwind_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per combination of a document's cast, directors, genres, languages and countries."""
     docs = read_table(spark, data_dir, "movie_docs").select(

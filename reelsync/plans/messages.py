@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.columns import coerce_types, utf8_decode, utf8_encode
 from reelsync.functions.json import is_json_object, parse_json
-from reelsync.operators.mapping import accepted, messages_to_updates
+from reelsync.operators.changes import utc_day
+from reelsync.operators.mapping import accepted, messages_to_rows, messages_to_updates
 from reelsync.operators.writeback import reduce_updates
+from reelsync.plans.feed import MAPPED_POST_IMAGES_CTE
 from reelsync.sources import read_table
 
 
@@ -95,3 +97,31 @@ SELECT t AS title, arg_max(n, (publish_time, n)) AS numLoc, max(publish_time) AS
        count(DISTINCT message_id) AS messages
 FROM a GROUP BY t
 """
+
+
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected inputs per UTC day, source and reason, copies included.
+
+    Post-images of the change feed are counted by the day of their change
+    time, write-back messages by the day of their publish time, so a spike of
+    one kind of bad input shows up on the day it was produced.
+    """
+    post_images = (messages_to_rows(read_table(spark, data_dir, "movie_changes"), keep=("ts",))
+                   .where(F.col("reason").isNotNull())
+                   .select(utc_day(F.col("ts")).alias("day"), F.lit("post_image").alias("source"), "reason"))
+    msgs = (messages_to_updates(read_table(spark, data_dir, "insight_messages"), keep=("publish_time",))
+            .where(F.col("reason").isNotNull())
+            .select(utc_day(F.col("publish_time")).alias("day"), F.lit("message").alias("source"), "reason"))
+    return (post_images.unionByName(msgs).groupBy("day", "source", "reason")
+            .agg(F.count(F.lit(1)).alias("rejects")))
+
+
+REJECT_REASONS_SQL = f"""
+WITH {MAPPED_POST_IMAGES_CTE.strip()},
+{PARSED_UPDATES_CTE.strip()}
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, 'post_image' AS source, reason, count(*) AS rejects
+FROM mapped WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT CAST(timezone('UTC', publish_time) AS DATE), 'message', reason, count(*)
+FROM u WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""

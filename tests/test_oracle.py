@@ -37,6 +37,8 @@ CASES = {
     "utf8_payload": (M.utf8_payload, M.UTF8_PAYLOAD_SQL),
     "messages_to_updates": (M.messages_to_updates_query, M.MESSAGES_TO_UPDATES_SQL),
     "reduce_updates": (M.reduce_updates_query, M.REDUCE_UPDATES_SQL),
+    "reject_reasons": (M.reject_reasons, M.REJECT_REASONS_SQL),
+    "to_json_message": (D.to_json_message_query, D.TO_JSON_MESSAGE_SQL),
     "scan_documents": (D.scan_documents_query, D.SCAN_DOCUMENTS_SQL),
     "first_element": (D.first_element_query, D.FIRST_ELEMENT_SQL),
     "field_exists": (D.field_exists_query, D.FIELD_EXISTS_SQL),
