@@ -13,6 +13,7 @@ then converges to the same table when run again.
 
 from __future__ import annotations
 
+import threading
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,18 +43,27 @@ def create_bucketed_table(spark: SparkSession, table: str, schema: T.StructType,
               f"PARTITIONED BY ({BUCKET}){desc}")
 
 
+_MODE_LOCK = threading.Lock()
+
+
 @contextmanager
 def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwriting insert replaces only the partitions it writes."""
-    previous = spark.conf.get(_OVERWRITE_MODE, None)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_OVERWRITE_MODE)
-        else:
-            spark.conf.set(_OVERWRITE_MODE, previous)
+    """Within the block, an overwriting insert replaces only the partitions it writes.
+
+    ``insertInto`` takes the mode from the session, so it is switched for the
+    block; a lock keeps concurrent jobs of this library (for example two
+    streams' batch functions) from seeing each other's switch.
+    """
+    with _MODE_LOCK:
+        previous = spark.conf.get(_OVERWRITE_MODE, None)
+        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        try:
+            yield
+        finally:
+            if previous is None:
+                spark.conf.unset(_OVERWRITE_MODE)
+            else:
+                spark.conf.set(_OVERWRITE_MODE, previous)
 
 
 def rewrite_buckets(rows: DataFrame, table: str) -> None:
