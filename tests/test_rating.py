@@ -49,3 +49,12 @@ def test_rating_workflow_scores_every_request(spark, tiny):
     requests = spark.read.parquet(f"{tiny}/rating_requests.parquet")
     assert out.count() == requests.count()
     assert out.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+
+
+def test_requests_on_training_triples_get_the_trained_prediction(spark, sf001):
+    trained = plans.train_rating_model(spark, sf001).withColumn("request_id", F.monotonically_increasing_id())
+    requests = trained.select("request_id", *rating.FEATURES)
+    scored = plans.score(spark, plans.model_path(spark, sf001), requests)
+    rows = trained.select("request_id", F.col("prediction").alias("trained")).join(scored, "request_id").collect()
+    assert len(rows) == trained.count() > 0
+    assert all(abs(r.trained - r.prediction) < 1e-9 for r in rows)
