@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelsync import schemas
@@ -121,3 +122,42 @@ def test_hourly_counts_stream_counts_each_seq_once(spark, sf001):
     from reelsync.plans.streams import change_counts_by_hour
     got = change_counts_by_hour(spark, sf001).agg(F.sum("events")).first()[0]
     assert got == read_table(spark, sf001, "movie_changes").select("seq").distinct().count()
+
+
+def test_merge_stream_over_several_batches_with_restart_equals_batch_state(spark, tiny):
+    from pyspark.errors import StreamingQueryException
+
+    from reelsync.plans.feed import current_movie_state
+    from reelsync.plans.insights import snapshot_movies
+    from reelsync.sources import read_change_feed
+
+    ws = Workspace.create(spark, "merge_stream_test")
+    feed, state = ws.path("feed"), ws.table("state")
+    # The feed of the smallest table, landed as three files in arrival order.
+    ch = read_table(spark, tiny, "movie_changes")
+    ordered = ch.withColumn("part", F.ntile(3).over(Window.orderBy("ingested_at", "seq")))
+    for p in (1, 2, 3):
+        ordered.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{feed}/{p}")
+    merge.init_state(snapshot_movies(spark, tiny), state, 4)
+    handler = merge.merge_batch(state, ws.path("rej"), 4)
+    calls = {"n": 0}
+
+    def failing_once(batch, batch_id):
+        handler(batch, batch_id)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("interrupted after writing a batch")
+
+    def run(fn):
+        stream = merge.dedupe_events_streaming(
+            read_change_feed(spark, feed, max_files_per_trigger=1, options={"recursiveFileLookup": "true"}))
+        q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", ws.checkpoint("m"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(failing_once)
+    run(handler)
+    got = sorted(map(tuple, merge.state_to_movies(spark.table(state)).collect()), key=str)
+    want = sorted(map(tuple, current_movie_state(spark, tiny).collect()), key=str)
+    assert got == want
