@@ -20,14 +20,15 @@ from reelsync.plans.feed import EVENTS_CTE, MAPPED_POST_IMAGES_CTE
 from reelsync.plans.insights import insights_of, location_insights, snapshot_movies
 from reelsync.plans.messages import PARSED_UPDATES_CTE
 from reelsync.session import table_path
-from reelsync.sinks.bucketed import create_bucketed_table
+from reelsync.sinks.bucketed import create_bucketed_table, default_buckets
 from reelsync.sources import read_change_feed, read_table, read_topic, scan_documents
 from reelsync.streaming import merge, monitoring, replication, writeback
 from reelsync.streaming.runner import file_sink, run_to_end
 from reelsync.workspace import Workspace
 
 # Hash buckets of the keyed tables; each micro-batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 16
+# None follows the session's shuffle parallelism (see default_buckets).
+DEFAULT_BUCKETS = None
 
 
 class InterruptedAfterWrite(RuntimeError):
@@ -194,43 +195,44 @@ def change_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.latest_counts(spark, out)
 
 
-def merge_changes(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Snapshot load, then merge every change micro-batch into the keyed movies state."""
     ws = Workspace.create(spark, "merge_changes")
     state = ws.table("movies_state")
-    merge.init_state(snapshot_movies(spark, data_dir), state, buckets)
+    merge.init_state(snapshot_movies(spark, data_dir), state, buckets or default_buckets(spark))
     merge.merge_changes(spark, _feed(data_dir), state, ws.path("rejects", "movie_changes"),
-                        ws.checkpoint("merge"), buckets)
+                        ws.checkpoint("merge"))
     return merge.state_to_movies(spark.table(state))
 
 
 def _apply_topic(spark: SparkSession, data_dir: str, ws: Workspace, topic: str,
-                 buckets: int, restarts: bool = False) -> str:
+                 buckets: int | None, restarts: bool = False) -> str:
     collection, winners = ws.table("movie_docs"), ws.table("numloc_winners")
+    buckets = buckets or default_buckets(spark)
     writeback.load_collection(read_table(spark, data_dir, "movie_docs"), collection, buckets)
     rejects, ckpt = ws.path("rejects", "messages"), ws.checkpoint("writeback")
     if not restarts:
-        writeback.apply_insight_messages(spark, topic, collection, winners, rejects, ckpt, buckets)
+        writeback.apply_insight_messages(spark, topic, collection, winners, rejects, ckpt)
         return collection
 
-    create_bucketed_table(spark, winners, writeback.WINNERS)
+    create_bucketed_table(spark, winners, writeback.WINNERS, buckets)
 
     def writer(state):
         stream = read_topic(spark, topic, schemas.INSIGHT_MESSAGES)
-        handler = writeback.apply_updates_batch(collection, winners, rejects, buckets)
+        handler = writeback.apply_updates_batch(collection, winners, rejects)
         return stream.writeStream.foreachBatch(_interrupt_once(handler, state))
 
     _run_with_restarts(writer, ckpt)
     return collection
 
 
-def apply_insight_messages(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def apply_insight_messages(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Apply the write-back topic to the documents: set numLoc on every document of the title."""
     ws = Workspace.create(spark, "apply_insight_messages")
     return writeback.collection_numloc(spark, _apply_topic(spark, data_dir, ws, _topic(data_dir), buckets))
 
 
-def resume_write_back(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def resume_write_back(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Write-back interrupted after a write and restarted: the documents end the same."""
     ws = Workspace.create(spark, "resume_write_back")
     collection = _apply_topic(spark, data_dir, ws, _topic(data_dir), buckets, restarts=True)
@@ -254,7 +256,7 @@ def publish_insight_messages(insights: DataFrame, topic: str) -> None:
      .write.mode("append").parquet(topic))
 
 
-def write_back_insights(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def write_back_insights(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Publish the location insights to a topic, then apply the topic to the documents."""
     ws = Workspace.create(spark, "write_back_insights")
     topic = ws.topic("insights")
@@ -271,7 +273,7 @@ FROM movie_docs d LEFT JOIN m ON d.title = m.title LEFT JOIN c ON d.title = c.ti
 """
 
 
-def verify_write_back(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def verify_write_back(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Check the write-back: matching documents carry their title's count, nothing else changed."""
     before = read_table(spark, data_dir, "movie_docs").select("_id", "title", F.col("numLoc").alias("before"))
     after = write_back_insights(spark, data_dir, buckets).select(

@@ -32,15 +32,34 @@ def bucket_of(key, buckets: int) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def create_bucketed_table(spark: SparkSession, table: str, schema: T.StructType,
-                          comment: str | None = None) -> None:
-    """Create a Parquet table partitioned by ``bucket`` unless it exists."""
-    if spark.catalog.tableExists(table):
-        return
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    desc = f" COMMENT '{comment}'" if comment else ""
-    spark.sql(f"CREATE TABLE {table} ({cols}, `{BUCKET}` int) USING parquet "
-              f"PARTITIONED BY ({BUCKET}){desc}")
+BUCKETS_PROPERTY = "reelsync.buckets"
+
+
+def create_bucketed_table(spark: SparkSession, table: str, schema: T.StructType, buckets: int,
+                          comment: str | None = None) -> int:
+    """Create a Parquet table partitioned by ``bucket`` unless it exists.
+
+    The bucket count is recorded as a table property when the table is made;
+    the count of an existing table wins, so restarts keep every key in its
+    bucket whatever the session settings are. Returns the count in force.
+    """
+    if not spark.catalog.tableExists(table):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        desc = f" COMMENT '{comment}'" if comment else ""
+        spark.sql(f"CREATE TABLE {table} ({cols}, `{BUCKET}` int) USING parquet "
+                  f"PARTITIONED BY ({BUCKET}){desc} TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(buckets)}')")
+    return table_buckets(spark, table)
+
+
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """The bucket count recorded on a bucketed table."""
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return int(props[BUCKETS_PROPERTY])
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """A bucket count that follows the session's shuffle parallelism."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 _MODE_LOCK = threading.Lock()
@@ -81,15 +100,16 @@ def rewrite_buckets(rows: DataFrame, table: str) -> None:
         frozen.write.insertInto(table, overwrite=True)
 
 
-def touched_buckets(keys: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Distinct buckets hit by the keys of a change: at most ``buckets`` rows."""
-    return keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
+def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    """Buckets hit by the keys of a change.
 
+    The list holds at most ``buckets`` small integers, a bound fixed by the
+    table's layout and independent of the data, so it is brought to the driver.
+    """
+    hit = keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
+    return sorted(r[BUCKET] for r in hit.collect())
 
-def read_buckets(table: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rows of the buckets in ``touched``.
 
-    ``touched`` has at most ``buckets`` rows, a bound fixed by the table's
-    layout, so it is broadcast and the join prunes the scan to those partitions.
-    """
-    return table.join(F.broadcast(touched), BUCKET, "left_semi")
+def read_buckets(table: DataFrame, buckets: list[int]) -> DataFrame:
+    """Rows of the given buckets only: the literal list prunes the scan to those partitions."""
+    return table.where(F.col(BUCKET).isin(buckets))

@@ -16,7 +16,8 @@ from reelsync import schemas
 from reelsync.operators.mapping import accepted, messages_to_updates, rejected
 from reelsync.operators.writeback import update_by_key
 from reelsync.sinks.bucketed import (
-    BUCKET, bucket_of, create_bucketed_table, read_buckets, rewrite_buckets, touched_buckets,
+    BUCKET, bucket_of, create_bucketed_table, read_buckets, rewrite_buckets, table_buckets,
+    touched_buckets,
 )
 from reelsync.sources import read_topic
 from reelsync.streaming.runner import run_to_end, start
@@ -29,7 +30,7 @@ WINNERS = T.StructType([T.StructField("title", T.StringType()), T.StructField("w
 def load_collection(docs: DataFrame, table: str, buckets: int) -> None:
     """Copy the collection into a table bucketed by title, replacing earlier contents."""
     spark = docs.sparkSession
-    create_bucketed_table(spark, table, docs.schema)
+    buckets = create_bucketed_table(spark, table, docs.schema, buckets)
     docs.withColumn(BUCKET, bucket_of("title", buckets)).select(
         *spark.table(table).columns).write.insertInto(table, overwrite=True)
 
@@ -39,11 +40,19 @@ def batch_winners(updates: DataFrame) -> DataFrame:
     return updates.groupBy("title").agg(F.max(F.struct("publish_time", "numLoc")).alias("w"))
 
 
-def apply_updates_batch(collection: str, winners: str, rejects: str, buckets: int):
+def apply_updates_batch(collection: str, winners: str, rejects: str):
     """``foreachBatch`` function: fold a batch of messages into the winners, then set numLoc
-    on every document of the touched titles."""
+    on every document of the titles whose winner changed.
+
+    Titles whose winner stays the same (older, repeated or replayed messages)
+    touch no bucket of the collection. After an interruption between the two
+    rewrites, the replay finds the winners already updated; the collection is
+    therefore brought in line for every title of the batch whose document
+    numLoc differs from its winner, not only for changed winners.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        buckets = table_buckets(spark, winners)
         parsed = messages_to_updates(batch, keep=("message_id", "publish_time", "value")).persist()
         try:
             (rejected(parsed).select("message_id", "publish_time", F.col("value").alias("payload"),
@@ -56,21 +65,29 @@ def apply_updates_batch(collection: str, winners: str, rejects: str, buckets: in
                       .withColumn(BUCKET, bucket_of("title", buckets))
                       .checkpoint(eager=True))
             rewrite_buckets(merged, winners)
-            docs = read_buckets(spark.table(collection), touched)
-            values = merged.select("title", F.col("w.numLoc").alias("numLoc"))
-            rewrite_buckets(update_by_key(docs, values, on="title", set_col="numLoc"), collection)
+            batch_titles = merged.join(new.select("title"), "title", "left_semi")
+            docs = read_buckets(spark.table(collection), touched).select("title", "numLoc")
+            stale = touched_buckets(
+                docs.join(batch_titles, "title").where(~F.col("numLoc").eqNullSafe(F.col("w.numLoc"))),
+                "title", buckets)
+            values = batch_titles.select("title", F.col("w.numLoc").alias("numLoc"))
+            target = read_buckets(spark.table(collection), stale)
+            rewrite_buckets(update_by_key(target, values, on="title", set_col="numLoc"), collection)
         finally:
             parsed.unpersist()
     return handle
 
 
 def apply_insight_messages(spark: SparkSession, topic: str, collection: str, winners: str,
-                           rejects: str, checkpoint: str, buckets: int,
-                           trigger: str | None = None):
-    """Subscribe to the write-back topic and apply its messages to the collection table."""
-    create_bucketed_table(spark, winners, WINNERS)
+                           rejects: str, checkpoint: str, trigger: str | None = None):
+    """Subscribe to the write-back topic and apply its messages to the collection table.
+
+    The collection table must have been made by :func:`load_collection`; the
+    winners table is created with the same bucket count when missing.
+    """
+    create_bucketed_table(spark, winners, WINNERS, table_buckets(spark, collection))
     stream = read_topic(spark, topic, schemas.INSIGHT_MESSAGES)
-    writer = stream.writeStream.foreachBatch(apply_updates_batch(collection, winners, rejects, buckets))
+    writer = stream.writeStream.foreachBatch(apply_updates_batch(collection, winners, rejects))
     return run_to_end(writer, checkpoint) if trigger is None else start(writer, checkpoint, trigger)
 
 

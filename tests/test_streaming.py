@@ -86,7 +86,7 @@ def test_merge_is_order_insensitive_and_idempotent(spark):
               (6, "update", "c" * 24, None, '{"updatedFields": {"plot": "ghost"}}')]
     expected = sorted(map(tuple, current_state(snap, changes(spark, events)).collect()), key=str)
     merge.init_state(snap, state, 4)
-    handle = merge.merge_batch(state, ws.path("rej"), 4)
+    handle = merge.merge_batch(state, ws.path("rej"))
     handle(changes(spark, events[3:]), 0)
     handle(changes(spark, events[:3]), 1)
     handle(changes(spark, events[:3]), 1)
@@ -102,8 +102,8 @@ def test_write_back_ignores_older_and_replayed_messages(spark):
     collection, winners = ws.table("docs"), ws.table("winners")
     writeback.load_collection(docs, collection, 4)
     from reelsync.sinks.bucketed import create_bucketed_table
-    create_bucketed_table(spark, winners, writeback.WINNERS)
-    handle = writeback.apply_updates_batch(collection, winners, ws.path("rej"), 4)
+    create_bucketed_table(spark, winners, writeback.WINNERS, 4)
+    handle = writeback.apply_updates_batch(collection, winners, ws.path("rej"))
 
     def msgs(rows):
         return spark.createDataFrame([(str(i), T0 + dt.timedelta(hours=h), json.dumps(v))
@@ -139,7 +139,7 @@ def test_merge_stream_over_several_batches_with_restart_equals_batch_state(spark
     for p in (1, 2, 3):
         ordered.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{feed}/{p}")
     merge.init_state(snapshot_movies(spark, tiny), state, 4)
-    handler = merge.merge_batch(state, ws.path("rej"), 4)
+    handler = merge.merge_batch(state, ws.path("rej"))
     calls = {"n": 0}
 
     def failing_once(batch, batch_id):
