@@ -52,9 +52,11 @@ def apply_updates_batch(collection: str, winners: str, rejects: str):
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        buckets = table_buckets(spark, winners)
         parsed = messages_to_updates(batch, keep=("message_id", "publish_time", "value")).persist()
         try:
+            if parsed.isEmpty():
+                return
+            buckets = table_buckets(spark, winners)
             (rejected(parsed).select("message_id", "publish_time", F.col("value").alias("payload"),
                                      "reason")
              .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id:010d}"))
