@@ -58,3 +58,11 @@ def test_requests_on_training_triples_get_the_trained_prediction(spark, sf001):
     rows = trained.select("request_id", F.col("prediction").alias("trained")).join(scored, "request_id").collect()
     assert len(rows) == trained.count() > 0
     assert all(abs(r.trained - r.prediction) < 1e-9 for r in rows)
+
+
+def test_tuning_reports_every_setting_and_one_best(spark, tiny):
+    rows = plans.tune_rating_model(spark, tiny).collect()
+    assert len(rows) == 4 and sum(r.best for r in rows) == 1
+    best = [r for r in rows if r.best][0]
+    assert best.cv_rmse == min(r.cv_rmse for r in rows)
+    assert all(r.best_reg_param == best.reg_param and math.isfinite(r.cv_rmse) for r in rows)

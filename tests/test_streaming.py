@@ -161,3 +161,16 @@ def test_merge_stream_over_several_batches_with_restart_equals_batch_state(spark
     got = sorted(map(tuple, merge.state_to_movies(spark.table(state)).collect()), key=str)
     want = sorted(map(tuple, current_movie_state(spark, tiny).collect()), key=str)
     assert got == want
+
+
+def test_find_movie_by_title_matches_brute_force(spark, sf001):
+    from reelsync.operators.mapping import accepted, messages_to_rows
+    from reelsync.plans.streams import find_movie_by_title, replicate_changes_query
+
+    replicated = [r.asDict() for r in replicate_changes_query(spark, sf001).collect()]
+    inserts = read_table(spark, sf001, "movie_changes").where(F.col("op") == "insert")
+    first = accepted(messages_to_rows(inserts)).orderBy("seq").first()
+    got = find_movie_by_title(spark, sf001).collect()
+    expected_id = min(r["movie_id"] for r in replicated if r["title"] == first.title)
+    assert len(got) == 1 and got[0].movie_id == expected_id and got[0].title == first.title
+    assert find_movie_by_title(spark, sf001, title=first.title.upper() + " (no such)").count() == 0
