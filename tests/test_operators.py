@@ -102,3 +102,10 @@ def test_csv_round_trip_is_exact(spark):
     export_csv(df, ["title", "year", "imdb_rating"], path)
     back = import_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_expand_restores_every_copy_in_chunks(spark):
+    from reelsync.plans.rating import expand
+    weighted = spark.createDataFrame([("a", 1), ("b", 7), (None, 3), ("c", 25)], "t string, weight long")
+    out = expand(weighted, ["t"], chunk=4)
+    assert {r.t: r["count"] for r in out.groupBy("t").count().collect()} == {"a": 1, "b": 7, None: 3, "c": 25}
