@@ -1,9 +1,10 @@
 """Change-feed logic: redelivery, per-document history and the current state of the table.
 
-Every rule here is an aggregate that a repeated event cannot change (min, max,
-distinct counts), so redelivered copies never need a separate dedup pass, and
-every aggregate combines partially before the shuffle, so a document receiving
-a large share of the events does not become one hot task.
+Events are first reduced to one row per ``seq`` (its earliest-ingested copy).
+Every later rule is an aggregate led by ``seq`` (``max`` of a struct, counts)
+that combines partially before its shuffle, so a document receiving a large
+share of the events never becomes one hot task, and a replayed event cannot
+change a result.
 """
 
 from __future__ import annotations
