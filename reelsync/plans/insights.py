@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,27 @@ ORDER BY c.numLoc DESC, m.movie_id
 """
 
 
+# The insights as the warehouse states them in SQL: a derived table of movies, a derived table
+# of location counts per title, an inner join on title, ranked by the third column.
+INSIGHTS_QUERY = """
+SELECT movie_id, m.title, numLoc, plot
+FROM (SELECT movie_id, title, plot FROM {movies}) AS m
+INNER JOIN (SELECT b.title AS title, count(*) AS numLoc
+            FROM {film_locations} b GROUP BY b.title) AS movie_locations
+ON m.title = movie_locations.title
+ORDER BY 3 DESC, movie_id
+"""
+
+
+def location_insights_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same insights written as SQL over views; Catalyst plans it like the DataFrame form."""
+    suffix = uuid.uuid4().hex[:12]
+    movies, locations = f"movies_{suffix}", f"film_locations_{suffix}"
+    snapshot_movies(spark, data_dir).createOrReplaceTempView(movies)
+    read_table(spark, data_dir, "film_locations").createOrReplaceTempView(locations)
+    return spark.sql(INSIGHTS_QUERY.format(movies=movies, film_locations=locations))
+
+
 def fill_insight_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location insights with NULL title and plot as "" and NULL numLoc as 0."""
     return fill_defaults(location_insights(spark, data_dir), INSIGHT_DEFAULTS)

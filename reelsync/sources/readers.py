@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsync import schemas
@@ -34,6 +35,20 @@ def scan_documents(spark: SparkSession, path: str, schema: T.StructType = schema
     return spark.read.format(fmt).schema(schema).options(**(options or {})).load(path)
 
 
+def scan_json_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a collection exported as JSON lines in extended JSON.
+
+    Keys come as ``{"$oid": "<24 hex>"}`` and are read into the 24-digit text;
+    every other field is declared as in :data:`reelsync.schemas.MOVIE_DOCS`. A
+    line that does not fit the schema keeps its parsable fields (PERMISSIVE).
+    """
+    fields = [T.StructField("_id", T.StructType([T.StructField("$oid", T.StringType())]))] + [
+        f for f in schemas.MOVIE_DOCS.fields if f.name != "_id"]
+    raw = spark.read.schema(T.StructType(fields)).option("mode", "PERMISSIVE").json(path)
+    return raw.select(F.col("_id").getField("$oid").alias("_id"),
+                      *[c for c in schemas.MOVIE_DOCS.fieldNames() if c != "_id"])
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Full scan of a warehouse (catalog) table."""
     return spark.table(name)

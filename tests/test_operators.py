@@ -109,3 +109,25 @@ def test_expand_restores_every_copy_in_chunks(spark):
     weighted = spark.createDataFrame([("a", 1), ("b", 7), (None, 3), ("c", 25)], "t string, weight long")
     out = expand(weighted, ["t"], chunk=4)
     assert {r.t: r["count"] for r in out.groupBy("t").count().collect()} == {"a": 1, "b": 7, None: 3, "c": 25}
+
+
+def test_sql_form_of_insights_equals_dataframe_form(spark, sf001):
+    from reelsync.plans.insights import location_insights, location_insights_sql
+    a = [tuple(r) for r in location_insights(spark, sf001).collect()]
+    b = [tuple(r) for r in location_insights_sql(spark, sf001).collect()]
+    assert a == b
+
+
+def test_json_collection_scan_reads_object_ids(spark, tmp_path):
+    from reelsync.sources import scan_json_documents
+    # Two documents made up for this test, in extended JSON as a document store exports them.
+    lines = ['{"_id": {"$oid": "5f1a2b3c4d5e6f7a8b9c0d1e"}, "title": "T", "year": 1999, "cast": ["A"],'
+             ' "imdb": {"rating": 7.5, "votes": 10}, "tomatoes": {"viewer": {"rating": 3.5}}}',
+             '{"_id": {"$oid": "5f1a2b3c4d5e6f7a8b9c0d1f"}, "title": null, "cast": []}']
+    path = tmp_path / "docs.json"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    rows = {r["_id"]: r for r in scan_json_documents(spark, str(path)).collect()}
+    assert set(rows) == {"5f1a2b3c4d5e6f7a8b9c0d1e", "5f1a2b3c4d5e6f7a8b9c0d1f"}
+    first = rows["5f1a2b3c4d5e6f7a8b9c0d1e"]
+    assert first.imdb.rating == 7.5 and first.tomatoes.viewer.rating == 3.5 and first.cast == ["A"]
+    assert rows["5f1a2b3c4d5e6f7a8b9c0d1f"].cast == []
