@@ -86,4 +86,8 @@ def cross_validate(weighted: DataFrame, fold_col: str, reg_params=(0.0003, 0.001
                                     weightCol=WEIGHT)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
                         foldCol=fold_col, parallelism=parallelism)
-    return cv.fit(weighted), grid
+    data = right_sized(weighted)
+    try:
+        return cv.fit(data), grid
+    finally:
+        data.unpersist()

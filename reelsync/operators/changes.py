@@ -91,20 +91,26 @@ def change_effects(events: DataFrame) -> DataFrame:
     led by ``seq``, whose partial results merge again by ``max``, so order of
     arrival, replays and late events cannot change the outcome.
     """
-    return effects_of_mapped(
-        map_post_images(events, "full_document", keep=("seq", "op", "doc_key", "update_description")))
+    return effects_of_mapped(map_post_images(
+        events, "full_document", keep=("seq", "op", "doc_key", "update_description", "ingested_at")))
 
 
 def effects_of_mapped(mapped: DataFrame) -> DataFrame:
-    """:func:`change_effects` of events already passed through ``map_post_images``."""
+    """:func:`change_effects` of change rows already passed through ``map_post_images``.
+
+    Each struct is led by ``seq`` and then by the negated ingest time, so among
+    copies of one event the earliest-ingested copy wins: the rows need no
+    dedup pass, and a copy arriving later changes nothing.
+    """
     op = F.col("op")
+    order = [F.col("seq"), (-F.unix_micros("ingested_at")).alias("ingest_rank")]
     upsert = op.isin(*UPSERT_OPS) & F.col("reason").isNull()
-    write = (F.when(upsert, F.struct(F.col("seq"), F.lit("upsert").alias("kind"),
+    write = (F.when(upsert, F.struct(*order, F.lit("upsert").alias("kind"),
                                      *[F.col(c) for c, _ in WRITE_FIELDS]))
-             .when(op == "delete", F.struct(F.col("seq"), F.lit("delete").alias("kind"),
+             .when(op == "delete", F.struct(*order, F.lit("delete").alias("kind"),
                                             *[F.lit(None).cast(t).alias(c) for c, t in WRITE_FIELDS])))
     plot = _plot_update(F.col("update_description"))
-    plot_update = F.when((op == "update") & plot.isNotNull(), F.struct(F.col("seq"), plot.alias("plot")))
+    plot_update = F.when((op == "update") & plot.isNotNull(), F.struct(*order, plot.alias("plot")))
     return (mapped.select("doc_key", write.alias("write"), plot_update.alias("plot_update"))
             .where(F.col("write").isNotNull() | F.col("plot_update").isNotNull())
             .groupBy("doc_key")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 import uuid
 
 import pandas as pd
@@ -152,19 +151,26 @@ HAVING count(*) >= 2
 """
 
 
-def _normalize(titles: pd.Series) -> pd.Series:
-    return titles.map(
-        lambda t: None if t is None else unicodedata.normalize("NFC", " ".join(t.split())).lower())
+def title_normalizer():
+    """Column function: title for loose matching, trimmed, inner white space collapsed,
+    Unicode NFC and lower case.
 
+    Spark has no Unicode normalization built in, so this one step runs in Python
+    on Arrow batches. The function is built here, as a closure, so that it
+    travels to the workers by value and needs nothing installed there. It is
+    marked nondeterministic so that the optimizer keeps it after the distinct
+    that feeds it and evaluates it once per distinct title.
+    """
+    def normalize(titles: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return titles.map(lambda t: None if t is None else ud.normalize("NFC", " ".join(t.split())).lower())
 
-# Title for loose matching: trimmed, inner white space collapsed, Unicode NFC, lower case. Spark
-# has no Unicode normalization built in, so this one step runs in Python (Arrow batches). It is
-# marked nondeterministic so the optimizer keeps it after the distinct and evaluates it once.
-normalized_title = F.pandas_udf(_normalize, T.StringType()).asNondeterministic()
+    return F.pandas_udf(normalize, T.StringType()).asNondeterministic()
 
 
 def unmatched_location_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing titles that match no document exactly, flagged when they match after normalizing."""
+    normalized_title = title_normalizer()
     fl = read_table(spark, data_dir, "film_locations")
     doc_titles = (read_table(spark, data_dir, "movie_docs").select("title")
                   .where(F.col("title").isNotNull()).distinct())

@@ -199,7 +199,8 @@ def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFA
     """Snapshot load, then merge every change micro-batch into the keyed movies state."""
     ws = Workspace.create(spark, "merge_changes")
     state = ws.table("movies_state")
-    merge.init_state(snapshot_movies(spark, data_dir), state, buckets or default_buckets(spark))
+    snapshot = snapshot_movies(spark, data_dir)
+    merge.init_state(snapshot, state, buckets or default_buckets(spark, snapshot.count()))
     merge.merge_changes(spark, _feed(data_dir), state, ws.path("rejects", "movie_changes"),
                         ws.checkpoint("merge"))
     return merge.state_to_movies(spark.table(state))
@@ -208,8 +209,9 @@ def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFA
 def _apply_topic(spark: SparkSession, data_dir: str, ws: Workspace, topic: str,
                  buckets: int | None, restarts: bool = False) -> str:
     collection, winners = ws.table("movie_docs"), ws.table("numloc_winners")
-    buckets = buckets or default_buckets(spark)
-    writeback.load_collection(read_table(spark, data_dir, "movie_docs"), collection, buckets)
+    docs = read_table(spark, data_dir, "movie_docs")
+    buckets = buckets or default_buckets(spark, docs.count())
+    writeback.load_collection(docs, collection, buckets)
     rejects, ckpt = ws.path("rejects", "messages"), ws.checkpoint("writeback")
     if not restarts:
         writeback.apply_insight_messages(spark, topic, collection, winners, rejects, ckpt)

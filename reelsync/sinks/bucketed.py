@@ -13,6 +13,7 @@ then converges to the same table when run again.
 
 from __future__ import annotations
 
+import math
 import threading
 from contextlib import contextmanager
 
@@ -57,9 +58,15 @@ def table_buckets(spark: SparkSession, table: str) -> int:
     return int(props[BUCKETS_PROPERTY])
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """A bucket count that follows the session's shuffle parallelism."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def default_buckets(spark: SparkSession, rows: int, rows_per_bucket: int = 200_000) -> int:
+    """A bucket count for a keyed table of ``rows`` rows.
+
+    About ``rows_per_bucket`` rows per bucket, so a micro-batch touching few
+    keys rewrites little, and at most the session's shuffle parallelism, so a
+    batch touching every bucket still writes them in one wave of tasks.
+    """
+    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(parallelism, math.ceil(rows / rows_per_bucket)))
 
 
 _MODE_LOCK = threading.Lock()

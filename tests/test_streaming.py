@@ -149,8 +149,8 @@ def test_merge_stream_over_several_batches_with_restart_equals_batch_state(spark
             raise RuntimeError("interrupted after writing a batch")
 
     def run(fn):
-        stream = merge.dedupe_events_streaming(
-            read_change_feed(spark, feed, max_files_per_trigger=1, options={"recursiveFileLookup": "true"}))
+        stream = read_change_feed(spark, feed, max_files_per_trigger=1,
+                                  options={"recursiveFileLookup": "true"})
         q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", ws.checkpoint("m"))
              .trigger(availableNow=True).start())
         q.awaitTermination()
