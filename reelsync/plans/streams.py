@@ -195,14 +195,25 @@ def change_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.latest_counts(spark, out)
 
 
-def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
-    """Snapshot load, then merge every change micro-batch into the keyed movies state."""
+def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS,
+                  strategy: str = "copy_on_write") -> DataFrame:
+    """Snapshot load, then merge every change micro-batch into the keyed movies state.
+
+    ``copy_on_write`` rewrites the touched buckets of the state in every
+    micro-batch; ``merge_on_read`` appends each batch's effects and folds them
+    in from time to time, for write-heavy streams over a large state.
+    """
     ws = Workspace.create(spark, "merge_changes")
     state = ws.table("movies_state")
     snapshot = snapshot_movies(spark, data_dir)
     merge.init_state(snapshot, state, buckets or default_buckets(spark, snapshot.count()))
-    merge.merge_changes(spark, _feed(data_dir), state, ws.path("rejects", "movie_changes"),
-                        ws.checkpoint("merge"))
+    rejects, ckpt = ws.path("rejects", "movie_changes"), ws.checkpoint("merge")
+    if strategy == "merge_on_read":
+        merge.merge_changes_on_read(spark, _feed(data_dir), state, rejects, ckpt)
+        return merge.state_to_movies(merge.read_state(spark, state))
+    if strategy != "copy_on_write":
+        raise ValueError(f"unknown merge strategy {strategy!r}")
+    merge.merge_changes(spark, _feed(data_dir), state, rejects, ckpt)
     return merge.state_to_movies(spark.table(state))
 
 

@@ -100,3 +100,7 @@ def test_incremental_insights_order(spark, sf001):
     rows = S.incremental_insights(spark, sf001).collect()
     keys = [(-r.numLoc, r.movie_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_merge_on_read_matches_sql_sf001(spark, sf001):
+    assert_same(S.merge_changes(spark, sf001, strategy="merge_on_read"), sf001, FE.CURRENT_MOVIE_STATE_SQL)

@@ -174,3 +174,29 @@ def test_find_movie_by_title_matches_brute_force(spark, sf001):
     expected_id = min(r["movie_id"] for r in replicated if r["title"] == first.title)
     assert len(got) == 1 and got[0].movie_id == expected_id and got[0].title == first.title
     assert find_movie_by_title(spark, sf001, title=first.title.upper() + " (no such)").count() == 0
+
+
+def test_merge_on_read_equals_batch_state_through_compactions(spark, tiny):
+    from reelsync.plans.feed import current_movie_state
+    from reelsync.plans.insights import snapshot_movies
+
+    ws = Workspace.create(spark, "merge_on_read_test")
+    feed, state = ws.path("feed"), ws.table("state")
+    ch = read_table(spark, tiny, "movie_changes")
+    ordered = ch.withColumn("part", F.ntile(4).over(Window.orderBy("ingested_at", "seq")))
+    for p in (1, 2, 3, 4):
+        ordered.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{feed}/{p}")
+    merge.init_state(snapshot_movies(spark, tiny), state, 4)
+    merge.create_delta_table(spark, state)
+    handle = merge.append_batch_effects(state, ws.path("rej"), compact_every=3)
+    want = sorted(map(tuple, current_movie_state(spark, tiny).collect()), key=str)
+    for batch_id in range(4):
+        part = spark.read.parquet(f"{feed}/{batch_id + 1}")
+        handle(part, batch_id)
+        handle(part, batch_id)
+    assert spark.sql(f"SHOW PARTITIONS {merge.delta_table(state)}").count() == 1
+    got = sorted(map(tuple, merge.state_to_movies(merge.read_state(spark, state)).collect()), key=str)
+    assert got == want
+    merge.compact(spark, state)
+    got = sorted(map(tuple, merge.state_to_movies(merge.read_state(spark, state)).collect()), key=str)
+    assert got == want and spark.sql(f"SHOW PARTITIONS {merge.delta_table(state)}").count() == 0
