@@ -27,7 +27,7 @@ from reelsync.streaming.runner import file_sink, run_to_end
 from reelsync.workspace import Workspace
 
 # Hash buckets of the keyed tables; each micro-batch rewrites only the buckets it touches.
-# None follows the session's shuffle parallelism (see default_buckets).
+# None sizes them to the data (see default_buckets).
 DEFAULT_BUCKETS = None
 
 

@@ -98,9 +98,10 @@ def export_csv(df: DataFrame, fields: list[str], path: str) -> None:
 
     Every text value is quoted, quotes are doubled, NULL is written as ``\\N``
     and nothing is trimmed, so commas, quotes, newlines, padding and empty
-    strings survive a read with :func:`reelsync.sources.import_csv`.
+    strings survive a read with :func:`reelsync.sources.import_csv`. The
+    target folder must not exist yet; nothing there is replaced.
     """
-    (df.select(*fields).write.mode("overwrite")
+    (df.select(*fields).write.mode("errorifexists")
      .options(header="true", quoteAll="true", escape='"', quote='"', nullValue=CSV_NULL,
               emptyValue='""', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
               encoding="UTF-8")

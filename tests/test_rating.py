@@ -55,6 +55,7 @@ def test_requests_on_training_triples_get_the_trained_prediction(spark, sf001):
     trained = plans.train_rating_model(spark, sf001).withColumn("request_id", F.monotonically_increasing_id())
     requests = trained.select("request_id", *rating.FEATURES)
     scored = plans.score(spark, plans.model_path(spark, sf001), requests)
+    assert plans.model_path(spark, sf001) is not None
     rows = trained.select("request_id", F.col("prediction").alias("trained")).join(scored, "request_id").collect()
     assert len(rows) == trained.count() > 0
     assert all(abs(r.trained - r.prediction) < 1e-9 for r in rows)
