@@ -128,7 +128,8 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str, rsd: float = 0
     """Rows and approximate distinct non-null locations per title (HyperLogLog++).
 
     The sketches merge partially before the shuffle, so a title with a huge
-    number of rows never needs all its locations in one place.
+    number of rows never needs all its locations in one place. A relative
+    standard error of 1% keeps the allowed tenth of a count ten deviations away.
     """
     fl = read_table(spark, data_dir, "film_locations")
     return fl.groupBy("title").agg(
