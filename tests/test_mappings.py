@@ -18,6 +18,7 @@ OID = "5f1a2b3c4d5e6f7a8b9c0d1e"
 
 
 def doc(**fields):
+    """A post-image made up for these tests; ``...`` leaves a field out."""
     base = {"_id": {"$oid": OID}, "title": "T", "cast": ["A", "B"], "year": 1999, "plot": "P"}
     base.update(fields)
     return json.dumps({k: v for k, v in base.items() if v is not ...})

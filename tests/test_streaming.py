@@ -97,6 +97,7 @@ def test_merge_is_order_insensitive_and_idempotent(spark):
 
 def test_write_back_ignores_older_and_replayed_messages(spark):
     ws = Workspace.create(spark, "writeback_test")
+    # Documents and messages made up for this test.
     docs = spark.createDataFrame([("1" * 24, "T", 1.0), ("2" * 24, "T", None), ("3" * 24, "U", 8.0),
                                   ("4" * 24, None, None)], "_id string, title string, numLoc double")
     collection, winners = ws.table("docs"), ws.table("winners")
