@@ -184,7 +184,3 @@ def import_movies_full(spark: SparkSession, data_dir: str) -> DataFrame:
     path = ws.path("exports", "movies_full")
     export_extract(flatten_movies(spark, data_dir), path)
     return import_extract(spark, path, ws.table("movies_full"))
-
-
-def documents_with_numloc(docs: DataFrame) -> DataFrame:
-    return docs.select("_id", "title", F.col("numLoc"))
