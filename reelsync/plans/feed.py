@@ -307,3 +307,38 @@ WHERE s.movie_id IS NULL OR c.movie_id IS NULL
    OR s.title IS DISTINCT FROM c.title OR s.lead_actor IS DISTINCT FROM c.lead_actor
    OR s.year IS DISTINCT FROM c.year OR s.plot IS DISTINCT FROM c.plot
 """
+
+
+def orphan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates and deletes of documents that neither the snapshot holds nor an earlier accepted
+    insert or replace created: the events the replicated table can only ignore.
+
+    Each document's first accepted upsert is a ``min`` per key; the events are
+    then joined with one row per key, so a document with a large share of the
+    events is never gathered in one task.
+    """
+    events = dedupe_events(read_table(spark, data_dir, "movie_changes"))
+    upserts = messages_to_rows(events.where(F.col("op").isin("insert", "replace")), keep=("seq", "doc_key"))
+    first_upsert = (upserts.where(F.col("reason").isNull()).groupBy("doc_key")
+                    .agg(F.min("seq").alias("first_upsert")))
+    in_snapshot = snapshot_movies(spark, data_dir).select(
+        F.col("movie_id").alias("doc_key"), F.lit(True).alias("in_snapshot"))
+    targets = events.where(F.col("op").isin("update", "delete")).select("seq", "ts", "op", "doc_key")
+    joined = targets.join(in_snapshot, "doc_key", "left").join(first_upsert, "doc_key", "left")
+    orphan = F.col("in_snapshot").isNull() & (F.col("first_upsert").isNull()
+                                              | (F.col("seq") < F.col("first_upsert")))
+    return joined.where(orphan).select("seq", "ts", "op", "doc_key")
+
+
+ORPHAN_CHANGES_SQL = f"""
+WITH {EVENTS_CTE.strip()},
+{MAPPED_POST_IMAGES_CTE.replace("FROM movie_changes", "FROM ev").strip()},
+first_upsert AS (SELECT doc_key, min(seq) AS first_upsert FROM mapped
+                 WHERE op IN ('insert', 'replace') AND reason IS NULL GROUP BY doc_key),
+snap AS (SELECT _id AS doc_key FROM movie_docs WHERE regexp_full_match(_id, '[0-9a-fA-F]{{24}}'))
+SELECT e.seq, e.ts, e.op, e.doc_key
+FROM ev e LEFT JOIN first_upsert f ON e.doc_key = f.doc_key
+WHERE e.op IN ('update', 'delete')
+  AND e.doc_key NOT IN (SELECT doc_key FROM snap)
+  AND (f.first_upsert IS NULL OR e.seq < f.first_upsert)
+"""

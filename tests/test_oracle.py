@@ -38,6 +38,7 @@ CASES = {
     "messages_to_updates": (M.messages_to_updates_query, M.MESSAGES_TO_UPDATES_SQL),
     "reduce_updates": (M.reduce_updates_query, M.REDUCE_UPDATES_SQL),
     "reject_reasons": (M.reject_reasons, M.REJECT_REASONS_SQL),
+    "orphan_changes": (FE.orphan_changes, FE.ORPHAN_CHANGES_SQL),
     "to_json_message": (D.to_json_message_query, D.TO_JSON_MESSAGE_SQL),
     "scan_documents": (D.scan_documents_query, D.SCAN_DOCUMENTS_SQL),
     "first_element": (D.first_element_query, D.FIRST_ELEMENT_SQL),
