@@ -5,12 +5,12 @@ from reelsync.functions.columns import (
     utf8_encode,
 )
 from reelsync.functions.json import (
-    is_json_object, json_kind, json_number, json_number_text, json_string, json_string_array,
+    as_string_array, is_json_object, json_kind, json_number, json_number_text, json_string, json_string_array,
     parse_json, truncate_to_int,
 )
 
 __all__ = [
     "coerce_types", "fill_defaults", "first_element", "object_id_hex", "to_json_message",
-    "utf8_decode", "utf8_encode", "is_json_object", "json_kind", "json_number",
+    "utf8_decode", "utf8_encode", "as_string_array", "is_json_object", "json_kind", "json_number",
     "json_number_text", "json_string", "json_string_array", "parse_json", "truncate_to_int",
 ]

@@ -93,3 +93,11 @@ def truncate_to_int(v, path: str) -> Column:
 def json_string_array(v, path: str) -> Column:
     """The array at ``path`` as array<string>; empty stays empty; NULL when absent or not an array."""
     return F.when(json_kind(v, path).startswith("ARRAY"), _get(v, path, "array<string>"))
+
+
+def as_string_array(v) -> Column:
+    """A VARIANT value as array<string>, unwinding-style: an array as is, a scalar as a
+    one-element array; NULL for an absent field or a JSON null."""
+    kind = F.schema_of_variant(_col(v))
+    return (F.when(kind.startswith("ARRAY"), _get(v, "$", "array<string>"))
+            .when(kind.isNotNull() & (kind != "VOID"), F.array(_get(v, "$", "string"))))

@@ -41,7 +41,12 @@ def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> Data
 
 
 def field_exists(docs: DataFrame, column: str) -> DataFrame:
-    """Documents that carry ``column``. On a typed table an absent field reads as NULL."""
+    """Documents that carry ``column``.
+
+    On a typed table an absent field reads as NULL. Read with
+    :func:`reelsync.sources.scan_json_field`, a field set to an explicit null is
+    a VARIANT null, not NULL, and counts as present.
+    """
     return docs.where(F.col(column).isNotNull())
 
 

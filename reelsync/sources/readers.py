@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsync import schemas
+from reelsync.functions.json import as_string_array
 from reelsync.session import table_path
 
 
@@ -35,18 +36,37 @@ def scan_documents(spark: SparkSession, path: str, schema: T.StructType = schema
     return spark.read.format(fmt).schema(schema).options(**(options or {})).load(path)
 
 
+ARRAY_FIELDS = ("cast", "directors", "genres", "languages", "countries")
+
+
 def scan_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """Scan a collection exported as JSON lines in extended JSON.
 
-    Keys come as ``{"$oid": "<24 hex>"}`` and are read into the 24-digit text;
-    every other field is declared as in :data:`reelsync.schemas.MOVIE_DOCS`. A
-    line that does not fit the schema keeps its parsable fields (PERMISSIVE).
+    Keys come as ``{"$oid": "<24 hex>"}`` and are read into the 24-digit text.
+    The array fields are read as VARIANT first, so a scalar where an array is
+    expected becomes a one-element array, as an unwind treats it; every other
+    field is declared as in :data:`reelsync.schemas.MOVIE_DOCS`.
     """
     fields = [T.StructField("_id", T.StructType([T.StructField("$oid", T.StringType())]))] + [
-        f for f in schemas.MOVIE_DOCS.fields if f.name != "_id"]
+        T.StructField(f.name, T.VariantType()) if f.name in ARRAY_FIELDS else f
+        for f in schemas.MOVIE_DOCS.fields if f.name != "_id"]
     raw = spark.read.schema(T.StructType(fields)).option("mode", "PERMISSIVE").json(path)
-    return raw.select(F.col("_id").getField("$oid").alias("_id"),
-                      *[c for c in schemas.MOVIE_DOCS.fieldNames() if c != "_id"])
+    return raw.select(*[
+        F.col("_id").getField("$oid").alias("_id") if c == "_id"
+        else as_string_array(F.col(c)).alias(c) if c in ARRAY_FIELDS else F.col(c)
+        for c in schemas.MOVIE_DOCS.fieldNames()])
+
+
+def scan_json_field(spark: SparkSession, path: str, field: str) -> DataFrame:
+    """``_id`` and one top-level field of a JSON collection, the field kept as VARIANT.
+
+    A field present with an explicit null stays non-NULL here (a VARIANT null),
+    so a presence check counts it, while an absent field reads as NULL.
+    """
+    schema = T.StructType([T.StructField("_id", T.StructType([T.StructField("$oid", T.StringType())])),
+                           T.StructField(field, T.VariantType())])
+    raw = spark.read.schema(schema).json(path)
+    return raw.select(F.col("_id").getField("$oid").alias("_id"), field)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

@@ -131,3 +131,28 @@ def test_json_collection_scan_reads_object_ids(spark, tmp_path):
     first = rows["5f1a2b3c4d5e6f7a8b9c0d1e"]
     assert first.imdb.rating == 7.5 and first.tomatoes.viewer.rating == 3.5 and first.cast == ["A"]
     assert rows["5f1a2b3c4d5e6f7a8b9c0d1f"].cast == []
+
+
+def test_json_field_presence_counts_explicit_nulls(spark, tmp_path):
+    from reelsync.operators.relational import field_exists
+    from reelsync.sources import scan_json_field
+    # Three documents made up for this test: a value, an explicit null, no field.
+    lines = ['{"_id": {"$oid": "a"}, "numLoc": 2}', '{"_id": {"$oid": "b"}, "numLoc": null}',
+             '{"_id": {"$oid": "c"}}']
+    path = tmp_path / "docs.json"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    found = sorted(r["_id"] for r in field_exists(scan_json_field(spark, str(path), "numLoc"), "numLoc").collect())
+    assert found == ["a", "b"]
+
+
+def test_json_scan_unwinds_a_scalar_as_one_element(spark, tmp_path):
+    from reelsync.operators.reshape import unwind
+    from reelsync.sources import scan_json_documents
+    # A document made up for this test, with a scalar where arrays are expected.
+    line = ('{"_id": {"$oid": "a"}, "cast": "Solo", "directors": ["D1", "D2"], "genres": ["G"],'
+            ' "languages": "L", "countries": ["C1", "C2", "C3"]}')
+    path = tmp_path / "doc.json"
+    path.write_text(line + "\n", encoding="utf-8")
+    docs = scan_json_documents(spark, str(path))
+    assert docs.first().cast == ["Solo"]
+    assert unwind(docs.select("_id", "cast", "directors", "genres", "languages", "countries")).count() == 6
