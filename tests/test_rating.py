@@ -67,3 +67,11 @@ def test_tuning_reports_every_setting_and_one_best(spark, tiny):
     best = [r for r in rows if r.best][0]
     assert best.cv_rmse == min(r.cv_rmse for r in rows)
     assert all(r.best_reg_param == best.reg_param and math.isfinite(r.cv_rmse) for r in rows)
+
+
+def test_split_keeps_each_title_on_one_side(spark, sf001):
+    rows = plans._weighted_ratings(spark, sf001).withColumn("test", plans.title_split() < 2)
+    sides = rows.groupBy("title").agg(F.count_distinct("test").alias("sides"))
+    assert sides.where(F.col("sides") > 1).count() == 0
+    share = rows.agg(F.avg(F.col("test").cast("double"))).first()[0]
+    assert 0.05 < share < 0.5
