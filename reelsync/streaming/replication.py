@@ -50,9 +50,41 @@ def append_batch(table: str, load_id: str):
     return write
 
 
-def replicate_batch(table: str, rejects: str, prefix: str):
-    """``foreachBatch`` function: map post-images, append accepted rows, quarantine rejects."""
+def _load_batch(load_id: str) -> int:
+    return int(load_id.rsplit("-", 1)[1])
+
+
+def compact_loads(spark: SparkSession, table: str, prefix: str, upto: int) -> None:
+    """Fold the partitions that micro-batches before ``upto`` appended into one partition.
+
+    Spark starts batch ``upto`` only after the earlier ones are committed, so
+    none of them is replayed any more. The folded partition is written whole
+    or not at all; a replay that finds it already there only drops the
+    partitions it replaced, so no row is lost or counted twice.
+    """
+    loads = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    target = f"{prefix}-compacted-{upto:010d}"
+    older = [p for p in loads if p != target and p.startswith(f"{prefix}-") and _load_batch(p) < upto]
+    if not older:
+        return
+    if target not in loads:
+        rows = (spark.table(table).where(F.col(LOAD_ID).isin(older)).select(*MOVIE_COLUMNS)
+                .withColumn(LOAD_ID, F.lit(target)).checkpoint(eager=True))
+        with dynamic_partition_overwrite(spark):
+            rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    for load in older:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({LOAD_ID} = '{load}')")
+
+
+def replicate_batch(table: str, rejects: str, prefix: str, compact_every: int = 0):
+    """``foreachBatch`` function: map post-images, append accepted rows, quarantine rejects.
+
+    With ``compact_every``, every that many batches the partitions of the
+    earlier batches are folded into one, so a long-running stream does not
+    leave one small partition per micro-batch.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         mapped = messages_to_rows(batch, keep=("seq", "full_document")).persist()
         try:
             append_batch(table, f"{prefix}-{batch_id:010d}")(accepted(mapped).drop("full_document"))
@@ -60,11 +92,14 @@ def replicate_batch(table: str, rejects: str, prefix: str):
              .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id:010d}"))
         finally:
             mapped.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_loads(spark, table, prefix, batch_id)
     return handle
 
 
 def replicate_changes(spark: SparkSession, feed: str, table: str, rejects: str, checkpoint: str,
-                      prefix: str = "replication", trigger: str | None = None):
+                      prefix: str = "replication", trigger: str | None = None, compact_every: int = 0,
+                      max_files_per_trigger: int | None = None):
     """Stream accepted post-images from the change feed into the existing movies ``table``.
 
     Append only: a replaced document or a redelivered event adds another row.
@@ -73,9 +108,9 @@ def replicate_changes(spark: SparkSession, feed: str, table: str, rejects: str,
     """
     if not table_exists(spark, table):
         raise RuntimeError(f"table {table} does not exist; run the snapshot load first")
-    stream = read_change_feed(spark, feed).select("seq", "full_document").where(
-        F.col("full_document").isNotNull())
-    writer = stream.writeStream.foreachBatch(replicate_batch(table, rejects, prefix))
+    stream = read_change_feed(spark, feed, max_files_per_trigger=max_files_per_trigger).select(
+        "seq", "full_document").where(F.col("full_document").isNotNull())
+    writer = stream.writeStream.foreachBatch(replicate_batch(table, rejects, prefix, compact_every))
     if trigger is None:
         return run_to_end(writer, checkpoint)
     return start(writer, checkpoint, trigger)

@@ -201,3 +201,21 @@ def test_merge_on_read_equals_batch_state_through_compactions(spark, tiny):
     merge.compact(spark, state)
     got = sorted(map(tuple, merge.state_to_movies(merge.read_state(spark, state)).collect()), key=str)
     assert got == want and spark.sql(f"SHOW PARTITIONS {merge.delta_table(state)}").count() == 0
+
+
+def test_replication_compacts_committed_batches_without_losing_rows(spark):
+    ws = Workspace.create(spark, "compact_test")
+    table, feed = ws.table("movies"), ws.path("feed")
+    load_snapshot(empty_docs(spark), table)
+    keys = ["%024x" % (i + 1) for i in range(5)]
+    for i, key in enumerate(keys):
+        changes(spark, [(i + 1, "insert", key, post_image(key, f"T{i}"), None)]).coalesce(1).write.mode(
+            "append").parquet(feed)
+    replication.replicate_changes(spark, feed, table, ws.path("rej"), ws.checkpoint("c"),
+                                  compact_every=2, max_files_per_trigger=1)
+    assert sorted(r.title for r in replication.movies_rows(spark, table).collect()) == [f"T{i}" for i in range(5)]
+    loads = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    assert len(loads) <= 3
+    replication.compact_loads(spark, table, "replication", 3)
+    replication.compact_loads(spark, table, "replication", 3)
+    assert replication.movies_rows(spark, table).count() == 5
