@@ -1,9 +1,9 @@
 """A regression of imdb_rating on cast, director and location treated as categories.
 
-Each feature is indexed (unseen and NULL values share one extra index),
-one-hot encoded and fed to a ridge linear regression. Training rows come
-weighted: identical rows are collapsed into one row whose count is the
-weight, so the fit never needs the fanned-out join.
+Each feature value is encoded as its own category (hashed into a fixed-width
+vector by default, or indexed and one-hot encoded) and fed to a ridge linear
+regression. Training rows come weighted: identical rows are collapsed into
+one row whose count is the weight, so the fit never needs the fanned-out join.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -23,21 +23,40 @@ LABEL = "imdb_rating"
 WEIGHT = "weight"
 
 
-def rating_pipeline(features=FEATURES, label: str = LABEL, weight: str | None = WEIGHT,
-                    reg_param: float = 0.001, max_iter: int = 20) -> Pipeline:
-    """Index, one-hot encode and regress; NULL and unseen values map to an all-zero code."""
+def _encoding_stages(features, encoding: str, hashed_features: int) -> list:
+    if encoding == "hashed":
+        # Each "column=value" pair lands in one of hashed_features slots: no vocabulary is kept,
+        # NULL adds nothing and an unseen value shares a slot with whatever hashes there.
+        return [FeatureHasher(inputCols=list(features), categoricalCols=list(features),
+                              outputCol="features", numFeatures=hashed_features)]
+    if encoding != "indexed":
+        raise ValueError(f"unknown encoding {encoding!r}")
     idx = [f"{c}_idx" for c in features]
     vec = [f"{c}_vec" for c in features]
     indexer = StringIndexer(inputCols=list(features), outputCols=idx, handleInvalid="keep",
                             stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep", dropLast=True)
-    assembler = VectorAssembler(inputCols=vec, outputCol="features")
+    return [indexer, encoder, VectorAssembler(inputCols=vec, outputCol="features")]
+
+
+def rating_pipeline(features=FEATURES, label: str = LABEL, weight: str | None = WEIGHT,
+                    reg_param: float = 0.001, max_iter: int = 20, encoding: str = "hashed",
+                    hashed_features: int = 1 << 18) -> Pipeline:
+    """Encode the categories and regress.
+
+    ``hashed`` (the default) maps each ``column=value`` pair to one of a fixed
+    number of slots: no vocabulary is collected, the model has a fixed size
+    however many actors, directors and places there are, and NULL adds
+    nothing. ``indexed`` gives every seen value its own coefficient and NULL
+    or unseen values an all-zero code, but collects each vocabulary on the
+    driver when fitting. Both gave the same held-out error on the test data.
+    """
     lr = LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
                           regParam=reg_param, elasticNetParam=0.0, standardization=False,
                           maxIter=max_iter, tol=1e-6)
     if weight:
         lr.setWeightCol(weight)
-    return Pipeline(stages=[indexer, encoder, assembler, lr])
+    return Pipeline(stages=[*_encoding_stages(features, encoding, hashed_features), lr])
 
 
 def right_sized(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
@@ -51,11 +70,11 @@ def right_sized(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
     return df.coalesce(max(1, math.ceil(rows / rows_per_partition))).persist()
 
 
-def fit(weighted: DataFrame, reg_param: float = 0.001) -> PipelineModel:
+def fit(weighted: DataFrame, reg_param: float = 0.001, encoding: str = "hashed") -> PipelineModel:
     """Fit on weighted training rows (features, label and weight columns)."""
     data = right_sized(weighted)
     try:
-        return rating_pipeline(reg_param=reg_param).fit(data)
+        return rating_pipeline(reg_param=reg_param, encoding=encoding).fit(data)
     finally:
         data.unpersist()
 
