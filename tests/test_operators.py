@@ -156,3 +156,24 @@ def test_json_scan_unwinds_a_scalar_as_one_element(spark, tmp_path):
     docs = scan_json_documents(spark, str(path))
     assert docs.first().cast == ["Solo"]
     assert unwind(docs.select("_id", "cast", "directors", "genres", "languages", "countries")).count() == 6
+
+
+def test_table_helpers(spark):
+    import pytest as _pytest
+
+    from reelsync.operators.relational import limit_rows
+    from reelsync.sinks import append_to_existing_table
+    from reelsync.sources import scan_table
+
+    ws = Workspace.create(spark, "helpers_test")
+    t = ws.table("insights")
+    rows = spark.createDataFrame([("2", "U", 4, "q"), ("1", "T", 4, "p")], schemas.MOVIE_INSIGHTS)
+    with _pytest.raises(RuntimeError):
+        append_to_existing_table(rows, t)
+    assert not spark.catalog.tableExists(t)
+    overwrite_table(rows, t, schemas.MOVIE_INSIGHTS)
+    append_to_existing_table(rows.select("plot", "numLoc", "title", "movie_id"), t)
+    table = scan_table(spark, t)
+    assert table.count() == 4 and table.columns == ["movie_id", "title", "numLoc", "plot"]
+    first = limit_rows(table, 1, order_by=["numLoc", "movie_id"]).collect()
+    assert [r.movie_id for r in first] == ["1"]
