@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsync.operators.changes import dedupe_events_streaming
 from reelsync.sources import read_change_feed
-from reelsync.streaming.runner import run_to_end, start
+from reelsync.streaming.runner import run_to_end, start, state_partitions
 
 
 def hourly_counts(changes: DataFrame, watermark: str = "3 days") -> DataFrame:
@@ -43,4 +43,7 @@ def change_counts_by_hour(spark: SparkSession, feed: str, out: str, checkpoint:
     """Run the hourly count stream; updated counts land in ``out`` after each micro-batch."""
     writer = (hourly_counts(read_change_feed(spark, feed), watermark)
               .writeStream.outputMode("update").foreachBatch(save_updates(out)))
-    return run_to_end(writer, checkpoint) if trigger is None else start(writer, checkpoint, trigger)
+    parts = state_partitions(spark)
+    if trigger is None:
+        return run_to_end(writer, checkpoint, spark=spark, partitions=parts)
+    return start(writer, checkpoint, trigger, spark=spark, partitions=parts)
