@@ -34,8 +34,10 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
                    ruby s samp small span strike strong sub sup time tt u var""".split())
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th".split())
 DROPPED = frozenset("nav footer aside form button select dialog menu head fieldset".split())
-#: Elements that end when one of the same group begins.
-ENDED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that end when one of the same group begins; any block ends a paragraph or heading.
+PARAGRAPHS = HEADINGS | {"p"}
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements nested deeper count as part of the last one for the structure of a page; their text is read all the same.
 DEEPEST = 100
@@ -147,7 +149,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
         if name in VOID:
             parts.append(" ")
             continue
-        ended = ENDED_BY.get(name, {"p"} if block else ())
+        ended = ENDED_BY.get(name, ()) or (PARAGRAPHS if block else ())
         for at in range(len(stack) - 1, -1, -1) if any(open_now[other] for other in ended) else ():
             if stack[at][0] in ended:
                 leave(at)

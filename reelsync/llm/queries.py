@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm import fingerprints, mixing, pages, personal_data, quality, secrets, simhash, tokens, warc
+from reelsync.llm import fingerprints, mixing, pages, passages, personal_data, quality, secrets, simhash, tokens, warc
 from reelsync.session import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -44,6 +44,11 @@ def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, and digests of its ids and of the text they decode to."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
