@@ -151,28 +151,39 @@ def choose_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str, rules:
     return per_stratum.mapInPandas(certify, f"`{stratum}` {kind}, " + ", ".join(f"{r.name} double" for r in rules))
 
 
+def with_verdict(measures: DataFrame, cutoffs: DataFrame, stratum: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """Add base_failed and kept to measured rows."""
+    rejected = " or ".join(f"coalesce({rule.value} > {rule.name}, false)" for rule in rules)
+    return (measures.join(cutoffs.withColumnRenamed(stratum, "judged_stratum"),
+                          F.col(stratum).eqNullSafe(F.col("judged_stratum")), "left")
+            .withColumn("base_failed", base_failed())
+            .withColumn("kept", ~(F.col("base_failed") | F.expr(rejected)))
+            .drop("judged_stratum", *(rule.name for rule in rules)))
+
+
 def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
           rules: tuple[Rule, ...] = RULES, **risk: float) -> DataFrame:
-    """One row per document: doc_id, a hash of its text, its measures, base_failed and kept.
+    """One row per document: doc_id, stratum, its measures, base_failed and kept.
 
     Null texts count as empty and fail the base rules; a null stratum is a
     stratum of its own; repeated rows are judged alike; an empty table gives an
     empty result. Columns other than doc_id, text and the stratum are ignored.
     """
-    narrow = documents.select("doc_id", F.col(stratum), F.xxhash64("text").alias("text_hash"), "text")
-    measures = stored(map_values(narrow, "text", lambda: measure, MEASURES), "quality")
-    cutoffs = stored(choose_cutoffs(measures, labels, stratum, rules, **risk)
-                     .withColumnRenamed(stratum, "judged_stratum"), "cutoffs")
-    rejected = " or ".join(f"coalesce({rule.value} > {rule.name}, false)" for rule in rules)
-    return (measures.join(cutoffs, F.col(stratum).eqNullSafe(F.col("judged_stratum")), "left")
-            .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~(F.col("base_failed") | F.expr(rejected)))
-            .drop("judged_stratum", *(rule.name for rule in rules)))
+    measures = stored(map_values(documents.select("doc_id", stratum, "text"), "text", lambda: measure, MEASURES), "quality")
+    cutoffs = stored(choose_cutoffs(measures, labels, stratum, rules, **risk), "cutoffs")
+    return with_verdict(measures, cutoffs, stratum, rules)
 
 
-def keep_good(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The documents that pass the quality rules, with all their columns."""
-    rejected = (judge(documents, labels, **options).where(~F.col("kept"))
-                .select(F.col("doc_id").alias("rejected_id"), F.col("text_hash").alias("rejected_hash")).distinct())
-    rejected = stored(rejected, "rejected")
-    return documents.join(rejected, F.expr("doc_id <=> rejected_id and xxhash64(text) = rejected_hash"), "left_anti")
+def keep_good(documents: DataFrame, labels: DataFrame, stratum: str = "lang",
+              rules: tuple[Rule, ...] = RULES, **risk: float) -> DataFrame:
+    """The documents that pass the quality rules, with all their columns.
+
+    Texts are measured twice, once to choose the cutoffs and once to apply
+    them, which is cheaper than to send every text through a join.
+    """
+    narrow = documents.select("doc_id", stratum, "text")
+    measures = stored(map_values(narrow, "text", lambda: measure, MEASURES), "quality")
+    cutoffs = stored(choose_cutoffs(measures, labels, stratum, rules, **risk), "cutoffs")
+    rows = documents.select(F.struct("*").alias("document"), stratum, "text")
+    return (with_verdict(map_values(rows, "text", lambda: measure, MEASURES), cutoffs, stratum, rules)
+            .where("kept").select("document.*"))

@@ -71,7 +71,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of every document and whether the rules keep it."""
     verdicts = quality.judge(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
-    return verdicts.drop("text_hash", "lang")
+    return verdicts.drop("lang")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

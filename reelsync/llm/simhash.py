@@ -150,7 +150,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_distance: int =
 
 
 def keep_first(documents: DataFrame, **options) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with all its columns."""
-    first = near_duplicates(documents, **options).where("doc_id <=> component_id").select("component_id").distinct()
-    return (documents.join(stored(first, "first"), F.expr("doc_id <=> component_id"), "left_semi")
+    """One document of each near-duplicate group, the one with the smallest id, with all its columns.
+
+    Of rows that repeat an id one stays; rows without an id belong to no group
+    and are left out. Texts are dealt out once, by doc_id, for both steps; the
+    ids are not broadcast, as their small file says little about their size in memory.
+    """
+    first = near_duplicates(documents, **options).where("doc_id = component_id").select("component_id").distinct()
+    return (documents.join(stored(first, "first").hint("merge"), F.expr("doc_id = component_id"), "left_semi")
             .dropDuplicates(["doc_id"]))
