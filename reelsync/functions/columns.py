@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelsync.functions.json import json_kind, json_number, json_string_or_number_text, parse_json
 
 # An ObjectId written as text: 24 hexadecimal digits.
-OBJECT_ID = r"^[0-9a-fA-F]{24}$"
+OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
 
 
 def _col(c) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number written as text: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+WHOLE_TEXT = r"^[+-]?[0-9]+\z"
 
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
@@ -22,8 +23,15 @@ def _col(c) -> Column:
 
 
 def parse_json(text) -> Column:
-    """JSON text -> VARIANT; NULL for malformed text, never an error."""
-    return F.try_parse_json(_col(text))
+    """JSON text -> VARIANT; NULL for malformed text, never an error.
+
+    The parser stops after the first complete value, so the text is parsed as
+    the first of two array elements: anything behind its value either breaks
+    the array or shifts the second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n,true]")))
+    alone = F.try_variant_get(pair, "$[1]", "boolean") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _get(v, path: str, dtype: str) -> Column:
@@ -53,11 +61,11 @@ def json_string(v, path: str) -> Column:
 def json_number_text(v, path: str) -> Column:
     """A JSON number as decimal text, without a fractional part when whole; else NULL."""
     kind = json_kind(v, path)
-    as_double = _get(v, path, "double")
+    text = _get(v, path, "string")
+    is_whole = (F.when(kind.startswith("DECIMAL"), text.rlike(r"^-?[0-9]+(\.0*)?\z"))
+                .otherwise(_get(v, path, "double") % 1 == 0))
     whole = _get(v, path, "decimal(38,0)").cast("string")
-    return F.when(_is_number(kind),
-                  F.when(as_double == F.floor(as_double), whole)
-                  .otherwise(_get(v, path, "string")))
+    return F.when(_is_number(kind), F.when(is_whole, F.coalesce(whole, text)).otherwise(text))
 
 
 def json_string_or_number_text(v, path: str) -> Column:
@@ -85,8 +93,9 @@ def truncate_to_int(v, path: str) -> Column:
                  .when(kind == "STRING", _decimal_text_to_double(_get(v, path, "string")))
                  .when(kind.startswith("OBJECT"), _decimal_text_to_double(long_text)))
     exact_long = (F.when(kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), _get(v, path, "bigint"))
-                  .when(kind.startswith("OBJECT") & long_text.rlike(r"^[+-]?[0-9]+$"),
-                        long_text.try_cast("bigint")))
+                  .when(kind == "STRING", F.when(_get(v, path, "string").rlike(WHOLE_TEXT),
+                                                 _get(v, path, "string").try_cast("bigint")))
+                  .when(kind.startswith("OBJECT") & long_text.rlike(WHOLE_TEXT), long_text.try_cast("bigint")))
     return F.coalesce(exact_long, as_double.try_cast("bigint"))
 
 

@@ -32,13 +32,13 @@ def dedupe_events(changes: DataFrame) -> DataFrame:
         *[F.col("seq") if c == "seq" else F.col(f"e.{c}") for c in changes.columns])
 
 
-def dedupe_events_streaming(changes: DataFrame, watermark: str = "3 days") -> DataFrame:
+def dedupe_events_streaming(changes: DataFrame) -> DataFrame:
     """Streaming form of :func:`dedupe_events`: drops copies of a ``seq`` already seen.
 
-    State is kept per ``seq`` for the watermark delay on ``ingested_at``;
-    copies arrive in ingest order, so the first one kept is the earliest.
+    Every ``seq`` seen stays in the state, one small row each: a copy may come
+    any time later, and no event is too old to count.
     """
-    return changes.withWatermark("ingested_at", watermark).dropDuplicatesWithinWatermark(["seq"])
+    return changes.dropDuplicates(["seq"])
 
 
 def arrival_lag_seconds(ts: Column, arrived: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -68,27 +67,6 @@ ORDER BY c.numLoc DESC, m.movie_id
 """
 
 
-# The insights as the warehouse states them in SQL: a derived table of movies, a derived table
-# of location counts per title, an inner join on title, ranked by the third column.
-INSIGHTS_QUERY = """
-SELECT movie_id, m.title, numLoc, plot
-FROM (SELECT movie_id, title, plot FROM {movies}) AS m
-INNER JOIN (SELECT b.title AS title, count(*) AS numLoc
-            FROM {film_locations} b GROUP BY b.title) AS movie_locations
-ON m.title = movie_locations.title
-ORDER BY 3 DESC, movie_id
-"""
-
-
-def location_insights_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same insights written as SQL over views; Catalyst plans it like the DataFrame form."""
-    suffix = uuid.uuid4().hex[:12]
-    movies, locations = f"movies_{suffix}", f"film_locations_{suffix}"
-    snapshot_movies(spark, data_dir).createOrReplaceTempView(movies)
-    read_table(spark, data_dir, "film_locations").createOrReplaceTempView(locations)
-    return spark.sql(INSIGHTS_QUERY.format(movies=movies, film_locations=locations))
-
-
 def fill_insight_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location insights with NULL title and plot as "" and NULL numLoc as 0."""
     return fill_defaults(location_insights(spark, data_dir), INSIGHT_DEFAULTS)
@@ -124,17 +102,18 @@ ORDER BY rank LIMIT 3
 """
 
 
-def approx_distinct_locations(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct non-null locations per title (HyperLogLog++).
+def approx_distinct_locations(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """Rows and approximate distinct non-null locations per title (HyperLogLog sketches).
 
     The sketches merge partially before the shuffle, so a title with a huge
-    number of rows never needs all its locations in one place. A relative
-    standard error of 1% keeps the allowed tenth of a count ten deviations away.
+    number of rows never needs all its locations in one place, and they stay
+    small for titles with few places. A precision of 14 means a relative
+    standard error below 1%.
     """
     fl = read_table(spark, data_dir, "film_locations")
     return fl.groupBy("title").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("locations", rsd).alias("distinct_locations"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("locations", precision)), F.lit(0)).alias("distinct_locations"))
 
 
 def duplicate_location_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,15 +162,18 @@ SELECT date_trunc('hour', ts) AS window_start, op, count(*) AS events FROM ev GR
 """
 
 
-def find_movie_by_title(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+EARLIEST_INSERT = object()
+
+
+def find_movie_by_title(spark: SparkSession, data_dir: str, title: str | None | object = EARLIEST_INSERT) -> DataFrame:
     """Look up one movie of the replicated table by exact title (the smallest movie_id wins).
 
-    Without ``title``, the title of the earliest accepted insert in the feed is
+    A null title matches nothing. By default, the title of the earliest accepted insert in the feed is
     looked up, as when checking that a newly inserted document arrived.
     """
     ws = Workspace.create(spark, "find_movie_by_title")
     movies = replication.movies_rows(spark, _replicated_table(spark, data_dir, ws))
-    if title is not None:
+    if title is not EARLIEST_INSERT:
         probe = spark.createDataFrame([(title,)], "title string")
     else:
         inserts = read_table(spark, data_dir, "movie_changes").where(F.col("op") == "insert")

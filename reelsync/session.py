@@ -17,7 +17,7 @@ def build_session(master: str = "local[*]", app_name: str = "reelsync",
 
     AQE re-plans joins and coalesces shuffle partitions at run time and splits
     skewed join partitions; the session clock is UTC so that hour and day
-    buckets mean UTC hours and days; checkpoint files that are no longer
+    buckets mean UTC hours and days; a JSON object may repeat a key; checkpoint files that are no longer
     referenced are removed, since keyed streams checkpoint every micro-batch.
     """
     builder = (
@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "reelsync",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -61,20 +61,23 @@ def table_buckets(spark: SparkSession, table: str) -> int:
 def default_buckets(spark: SparkSession, rows: int, rows_per_bucket: int = 200_000) -> int:
     """A bucket count for a keyed table of ``rows`` rows.
 
-    About ``rows_per_bucket`` rows per bucket, so a micro-batch touching few
-    keys rewrites little, and at most the session's shuffle parallelism, so a
-    batch touching every bucket still writes them in one wave of tasks.
+    About ``rows_per_bucket`` rows per bucket at any table size, so a
+    micro-batch touching few keys rewrites little.
     """
-    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parallelism, math.ceil(rows / rows_per_bucket)))
+    return max(1, math.ceil(rows / rows_per_bucket))
 
 
 _MODE_LOCK = threading.Lock()
 
 
-@contextmanager
 def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwriting insert replaces only the partitions it writes.
+    """Within the block, an overwriting insert replaces only the partitions it writes."""
+    return partition_overwrite(spark, "dynamic")
+
+
+@contextmanager
+def partition_overwrite(spark: SparkSession, mode: str):
+    """Within the block, an overwriting insert replaces all partitions (static) or those it writes (dynamic).
 
     ``insertInto`` takes the mode from the session, so it is switched for the
     block; a lock keeps concurrent jobs of this library (for example two
@@ -82,7 +85,7 @@ def dynamic_partition_overwrite(spark: SparkSession):
     """
     with _MODE_LOCK:
         previous = spark.conf.get(_OVERWRITE_MODE, None)
-        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        spark.conf.set(_OVERWRITE_MODE, mode)
         try:
             yield
         finally:

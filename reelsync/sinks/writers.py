@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reelsync.sinks.bucketed import partition_overwrite
+
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
@@ -36,13 +38,15 @@ def overwrite_table(df: DataFrame, table: str, schema: T.StructType | None = Non
     """Create ``table`` if missing, then replace all of its rows with ``df``.
 
     The table keeps its definition; the rows are swapped by ``INSERT OVERWRITE``,
-    so a second run over the same input leaves the same rows. Columns are
+    so a second run over the same input leaves the same rows, whichever
+    partition overwrite mode the session has. Columns are
     bound by name, in the table's order.
     """
     spark = df.sparkSession
     ensure_table(spark, table, schema or df.schema)
     target_cols = spark.table(table).columns
-    df.select(*target_cols).write.insertInto(table, overwrite=True)
+    with partition_overwrite(spark, "static"):
+        df.select(*target_cols).write.insertInto(table, overwrite=True)
 
 
 def append_to_existing_table(df: DataFrame, table: str) -> None:

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from reelsync.operators.changes import dedupe_events_streaming
 from reelsync.sources import read_change_feed
-from reelsync.streaming.runner import run_to_end, start, state_partitions
+from reelsync.streaming.runner import run_to_end, start
 
 
-def hourly_counts(changes: DataFrame, watermark: str = "3 days") -> DataFrame:
+def hourly_counts(changes: DataFrame) -> DataFrame:
     """Distinct events per one-hour UTC window of ``ts`` and operation.
 
-    Copies of a ``seq`` are dropped while they are younger than ``watermark``
-    in ingest time, which bounds the dedup state. The hourly counts carry no
-    event-time watermark: their state is a few rows per hour of history, and
-    a row that arrives days after its ``ts`` still counts in its own window.
+    Copies of a ``seq`` are dropped however late they come, and a row that
+    arrives days after its ``ts`` still counts in its own window.
     """
-    return (dedupe_events_streaming(changes, watermark)
+    return (dedupe_events_streaming(changes)
             .groupBy(F.window("ts", "1 hour").alias("w"), "op")
             .agg(F.count(F.lit(1)).alias("events"))
             .select(F.col("w.start").alias("window_start"), "op", "events"))
@@ -39,11 +37,8 @@ def latest_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def change_counts_by_hour(spark: SparkSession, feed: str, out: str, checkpoint: str,
-                          trigger: str | None = None, watermark: str = "3 days"):
+                          trigger: str | None = None):
     """Run the hourly count stream; updated counts land in ``out`` after each micro-batch."""
-    writer = (hourly_counts(read_change_feed(spark, feed), watermark)
+    writer = (hourly_counts(read_change_feed(spark, feed))
               .writeStream.outputMode("update").foreachBatch(save_updates(out)))
-    parts = state_partitions(spark)
-    if trigger is None:
-        return run_to_end(writer, checkpoint, spark=spark, partitions=parts)
-    return start(writer, checkpoint, trigger, spark=spark, partitions=parts)
+    return run_to_end(writer, checkpoint) if trigger is None else start(writer, checkpoint, trigger)

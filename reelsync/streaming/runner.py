@@ -2,54 +2,26 @@
 
 from __future__ import annotations
 
-import threading
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_SHUFFLE = "spark.sql.shuffle.partitions"
-_START_LOCK = threading.Lock()
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stateful query: the shuffle parallelism, but no more than
-    the cores the application has, so each micro-batch runs its stateful step in one wave."""
-    return max(1, min(int(spark.conf.get(_SHUFFLE, "200")), spark.sparkContext.defaultParallelism))
 
-
-def start(writer, checkpoint: str, trigger: str | None = None, name: str | None = None,
-          spark: SparkSession | None = None, partitions: int | None = None) -> StreamingQuery:
+def start(writer, checkpoint: str, trigger: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start ``writer`` (a ``DataStreamWriter``) with its checkpoint.
 
     ``trigger=None`` processes everything available and stops
     (``availableNow``); otherwise it is a processing-time interval such as
-    ``"1 minute"`` for a continuously running job. ``partitions`` sets the
-    shuffle (and state) partitions of a new query: a query copies the session
-    settings when it starts and keeps that count in its checkpoint, so the
-    session is only changed for the moment of the start.
+    ``"1 minute"`` for a continuously running job. A query with state keeps the
+    session's number of shuffle partitions in its checkpoint for good.
     """
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    if name:
-        w = w.queryName(name)
-    if spark is None or partitions is None:
-        return w.start()
-    with _START_LOCK:
-        previous = spark.conf.get(_SHUFFLE, None)
-        spark.conf.set(_SHUFFLE, str(partitions))
-        try:
-            return w.start()
-        finally:
-            if previous is None:
-                spark.conf.unset(_SHUFFLE)
-            else:
-                spark.conf.set(_SHUFFLE, previous)
-
-
-def run_to_end(writer, checkpoint: str, name: str | None = None, spark: SparkSession | None = None,
-               partitions: int | None = None) -> StreamingQuery:
+    return (w.queryName(name) if name else w).start()
+
+
+def run_to_end(writer, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Process all available input, then stop; errors in the stream are raised here."""
-    q = start(writer, checkpoint, None, name, spark, partitions)
+    q = start(writer, checkpoint, None, name)
     q.awaitTermination()
     return q
 

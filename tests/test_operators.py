@@ -111,13 +111,6 @@ def test_expand_restores_every_copy_in_chunks(spark):
     assert {r.t: r["count"] for r in out.groupBy("t").count().collect()} == {"a": 1, "b": 7, None: 3, "c": 25}
 
 
-def test_sql_form_of_insights_equals_dataframe_form(spark, sf001):
-    from reelsync.plans.insights import location_insights, location_insights_sql
-    a = [tuple(r) for r in location_insights(spark, sf001).collect()]
-    b = [tuple(r) for r in location_insights_sql(spark, sf001).collect()]
-    assert a == b
-
-
 def test_json_collection_scan_reads_object_ids(spark, tmp_path):
     from reelsync.sources import scan_json_documents
     # Two documents made up for this test, in extended JSON as a document store exports them.
@@ -177,3 +170,55 @@ def test_table_helpers(spark):
     assert table.count() == 4 and table.columns == ["movie_id", "title", "numLoc", "plot"]
     first = limit_rows(table, 1, order_by=["numLoc", "movie_id"]).collect()
     assert [r.movie_id for r in first] == ["1"]
+
+
+def test_json_text_must_be_one_whole_value(spark):
+    from reelsync.functions.columns import object_id_hex
+    from reelsync.functions.json import is_json_object, json_number_text, parse_json, truncate_to_int
+    # Texts made up for this test; only the last three are well-formed objects.
+    texts = ['{"a": 1} xyz', '{"a": 1}}', '{"a": 1}, 2', '{"a": 1}, true', "", "[1]", "7", None,
+             '{"a": 1e20, "_id": {"$oid": "5f1a2b3c4d5e6f7a8b9c0d1e"}}',
+             '{"a": 12345678901234567.5, "_id": {"$oid": "5f1a2b3c4d5e6f7a8b9c0d1e\\n"}}',
+             '{"a": "9007199254740993"}']
+    rows = spark.createDataFrame([(at, text) for at, text in enumerate(texts)], "at int, text string")
+    parsed = rows.select("at", parse_json("text").alias("v"))
+    got = parsed.select(is_json_object("v"), json_number_text("v", "$.a"), object_id_hex("v"),
+                        truncate_to_int("v", "$.a")).orderBy("at").collect()
+    assert [row[0] for row in got] == [False] * 8 + [True] * 3
+    assert [row[1] for row in got[8:]] == ["100000000000000000000", "12345678901234567.5", None]
+    assert [row[2] for row in got[8:]] == ["5f1a2b3c4d5e6f7a8b9c0d1e", None, None]
+    assert got[10][3] == 9007199254740993
+
+
+def test_overwrite_replaces_all_partitions_in_either_mode(spark):
+    from reelsync.sinks.writers import overwrite_table
+    from reelsync.workspace import Workspace
+    table = Workspace.create(spark, "overwrite").table("parts")
+    spark.sql(f"CREATE TABLE {table} (a int, p string) USING parquet PARTITIONED BY (p)")
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    for setting in ("dynamic", "static"):
+        spark.conf.set(mode, setting)
+        try:
+            for part in ("x", "y"):
+                overwrite_table(spark.createDataFrame([(1, part)], "a int, p string"), table)
+                assert [row.p for row in spark.table(table).collect()] == [part]
+            assert spark.conf.get(mode).lower() == setting
+        finally:
+            spark.conf.unset(mode)
+
+
+def test_hourly_counts_keep_late_events_and_drop_late_copies(spark, tmp_path):
+    from datetime import datetime, timedelta
+    from reelsync.streaming import monitoring
+    start = datetime(2026, 3, 1, 10)
+    # Events made up for this test: one copy comes nine days late, one event has an old ingest time.
+    batches = [[(1, 0, 0), (2, 0, 20)], [(1, 0, 9 * 24), (3, 0, -48)], [(4, 1, 5), (2, 0, 30)]]
+    feed = tmp_path / "feed"
+    for batch in batches:
+        rows = [(seq, start + timedelta(hours=hour), "delete", "k", None, None, start + timedelta(hours=lag)) for seq, hour, lag in batch]
+        columns = ["seq", "ts", "op", "doc_key", "full_document", "update_description", "ingested_at"]
+        spark.createDataFrame(rows, "seq bigint, ts timestamp, op string, doc_key string, full_document string, "
+                              "update_description string, ingested_at timestamp").toDF(*columns).coalesce(1).write.mode("append").parquet(str(feed))
+        monitoring.change_counts_by_hour(spark, str(feed), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    counts = monitoring.latest_counts(spark, str(tmp_path / "out")).orderBy("window_start").collect()
+    assert [row.events for row in counts] == [3, 1]
