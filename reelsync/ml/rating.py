@@ -8,8 +8,6 @@ one row whose count is the weight, so the fit never needs the fanned-out join.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,6 +19,8 @@ from pyspark.sql import functions as F
 FEATURES = ["cast", "director", "location"]
 LABEL = "imdb_rating"
 WEIGHT = "weight"
+# Slots for hashed categories: raise it with the number of actors, directors and places.
+HASHED_FEATURES = 1 << 20
 
 
 def _encoding_stages(features, encoding: str, hashed_features: int) -> list:
@@ -41,7 +41,7 @@ def _encoding_stages(features, encoding: str, hashed_features: int) -> list:
 
 def rating_pipeline(features=FEATURES, label: str = LABEL, weight: str | None = WEIGHT,
                     reg_param: float = 0.001, max_iter: int = 20, encoding: str = "hashed",
-                    hashed_features: int = 1 << 18) -> Pipeline:
+                    hashed_features: int = HASHED_FEATURES) -> Pipeline:
     """Encode the categories and regress.
 
     ``hashed`` (the default) maps each ``column=value`` pair to one of a fixed
@@ -59,22 +59,12 @@ def rating_pipeline(features=FEATURES, label: str = LABEL, weight: str | None =
     return Pipeline(stages=[*_encoding_stages(features, encoding, hashed_features), lr])
 
 
-def right_sized(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
-    """``df`` in about one partition per ``rows_per_partition`` rows, cached.
-
-    The fit makes one pass per optimizer iteration; with few rows per
-    partition the cost of scheduling tasks outweighs the work, with many the
-    passes stay parallel. Coalescing never shuffles.
-    """
-    rows = df.count()
-    return df.coalesce(max(1, math.ceil(rows / rows_per_partition))).persist()
-
-
-def fit(weighted: DataFrame, reg_param: float = 0.001, encoding: str = "hashed") -> PipelineModel:
+def fit(weighted: DataFrame, reg_param: float = 0.001, encoding: str = "hashed",
+        hashed_features: int = HASHED_FEATURES) -> PipelineModel:
     """Fit on weighted training rows (features, label and weight columns)."""
-    data = right_sized(weighted)
+    data = weighted.persist()
     try:
-        return rating_pipeline(reg_param=reg_param, encoding=encoding).fit(data)
+        return rating_pipeline(reg_param=reg_param, encoding=encoding, hashed_features=hashed_features).fit(data)
     finally:
         data.unpersist()
 
@@ -105,7 +95,7 @@ def cross_validate(weighted: DataFrame, fold_col: str, reg_params=(0.0003, 0.001
                                     weightCol=WEIGHT)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
                         foldCol=fold_col, parallelism=parallelism)
-    data = right_sized(weighted)
+    data = weighted.persist()
     try:
         return cv.fit(data), grid
     finally:

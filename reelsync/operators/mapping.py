@@ -39,6 +39,11 @@ def rejected(df: DataFrame) -> DataFrame:
     return df.where(F.col("reason").isNotNull())
 
 
+def key_failure() -> Column:
+    """Why a document's ``_id`` cannot be a movie key, or NULL if it can."""
+    return _first_failure([(F.col("_id").rlike(OBJECT_ID), "_id is not 24 hex digits")])
+
+
 def documents_to_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Collection documents -> warehouse movie rows (the snapshot mapping).
 
@@ -48,10 +53,9 @@ def documents_to_rows(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     fail, and a rejected document is identified by its ``_id``, so the other
     columns stay plain column references that Parquet filters and pruning see.
     """
-    reason = _first_failure([(F.col("_id").rlike(OBJECT_ID), "_id is not 24 hex digits")])
     return docs.select(*keep, F.col("_id").alias("movie_id"), "title",
                        first_element("cast").alias("lead_actor"),
-                       F.col("year").cast("bigint").alias("year"), "plot", reason.alias("reason"))
+                       F.col("year").cast("bigint").alias("year"), "plot", key_failure().alias("reason"))
 
 
 def _valid_cast(v: Column) -> Column:

@@ -17,8 +17,12 @@ def count_by_key(df: DataFrame, key: str, alias: str) -> DataFrame:
 
 def join_counts(entities: DataFrame, counts: DataFrame, on: str) -> DataFrame:
     """Inner equi-join of entities with per-key counts: NULL never matches, every entity
-    sharing a key gets the same count. The counts side has one row per key."""
-    return entities.join(counts, on=on, how="inner")
+    sharing a key gets the same count. The counts side has one row per key.
+
+    It is rebalanced first: only a join whose two sides come straight from a
+    shuffle lets AQE split a key that many entities share.
+    """
+    return entities.join(counts.hint("rebalance"), on=on, how="inner")
 
 
 def order_by_count(df: DataFrame, column: str, tie_breaker: str) -> DataFrame:

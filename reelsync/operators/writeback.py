@@ -31,7 +31,7 @@ def update_by_key(target: DataFrame, updates: DataFrame, on: str, set_col: str,
     """
     value_col = value_col or set_col
     u = updates.select(F.col(on).alias("__key"), F.col(value_col).alias("__new"))
-    joined = target.join(u, target[on] == u["__key"], "left")
+    joined = target.join(u.hint("rebalance"), target[on] == u["__key"], "left")
     cols = [F.when(F.col("__key").isNotNull(), F.col("__new").cast(target.schema[set_col].dataType))
             .otherwise(F.col(set_col)).alias(set_col) if c == set_col else F.col(c)
             for c in target.columns]

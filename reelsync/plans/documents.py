@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from reelsync import schemas
 from reelsync.functions.columns import first_element, to_json_message
-from reelsync.operators.mapping import accepted, documents_to_rows, rejected
+from reelsync.operators.mapping import accepted, documents_to_rows, key_failure, rejected
 from reelsync.operators.relational import field_exists
 from reelsync.operators.reshape import FLAT_COLUMNS, flatten_documents, project_paths, unwind
 from reelsync.plans.insights import snapshot_movies
-from reelsync.sinks import (
-    ensure_partitioned_table, export_csv, overwrite_table, replace_view, write_rejects,
-)
+from reelsync.sinks import ensure_partitioned_table, export_csv, overwrite_table, replace_view
 from reelsync.streaming.replication import LOAD_ID, SNAPSHOT_LOAD, movies_rows
 from reelsync.sources import import_csv, read_table, scan_documents
 from reelsync.session import table_path
@@ -54,29 +52,28 @@ SELECT _id, numLoc FROM movie_docs WHERE numLoc IS NOT NULL
 """
 
 
-def load_snapshot(docs: DataFrame, table: str, rejects_path: str | None = None) -> DataFrame:
+def load_snapshot(docs: DataFrame, table: str, rejects: str | None = None) -> DataFrame:
     """Replace every row of the warehouse movies table with the mapped collection.
 
     The table is created when missing, partitioned by the load that wrote each
     row (``snapshot`` here, one partition per replicated micro-batch), and the
     snapshot replaces all partitions. Documents whose ``_id`` is not 24 hex
-    digits are set aside at ``rejects_path`` with their reason. Returns the rows.
+    digits are set aside whole in table ``rejects`` with their reason, also
+    replacing its rows. Returns the rows.
     """
     spark = docs.sparkSession
     ensure_partitioned_table(spark, table, schemas.MOVIES, LOAD_ID)
-    mapped = documents_to_rows(docs, keep=("_id",))
-    rows = accepted(mapped).drop("_id").withColumn(LOAD_ID, F.lit(SNAPSHOT_LOAD))
-    overwrite_table(rows, table)
-    if rejects_path:
-        write_rejects(rejected(mapped).select("_id", "reason"), rejects_path)
+    overwrite_table(accepted(documents_to_rows(docs)).withColumn(LOAD_ID, F.lit(SNAPSHOT_LOAD)), table)
+    if rejects:
+        overwrite_table(rejected(docs.withColumn("reason", key_failure())), rejects)
     return movies_rows(spark, table)
 
 
-def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_load(spark: SparkSession, data_dir: str, warehouse: Workspace | None = None) -> DataFrame:
     """Full reload of the warehouse movies table from the document collection."""
-    ws = Workspace.create(spark, "snapshot_load")
+    ws = warehouse or Workspace.create(spark, "snapshot_load")
     docs = scan_documents(spark, table_path(data_dir, "movie_docs"))
-    return load_snapshot(docs, ws.table("movies"), ws.path("rejects", "movie_docs"))
+    return load_snapshot(docs, ws.table("movies"), ws.table("rejected_docs"))
 
 
 SNAPSHOT_LOAD_SQL = """

@@ -17,6 +17,7 @@ from reelsync.operators.changes import (
 from reelsync.operators.mapping import messages_to_rows
 from reelsync.operators.relational import top_k
 from reelsync.plans.insights import snapshot_movies
+from reelsync.sinks import keep_mapped
 from reelsync.sources import read_table
 
 
@@ -124,8 +125,12 @@ FROM parsed
 
 
 def messages_to_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post-images mapped to movie rows under the strict rules, rejects carrying a reason."""
-    return messages_to_rows(read_table(spark, data_dir, "movie_changes"))
+    """Post-images mapped to movie rows under the strict rules, rejects carrying a reason.
+
+    The result is stored with the payloads of the rejects, for inspection.
+    """
+    mapped = messages_to_rows(read_table(spark, data_dir, "movie_changes"), keep=("seq", "full_document"))
+    return keep_mapped(mapped, "full_document", "messages_to_rows")
 
 
 MESSAGES_TO_ROWS_SQL = f"""
@@ -313,21 +318,19 @@ def orphan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates and deletes of documents that neither the snapshot holds nor an earlier accepted
     insert or replace created: the events the replicated table can only ignore.
 
-    Each document's first accepted upsert is a ``min`` per key; the events are
-    then joined with one row per key, so a document with a large share of the
-    events is never gathered in one task.
+    Snapshot and accepted upserts give one row per document, the event number
+    from which it exists. Rebalanced, it lets AQE split a document with a large
+    share of the events.
     """
     events = dedupe_events(read_table(spark, data_dir, "movie_changes"))
     upserts = messages_to_rows(events.where(F.col("op").isin("insert", "replace")), keep=("seq", "doc_key"))
-    first_upsert = (upserts.where(F.col("reason").isNull()).groupBy("doc_key")
-                    .agg(F.min("seq").alias("first_upsert")))
-    in_snapshot = snapshot_movies(spark, data_dir).select(
-        F.col("movie_id").alias("doc_key"), F.lit(True).alias("in_snapshot"))
+    before_all = F.lit(-(1 << 63)).cast("bigint")
+    exists = (upserts.where(F.col("reason").isNull()).select("doc_key", "seq")
+              .union(snapshot_movies(spark, data_dir).select("movie_id", before_all))
+              .groupBy("doc_key").agg(F.min("seq").alias("exists_from")))
     targets = events.where(F.col("op").isin("update", "delete")).select("seq", "ts", "op", "doc_key")
-    joined = targets.join(in_snapshot, "doc_key", "left").join(first_upsert, "doc_key", "left")
-    orphan = F.col("in_snapshot").isNull() & (F.col("first_upsert").isNull()
-                                              | (F.col("seq") < F.col("first_upsert")))
-    return joined.where(orphan).select("seq", "ts", "op", "doc_key")
+    joined = targets.join(exists.hint("rebalance"), "doc_key", "left")
+    return joined.where("exists_from is null or seq < exists_from").select("seq", "ts", "op", "doc_key")
 
 
 ORPHAN_CHANGES_SQL = f"""

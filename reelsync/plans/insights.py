@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +28,25 @@ def location_counts(locations: DataFrame) -> DataFrame:
     return count_by_key(locations.select("title"), "title", "numLoc")
 
 
-def insights_of(movies: DataFrame, locations: DataFrame) -> DataFrame:
-    """Movies joined with their title's location count, ranked by count then movie_id.
+def counted_movies(movies: DataFrame, locations: DataFrame) -> DataFrame:
+    """Movies joined with their title's location count, in no order.
 
     The count is aggregated before the join, so the join sees one row per title
     on the locations side; a title shared by many movies is a skewed key that
     AQE splits at run time.
     """
     m = movies.select("movie_id", "title", "plot")
-    joined = join_counts(m, location_counts(locations), "title")
-    return order_by_count(joined.select("movie_id", "title", "numLoc", "plot"), "numLoc", "movie_id")
+    return join_counts(m, location_counts(locations), "title").select("movie_id", "title", "numLoc", "plot")
+
+
+def insights_of(movies: DataFrame, locations: DataFrame) -> DataFrame:
+    """:func:`counted_movies` ranked by count, then movie_id."""
+    return order_by_count(counted_movies(movies, locations), "numLoc", "movie_id")
+
+
+def current_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location insights without their order, for results that are stored or published."""
+    return counted_movies(snapshot_movies(spark, data_dir), read_table(spark, data_dir, "film_locations"))
 
 
 def count_by_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +185,7 @@ def stale_numloc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose stored numLoc is NULL or differs from their title's current location count."""
     docs = read_table(spark, data_dir, "movie_docs").select("_id", "title", "numLoc")
     counts = location_counts(read_table(spark, data_dir, "film_locations"))
-    joined = docs.join(counts.withColumnRenamed("numLoc", "count"), "title")
+    joined = join_counts(docs, counts.withColumnRenamed("numLoc", "count"), "title")
     expected = F.col("count").cast("double")
     return (joined.where(F.col("numLoc").isNull() | (F.col("numLoc") != expected))
             .select("_id", "title", F.col("numLoc").alias("stored"), expected.alias("expected")))
@@ -219,10 +227,13 @@ def store_insights_into(insights: DataFrame, table: str) -> DataFrame:
     return insights.sparkSession.table(table)
 
 
-def store_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the location insights as the described table movie_insights, only if absent."""
-    ws = Workspace.create(spark, "store_insights")
-    return store_insights_into(location_insights(spark, data_dir), ws.table("movie_insights"))
+def store_insights(spark: SparkSession, data_dir: str, warehouse: Workspace | None = None) -> DataFrame:
+    """Store the location insights as the described table movie_insights, only if absent.
+
+    In a lasting ``warehouse`` (see :meth:`Workspace.open`) a second run keeps the old rows.
+    """
+    ws = warehouse or Workspace.create(spark, "store_insights")
+    return store_insights_into(current_insights(spark, data_dir), ws.table("movie_insights"))
 
 
 def refresh_insights_into(insights: DataFrame, table: str) -> DataFrame:
@@ -231,10 +242,10 @@ def refresh_insights_into(insights: DataFrame, table: str) -> DataFrame:
     return insights.sparkSession.table(table)
 
 
-def refresh_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_insights(spark: SparkSession, data_dir: str, warehouse: Workspace | None = None) -> DataFrame:
     """Recompute the location insights and replace the rows of table movie_insights."""
-    ws = Workspace.create(spark, "refresh_insights")
-    return refresh_insights_into(location_insights(spark, data_dir), ws.table("movie_insights"))
+    ws = warehouse or Workspace.create(spark, "refresh_insights")
+    return refresh_insights_into(current_insights(spark, data_dir), ws.table("movie_insights"))
 
 
 def publish_insights_to(insights: DataFrame, topic: str) -> None:
@@ -253,7 +264,7 @@ def publish_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every location-insights row as a JSON message; return the messages read back."""
     ws = Workspace.create(spark, "publish_insights")
     topic = ws.topic("insights")
-    publish_insights_to(location_insights(spark, data_dir), topic)
+    publish_insights_to(current_insights(spark, data_dir), topic)
     return read_insight_messages(spark, topic)
 
 

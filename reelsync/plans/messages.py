@@ -11,6 +11,7 @@ from reelsync.operators.changes import utc_day
 from reelsync.operators.mapping import accepted, messages_to_rows, messages_to_updates
 from reelsync.operators.writeback import reduce_updates
 from reelsync.plans.feed import MAPPED_POST_IMAGES_CTE
+from reelsync.sinks import keep_mapped
 from reelsync.sources import read_table
 
 
@@ -59,8 +60,13 @@ SELECT message_id, encode(value) AS payload, decode(encode(value)) AS decoded FR
 
 
 def messages_to_updates_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write-back messages parsed into (title, numLoc) updates, rejects carrying a reason."""
-    return messages_to_updates(read_table(spark, data_dir, "insight_messages"))
+    """Write-back messages parsed into (title, numLoc) updates, rejects carrying a reason.
+
+    The result is stored with the payloads of the rejects, for inspection.
+    """
+    mapped = messages_to_updates(read_table(spark, data_dir, "insight_messages"),
+                                 keep=("message_id", "publish_time", "value"))
+    return keep_mapped(mapped, "value", "messages_to_updates")
 
 
 PARSED_UPDATES_CTE = f"""

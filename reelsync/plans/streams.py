@@ -17,7 +17,7 @@ from reelsync import schemas
 from reelsync.operators.mapping import accepted, messages_to_rows, rows_to_messages
 from reelsync.plans.documents import load_snapshot
 from reelsync.plans.feed import EVENTS_CTE, MAPPED_POST_IMAGES_CTE
-from reelsync.plans.insights import insights_of, location_insights, snapshot_movies
+from reelsync.plans.insights import current_insights, insights_of, snapshot_movies
 from reelsync.plans.messages import PARSED_UPDATES_CTE
 from reelsync.session import table_path
 from reelsync.sinks.bucketed import create_bucketed_table, default_buckets
@@ -107,8 +107,7 @@ SELECT full_document AS value FROM movie_changes WHERE full_document IS NOT NULL
 
 def _replicated_table(spark: SparkSession, data_dir: str, ws: Workspace, restarts: bool = False) -> str:
     table = ws.table("movies")
-    load_snapshot(scan_documents(spark, table_path(data_dir, "movie_docs")), table,
-                  ws.path("rejects", "movie_docs"))
+    load_snapshot(scan_documents(spark, table_path(data_dir, "movie_docs")), table, ws.table("rejected_docs"))
     rejects, ckpt = ws.path("rejects", "movie_changes"), ws.checkpoint("replication")
     if not restarts:
         replication.replicate_changes(spark, _feed(data_dir), table, rejects, ckpt)
@@ -136,6 +135,17 @@ def resume_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     return replication.movies_rows(spark, _replicated_table(spark, data_dir, ws, restarts=True))
 
 
+def replicate_topic(spark: SparkSession, data_dir: str, on_error: str = "reject") -> DataFrame:
+    """Snapshot load, relay of the change feed to a topic, then that topic streamed into the movies table."""
+    ws = Workspace.create(spark, "replicate_topic")
+    table, topic = ws.table("movies"), ws.topic("movie_changes")
+    load_snapshot(scan_documents(spark, table_path(data_dir, "movie_docs")), table, ws.table("rejected_docs"))
+    replication.publish_changes(spark, _feed(data_dir), topic, ws.checkpoint("relay"))
+    replication.replicate_topic(spark, topic, table, ws.path("rejects", "topic"), ws.checkpoint("reader"),
+                                on_error=on_error)
+    return replication.movies_rows(spark, table)
+
+
 REPLICATED_MOVIES_SQL = f"""
 WITH {MAPPED_POST_IMAGES_CTE.strip()}
 SELECT _id AS movie_id, title, "cast"[1] AS lead_actor, CAST(year AS BIGINT) AS year, plot
@@ -198,24 +208,13 @@ def change_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.latest_counts(spark, out)
 
 
-def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS,
-                  strategy: str = "copy_on_write") -> DataFrame:
-    """Snapshot load, then merge every change micro-batch into the keyed movies state.
-
-    ``copy_on_write`` rewrites the touched buckets of the state in every
-    micro-batch; ``merge_on_read`` appends each batch's effects and folds them
-    in from time to time, for write-heavy streams over a large state.
-    """
+def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Snapshot load, then merge every change micro-batch into the keyed movies state."""
     ws = Workspace.create(spark, "merge_changes")
     state = ws.table("movies_state")
     snapshot = snapshot_movies(spark, data_dir)
     merge.init_state(snapshot, state, buckets or default_buckets(spark, snapshot.count()))
     rejects, ckpt = ws.path("rejects", "movie_changes"), ws.checkpoint("merge")
-    if strategy == "merge_on_read":
-        merge.merge_changes_on_read(spark, _feed(data_dir), state, rejects, ckpt)
-        return merge.state_to_movies(merge.read_state(spark, state))
-    if strategy != "copy_on_write":
-        raise ValueError(f"unknown merge strategy {strategy!r}")
     merge.merge_changes(spark, _feed(data_dir), state, rejects, ckpt)
     return merge.state_to_movies(spark.table(state))
 
@@ -276,7 +275,7 @@ def write_back_insights(spark: SparkSession, data_dir: str, buckets: int | None
     """Publish the location insights to a topic, then apply the topic to the documents."""
     ws = Workspace.create(spark, "write_back_insights")
     topic = ws.topic("insights")
-    publish_insight_messages(location_insights(spark, data_dir), topic)
+    publish_insight_messages(current_insights(spark, data_dir), topic)
     return writeback.collection_numloc(spark, _apply_topic(spark, data_dir, ws, topic, buckets))
 
 
@@ -297,7 +296,7 @@ def verify_write_back(spark: SparkSession, data_dir: str, buckets: int | None =
     counts = (read_table(spark, data_dir, "film_locations").groupBy("title")
               .agg(F.count(F.lit(1)).cast("double").alias("expected")))
     j = (before.join(after, before["_id"] == after["after_id"], "full_outer")
-         .join(counts, "title", "left"))
+         .join(counts.hint("rebalance"), "title", "left"))
     kept = F.col("after_id").isNotNull()
     matched = kept & F.col("expected").isNotNull()
     unmatched = kept & F.col("expected").isNull()

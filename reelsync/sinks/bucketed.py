@@ -2,9 +2,10 @@
 
 Plain Parquet tables have no MERGE. A keyed table is therefore partitioned
 by ``bucket = pmod(xxhash64(key), buckets)``; an update recomputes only the
-buckets its keys fall in and swaps exactly those partitions with a dynamic
-partition overwrite. Other buckets are never read or rewritten, so the cost of
-an update follows the size of the change, not of the table.
+buckets its keys fall in, writes them to a new folder and then points exactly
+those partitions to it. Other buckets are never read or rewritten, so the cost
+of an update follows the size of the change, not of the table, and a crash
+leaves every bucket whole, old or new.
 
 Updates must be idempotent (setting values, or a max over a version column):
 a replayed batch, or one interrupted after some partitions were swapped,
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelsync.session import work_root
+from reelsync.session import new_run_dir
 
 BUCKET = "bucket"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -95,19 +96,23 @@ def partition_overwrite(spark: SparkSession, mode: str):
                 spark.conf.set(_OVERWRITE_MODE, previous)
 
 
-def rewrite_buckets(rows: DataFrame, table: str) -> None:
-    """Replace the partitions of ``table`` that ``rows`` covers with ``rows``.
+def rewrite_buckets(rows: DataFrame, table: str, buckets: list[int]) -> None:
+    """Replace the given buckets of ``table`` by ``rows``, which lie in them and may derive from the same table.
 
-    ``rows`` is usually derived from the same table; it is checkpointed into the
-    session's shared checkpoint folder first, which cuts that lineage so the
-    table can be overwritten while the new rows no longer depend on it.
+    The rows are written beside the table first. Each bucket is then switched
+    by one change of its partition's location; the files it had are left to the
+    operator's clean-up, since running readers may still use them.
     """
+    if not buckets:
+        return
     spark = rows.sparkSession
-    work_root(spark)
+    version = new_run_dir(spark, table) + "/rows"
     columns = spark.table(table).columns
-    frozen = rows.select(*columns).checkpoint(eager=True)
-    with dynamic_partition_overwrite(spark):
-        frozen.write.insertInto(table, overwrite=True)
+    rows.select(*columns).repartition(BUCKET).write.partitionBy(BUCKET).parquet(version)
+    places = [f"PARTITION ({BUCKET} = {b}) LOCATION '{version}/{BUCKET}={b}'" for b in buckets]
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(places)}")
+    for b in buckets:
+        spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET} = {b}) SET LOCATION '{version}/{BUCKET}={b}'")
 
 
 def touched_buckets(keys: DataFrame, key: str, buckets: int) -> list[int]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelsync.session import new_run_dir
 from reelsync.sinks.bucketed import partition_overwrite
 
 
@@ -88,24 +90,33 @@ def publish_table(df: DataFrame, topic: str, value: str = "value") -> None:
     df.select(value).write.mode("append").parquet(topic)
 
 
-def write_rejects(df: DataFrame, path: str) -> None:
-    """Set rejected records aside, with their payload and reason, for inspection."""
-    df.write.mode("append").parquet(path)
+def keep_mapped(mapped: DataFrame, text: str, label: str, path: str | None = None) -> DataFrame:
+    """Store mapped rows once, with column ``payload`` holding the ``text`` of rejects; return them without it.
+
+    ``path`` defaults to a new folder in the shared work folder.
+    """
+    path = path or new_run_dir(mapped.sparkSession, label) + "/mapped"
+    payload = F.when(F.col("reason").isNotNull(), F.col(text)).alias("payload")
+    mapped.select(*[c for c in mapped.columns if c != text], payload).write.parquet(path)
+    return mapped.sparkSession.read.parquet(path).drop("payload")
 
 
 # Marker written for NULL in CSV, so that NULL and the empty string stay apart.
 CSV_NULL = "\\N"
 
 
-def export_csv(df: DataFrame, fields: list[str], path: str) -> None:
-    """Write ``fields`` in order as CSV with a header.
+def export_csv(df: DataFrame, fields: list[str], path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write ``fields`` in order as CSV with a header, at most ``rows_per_file`` rows a file.
 
-    Every text value is quoted, quotes are doubled, NULL is written as ``\\N``
-    and nothing is trimmed, so commas, quotes, newlines, padding and empty
+    Every text value is quoted, quotes are doubled, NULL is written as ``\\N``, a text
+    of that form gets one more backslash, and nothing is trimmed, so commas, quotes, newlines, padding and empty
     strings survive a read with :func:`reelsync.sources.import_csv`. The
     target folder must not exist yet; nothing there is replaced.
     """
-    (df.select(*fields).write.mode("errorifexists")
+    kinds = {f.name: f.dataType for f in df.select(*fields).schema.fields}
+    texts = [F.when(F.col(c).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)).alias(c)
+             if kinds[c] == T.StringType() else F.col(c) for c in fields]
+    (df.select(*texts).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
      .options(header="true", quoteAll="true", escape='"', quote='"', nullValue=CSV_NULL,
               emptyValue='""', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
               encoding="UTF-8")

@@ -113,8 +113,11 @@ def import_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     Values are not trimmed, a quoted empty string stays an empty string and
     the null marker reads as null, so the round trip is exact.
     """
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .options(header="true", multiLine="true", escape='"', quote='"',
                      nullValue="\\N", emptyValue="", ignoreLeadingWhiteSpace="false",
                      ignoreTrailingWhiteSpace="false", mode="FAILFAST", encoding="UTF-8")
             .csv(path))
+    return rows.select(*[
+        F.when(F.col(f.name).rlike(r"^\\{2,}N\z"), F.expr(f"substring(`{f.name}`, 2)")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType == T.StringType() else F.col(f.name) for f in schema.fields])

@@ -9,7 +9,7 @@ from reelsync import schemas
 from reelsync.operators.mapping import MOVIE_COLUMNS, accepted, messages_to_rows, rejected
 from reelsync.sinks.bucketed import dynamic_partition_overwrite
 from reelsync.sinks.writers import table_exists
-from reelsync.sources import read_change_feed
+from reelsync.sources import read_change_feed, read_topic
 from reelsync.streaming.runner import file_sink, run_to_end, start
 
 LOAD_ID = "load_id"
@@ -34,6 +34,11 @@ def read_topic_messages(spark: SparkSession, topic: str) -> DataFrame:
     return spark.read.schema(schemas.TOPIC).parquet(topic)
 
 
+def _require_table(spark: SparkSession, table: str) -> None:
+    if not table_exists(spark, table):
+        raise RuntimeError(f"table {table} does not exist; run the snapshot load first")
+
+
 def append_batch(table: str, load_id: str):
     """Writer of one micro-batch's accepted rows into partition ``load_id`` of ``table``.
 
@@ -42,8 +47,7 @@ def append_batch(table: str, load_id: str):
     """
     def write(rows: DataFrame) -> None:
         spark = rows.sparkSession
-        if not table_exists(spark, table):
-            raise RuntimeError(f"table {table} does not exist; run the snapshot load first")
+        _require_table(spark, table)
         out = rows.select(*MOVIE_COLUMNS).withColumn(LOAD_ID, F.lit(load_id))
         with dynamic_partition_overwrite(spark):
             out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
@@ -76,19 +80,27 @@ def compact_loads(spark: SparkSession, table: str, prefix: str, upto: int) -> No
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({LOAD_ID} = '{load}')")
 
 
-def replicate_batch(table: str, rejects: str, prefix: str, compact_every: int = 0):
-    """``foreachBatch`` function: map post-images, append accepted rows, quarantine rejects.
+def replicate_batch(table: str, rejects: str, prefix: str, compact_every: int = 0,
+                    text: str = "full_document", on_error: str = "reject"):
+    """``foreachBatch`` function: map the messages in ``text``, append accepted rows, quarantine rejects.
 
+    With ``on_error="fail"`` a bad message stops the stream before anything of
+    its batch is written; a restart meets the message again.
     With ``compact_every``, every that many batches the partitions of the
     earlier batches are folded into one, so a long-running stream does not
     leave one small partition per micro-batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        mapped = messages_to_rows(batch, keep=("seq", "full_document")).persist()
+        ident = [c for c in batch.columns if c == "seq"]
+        mapped = messages_to_rows(batch, text, keep=(*ident, text)).persist()
         try:
-            append_batch(table, f"{prefix}-{batch_id:010d}")(accepted(mapped).drop("full_document"))
-            (rejected(mapped).select("seq", F.col("full_document").alias("payload"), "reason")
+            bad = rejected(mapped).select(*ident, F.col(text).alias("payload"), "reason")
+            first = bad.first() if on_error == "fail" else None
+            if first:
+                raise ValueError(f"bad message in batch {batch_id}: {first.reason}: {first.payload[:200]}")
+            append_batch(table, f"{prefix}-{batch_id:010d}")(accepted(mapped).drop(text))
+            (bad
              .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id:010d}"))
         finally:
             mapped.unpersist()
@@ -99,21 +111,33 @@ def replicate_batch(table: str, rejects: str, prefix: str, compact_every: int =
 
 def replicate_changes(spark: SparkSession, feed: str, table: str, rejects: str, checkpoint: str,
                       prefix: str = "replication", trigger: str | None = None, compact_every: int = 0,
-                      max_files_per_trigger: int | None = None):
+                      max_files_per_trigger: int | None = None, on_error: str = "reject"):
     """Stream accepted post-images from the change feed into the existing movies ``table``.
 
     Append only: a replaced document or a redelivered event adds another row.
     The table must exist (see :func:`reelsync.plans.documents.load_snapshot`);
     otherwise the job fails before starting and creates nothing.
     """
-    if not table_exists(spark, table):
-        raise RuntimeError(f"table {table} does not exist; run the snapshot load first")
+    _require_table(spark, table)
     stream = read_change_feed(spark, feed, max_files_per_trigger=max_files_per_trigger).select(
         "seq", "full_document").where(F.col("full_document").isNotNull())
-    writer = stream.writeStream.foreachBatch(replicate_batch(table, rejects, prefix, compact_every))
-    if trigger is None:
-        return run_to_end(writer, checkpoint)
-    return start(writer, checkpoint, trigger)
+    return _append_stream(stream, replicate_batch(table, rejects, prefix, compact_every, on_error=on_error),
+                          checkpoint, trigger)
+
+
+def replicate_topic(spark: SparkSession, topic: str, table: str, rejects: str, checkpoint: str,
+                    prefix: str = "topic", trigger: str | None = None, compact_every: int = 0,
+                    max_files_per_trigger: int | None = None, on_error: str = "reject"):
+    """:func:`replicate_changes` from a topic that :func:`publish_changes` fills, by the message texts alone."""
+    _require_table(spark, table)
+    stream = read_topic(spark, topic, schemas.TOPIC, max_files_per_trigger=max_files_per_trigger)
+    handler = replicate_batch(table, rejects, prefix, compact_every, text="value", on_error=on_error)
+    return _append_stream(stream, handler, checkpoint, trigger)
+
+
+def _append_stream(stream: DataFrame, handler, checkpoint: str, trigger: str | None):
+    writer = stream.writeStream.foreachBatch(handler)
+    return run_to_end(writer, checkpoint) if trigger is None else start(writer, checkpoint, trigger)
 
 
 def movies_rows(spark: SparkSession, table: str) -> DataFrame:

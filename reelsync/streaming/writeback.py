@@ -64,17 +64,16 @@ def apply_updates_batch(collection: str, winners: str, rejects: str):
             touched = touched_buckets(new, "title", buckets)
             merged = (read_buckets(spark.table(winners), touched).select("title", "w")
                       .unionByName(new).groupBy("title").agg(F.max("w").alias("w"))
-                      .withColumn(BUCKET, bucket_of("title", buckets))
-                      .checkpoint(eager=True))
-            rewrite_buckets(merged, winners)
-            batch_titles = merged.join(new.select("title"), "title", "left_semi")
+                      .withColumn(BUCKET, bucket_of("title", buckets)))
+            rewrite_buckets(merged, winners, touched)
+            batch_titles = read_buckets(spark.table(winners), touched).join(new.select("title"), "title", "left_semi")
             docs = read_buckets(spark.table(collection), touched).select("title", "numLoc")
             stale = touched_buckets(
                 docs.join(batch_titles, "title").where(~F.col("numLoc").eqNullSafe(F.col("w.numLoc"))),
                 "title", buckets)
             values = batch_titles.select("title", F.col("w.numLoc").alias("numLoc"))
             target = read_buckets(spark.table(collection), stale)
-            rewrite_buckets(update_by_key(target, values, on="title", set_col="numLoc"), collection)
+            rewrite_buckets(update_by_key(target, values, on="title", set_col="numLoc"), collection, stale)
         finally:
             parsed.unpersist()
     return handle

@@ -13,8 +13,9 @@ class Workspace:
     """Folders and a catalog database that belong to one run of a job.
 
     ``root`` lies under ``spark.checkpoint.dir``; tables of ``database`` are
-    stored in ``root/warehouse``. Names handed out here are unique to the run,
-    so concurrent or repeated runs never see each other's tables or checkpoints.
+    stored in ``root/warehouse``. Names from :meth:`create` are unique to the run,
+    so concurrent or repeated runs never see each other's tables or checkpoints;
+    :meth:`open` names a workspace that later runs go on with.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str):
@@ -24,8 +25,11 @@ class Workspace:
 
     @classmethod
     def create(cls, spark: SparkSession, label: str) -> "Workspace":
-        root = new_run_dir(spark, label)
-        database = f"reelsync_{label}_{uuid.uuid4().hex[:10]}"
+        return cls.open(spark, new_run_dir(spark, label), f"reelsync_{label}_{uuid.uuid4().hex[:10]}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str) -> "Workspace":
+        """A lasting workspace: the same shared folder and database again in every run."""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
         return cls(spark, root, database)
 

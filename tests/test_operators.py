@@ -95,7 +95,7 @@ def test_overwrite_table_replaces_rows(spark):
 def test_csv_round_trip_is_exact(spark):
     ws = Workspace.create(spark, "csv_test")
     # Awkward text made up for this test: separators, quotes, line breaks, padding, empties.
-    texts = ["a,b", 'say "hi"', "line1\nline2", "  padded  ", "", None, "café", "\\N?", "\t"]
+    texts = ["a,b", 'say "hi"', "line1\nline2", "  padded  ", "", None, "café", "\\N?", "\\N", "\\\\N", "\t"]
     rows = [(t, i, float(i) / 3) for i, t in enumerate(texts)] + [(None, None, None)]
     df = spark.createDataFrame(rows, "title string, year int, imdb_rating double")
     path = ws.path("csv")
@@ -222,3 +222,40 @@ def test_hourly_counts_keep_late_events_and_drop_late_copies(spark, tmp_path):
         monitoring.change_counts_by_hour(spark, str(feed), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     counts = monitoring.latest_counts(spark, str(tmp_path / "out")).orderBy("window_start").collect()
     assert [row.events for row in counts] == [3, 1]
+
+
+def test_lasting_workspace_keeps_stored_insights_and_rejected_documents(spark, tiny):
+    from reelsync.plans.documents import load_snapshot
+    from reelsync.plans.insights import store_insights
+    from reelsync.session import new_run_dir
+    root = new_run_dir(spark, "lasting")
+    first = store_insights(spark, tiny, Workspace.open(spark, root, "lasting_test"))
+    overwrite_table(spark.createDataFrame([("1", "T", 3, "p")], schemas.MOVIE_INSIGHTS), "lasting_test.movie_insights")
+    assert first.columns == ["movie_id", "title", "numLoc", "plot"]
+    again = store_insights(spark, tiny, Workspace.open(spark, root, "lasting_test"))
+    assert [row.movie_id for row in again.collect()] == ["1"]
+    # Documents made up for this test, one with a bad key.
+    docs = spark.createDataFrame([("a" * 24, "T", ["A"]), ("bad", "U", None)], "_id string, title string, cast array<string>")
+    docs = docs.select(*[F.col(f.name) if f.name in docs.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schemas.MOVIE_DOCS.fields])
+    for _ in range(2):
+        assert load_snapshot(docs, "lasting_test.movies", "lasting_test.rejected_docs").count() == 1
+        assert [(row["_id"], row.title) for row in spark.table("lasting_test.rejected_docs").collect()] == [("bad", "U")]
+
+
+def test_rewriting_buckets_leaves_them_whole_on_failure(spark):
+    import pytest
+    from reelsync.sinks.bucketed import bucket_of, create_bucketed_table, rewrite_buckets
+    table = Workspace.create(spark, "buckets").table("keyed")
+    rows = spark.createDataFrame([(str(i), i) for i in range(20)], "key string, n int").withColumn("bucket", bucket_of("key", 4))
+    create_bucketed_table(spark, table, rows.drop("bucket").schema, 4)
+    rewrite_buckets(rows, table, [0, 1, 2, 3])
+    doubled = spark.table(table).withColumn("n", F.col("n") * 2)
+    with pytest.raises(Exception, match="made to fail"):
+        rewrite_buckets(doubled.withColumn("n", F.when(F.col("key") == "7", F.raise_error(F.lit("made to fail")).cast("int"))
+                                           .otherwise(F.col("n"))), table, [0, 1, 2, 3])
+    assert spark.table(table).agg(F.sum("n")).first()[0] == 190
+    rewrite_buckets(doubled.where("bucket = 1"), table, [1])
+    got = {row.key: row.n for row in spark.table(table).collect()}
+    ones = {row.key for row in rows.where("bucket = 1").collect()}
+    assert got == {str(i): i * (2 if str(i) in ones else 1) for i in range(20)} and ones

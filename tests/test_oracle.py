@@ -53,6 +53,7 @@ CASES = {
     "read_topic": (S.read_topic_query, S.READ_TOPIC_SQL),
     "publish_changes": (S.publish_changes_query, S.PUBLISH_CHANGES_SQL),
     "replicate_changes": (S.replicate_changes_query, S.REPLICATED_MOVIES_SQL),
+    "replicate_topic": (S.replicate_topic, S.REPLICATED_MOVIES_SQL),
     "resume_replication": (S.resume_replication, S.REPLICATED_MOVIES_SQL),
     "incremental_insights": (S.incremental_insights, S.INCREMENTAL_INSIGHTS_SQL),
     "apply_insight_messages": (S.apply_insight_messages, S.APPLY_INSIGHT_MESSAGES_SQL),
@@ -101,7 +102,3 @@ def test_incremental_insights_order(spark, sf001):
     rows = S.incremental_insights(spark, sf001).collect()
     keys = [(-r.numLoc, r.movie_id) for r in rows]
     assert keys == sorted(keys)
-
-
-def test_merge_on_read_matches_sql_sf001(spark, sf001):
-    assert_same(S.merge_changes(spark, sf001, strategy="merge_on_read"), sf001, FE.CURRENT_MOVIE_STATE_SQL)

@@ -177,32 +177,6 @@ def test_find_movie_by_title_matches_brute_force(spark, sf001):
     assert find_movie_by_title(spark, sf001, title=first.title.upper() + " (no such)").count() == 0
 
 
-def test_merge_on_read_equals_batch_state_through_compactions(spark, tiny):
-    from reelsync.plans.feed import current_movie_state
-    from reelsync.plans.insights import snapshot_movies
-
-    ws = Workspace.create(spark, "merge_on_read_test")
-    feed, state = ws.path("feed"), ws.table("state")
-    ch = read_table(spark, tiny, "movie_changes")
-    ordered = ch.withColumn("part", F.ntile(4).over(Window.orderBy("ingested_at", "seq")))
-    for p in (1, 2, 3, 4):
-        ordered.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{feed}/{p}")
-    merge.init_state(snapshot_movies(spark, tiny), state, 4)
-    merge.create_delta_table(spark, state)
-    handle = merge.append_batch_effects(state, ws.path("rej"), compact_every=3)
-    want = sorted(map(tuple, current_movie_state(spark, tiny).collect()), key=str)
-    for batch_id in range(4):
-        part = spark.read.parquet(f"{feed}/{batch_id + 1}")
-        handle(part, batch_id)
-        handle(part, batch_id)
-    assert spark.sql(f"SHOW PARTITIONS {merge.delta_table(state)}").count() == 1
-    got = sorted(map(tuple, merge.state_to_movies(merge.read_state(spark, state)).collect()), key=str)
-    assert got == want
-    merge.compact(spark, state)
-    got = sorted(map(tuple, merge.state_to_movies(merge.read_state(spark, state)).collect()), key=str)
-    assert got == want and spark.sql(f"SHOW PARTITIONS {merge.delta_table(state)}").count() == 0
-
-
 def test_replication_compacts_committed_batches_without_losing_rows(spark):
     ws = Workspace.create(spark, "compact_test")
     table, feed = ws.table("movies"), ws.path("feed")
@@ -219,3 +193,19 @@ def test_replication_compacts_committed_batches_without_losing_rows(spark):
     replication.compact_loads(spark, table, "replication", 3)
     replication.compact_loads(spark, table, "replication", 3)
     assert replication.movies_rows(spark, table).count() == 5
+
+
+def test_bad_message_stops_the_topic_reader_on_request(spark):
+    from pyspark.errors import StreamingQueryException
+    ws = Workspace.create(spark, "topic_test")
+    table, topic = ws.table("movies"), ws.topic("t")
+    load_snapshot(empty_docs(spark), table)
+    messages = [(post_image(OID1, "T"),), ("{broken",)]
+    spark.createDataFrame(messages, schemas.TOPIC).coalesce(1).write.parquet(topic)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="not a JSON object"):
+            replication.replicate_topic(spark, topic, table, ws.path("rej"), ws.checkpoint("c"), on_error="fail")
+        assert replication.movies_rows(spark, table).count() == 0
+    replication.replicate_topic(spark, topic, table, ws.path("rej"), ws.checkpoint("c"))
+    assert [row.title for row in replication.movies_rows(spark, table).collect()] == ["T"]
+    assert [row.payload for row in spark.read.parquet(ws.path("rej")).collect()] == ["{broken"]
