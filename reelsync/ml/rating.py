@@ -8,9 +8,12 @@ one row whose count is the weight, so the fit never needs the fanned-out join.
 
 from __future__ import annotations
 
+import math
+from contextlib import contextmanager
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -20,7 +23,7 @@ FEATURES = ["cast", "director", "location"]
 LABEL = "imdb_rating"
 WEIGHT = "weight"
 # Slots for hashed categories: raise it with the number of actors, directors and places.
-HASHED_FEATURES = 1 << 20
+HASHED_FEATURES = 1 << 18
 
 
 def _encoding_stages(features, encoding: str, hashed_features: int) -> list:
@@ -59,14 +62,28 @@ def rating_pipeline(features=FEATURES, label: str = LABEL, weight: str | None =
     return Pipeline(stages=[*_encoding_stages(features, encoding, hashed_features), lr])
 
 
+@contextmanager
+def training_rows(df: DataFrame, rows_per_partition: int = 100_000):
+    """Within the block, ``df`` cached and read in about one partition per ``rows_per_partition`` rows.
+
+    The fit makes one pass per iteration, so many small partitions would cost
+    more than the work in them. The rows are computed in full parallel first;
+    only the cached result is read in fewer tasks.
+    """
+    held = df.is_cached
+    rows = df.persist()
+    try:
+        yield rows.coalesce(max(1, math.ceil(rows.count() / rows_per_partition)))
+    finally:
+        if not held:
+            rows.unpersist()
+
+
 def fit(weighted: DataFrame, reg_param: float = 0.001, encoding: str = "hashed",
         hashed_features: int = HASHED_FEATURES) -> PipelineModel:
     """Fit on weighted training rows (features, label and weight columns)."""
-    data = weighted.persist()
-    try:
+    with training_rows(weighted) as data:
         return rating_pipeline(reg_param=reg_param, encoding=encoding, hashed_features=hashed_features).fit(data)
-    finally:
-        data.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -95,8 +112,27 @@ def cross_validate(weighted: DataFrame, fold_col: str, reg_params=(0.0003, 0.001
                                     weightCol=WEIGHT)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
                         foldCol=fold_col, parallelism=parallelism)
-    data = weighted.persist()
-    try:
+    with training_rows(weighted) as data:
         return cv.fit(data), grid
-    finally:
-        data.unpersist()
+
+
+# Who and what a document names; each value is a category of its own.
+NAMED = ("directors", "cast", "genres", "languages", "countries")
+
+
+def with_names(docs: DataFrame) -> DataFrame:
+    """Add column ``names``: every non-null value of the ``NAMED`` arrays, marked with its array."""
+    def marked(column: str):
+        known = F.filter(F.coalesce(F.col(column), F.array().cast("array<string>")), lambda value: value.isNotNull())
+        return F.transform(known, lambda value: F.concat(F.lit(f"{column}="), value))
+
+    return docs.withColumn("names", F.concat(*map(marked, NAMED)))
+
+
+def fit_documents(rated: DataFrame, reg_param: float = 0.001, hashed_features: int = HASHED_FEATURES) -> PipelineModel:
+    """Fit ``imdb_rating`` on the ``names`` of rated documents; unseen and missing names add nothing."""
+    names = HashingTF(inputCol="names", outputCol="features", numFeatures=hashed_features, binary=True)
+    regression = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=reg_param, elasticNetParam=0.0,
+                                  standardization=False, maxIter=30)
+    with training_rows(rated.select("names", LABEL)) as data:
+        return Pipeline(stages=[names, regression]).fit(data)

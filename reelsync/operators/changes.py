@@ -73,7 +73,7 @@ def change_history(events: DataFrame) -> DataFrame:
                     (F.col("last.op") == "delete").alias("deleted")))
 
 
-def _plot_update(update_description: Column) -> Column:
+def plot_update(update_description: Column) -> Column:
     return json_string(parse_json(update_description), "$.updatedFields.plot")
 
 
@@ -109,9 +109,9 @@ def effects_of_mapped(mapped: DataFrame) -> DataFrame:
                                      *[F.col(c) for c, _ in WRITE_FIELDS]))
              .when(op == "delete", F.struct(*order, F.lit("delete").alias("kind"),
                                             *[F.lit(None).cast(t).alias(c) for c, t in WRITE_FIELDS])))
-    plot = _plot_update(F.col("update_description"))
-    plot_update = F.when((op == "update") & plot.isNotNull(), F.struct(*order, plot.alias("plot")))
-    return (mapped.select("doc_key", write.alias("write"), plot_update.alias("plot_update"))
+    plot = plot_update(F.col("update_description"))
+    new_plot = F.when((op == "update") & plot.isNotNull(), F.struct(*order, plot.alias("plot")))
+    return (mapped.select("doc_key", write.alias("write"), new_plot.alias("plot_update"))
             .where(F.col("write").isNotNull() | F.col("plot_update").isNotNull())
             .groupBy("doc_key")
             .agg(F.max("write").alias("last_write"), F.max("plot_update").alias("last_plot")))

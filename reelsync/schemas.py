@@ -50,6 +50,11 @@ RATING_REQUESTS = T.StructType([
     _f("requested_at", _TS),
 ])
 
+# Edits of the film-locations listing: one row per listed row added or removed.
+LISTING_EDITS = T.StructType([
+    _f("edit_id", _L), _f("edited_at", _TS), _f("action", _S), _f("title", _S), _f("locations", _S),
+])
+
 # Warehouse table of movies.
 MOVIES = T.StructType([
     _f("movie_id", _S), _f("title", _S), _f("lead_actor", _S), _f("year", _L), _f("plot", _S),
@@ -78,4 +83,5 @@ TABLE_SCHEMAS = {
     "movie_changes": MOVIE_CHANGES,
     "insight_messages": INSIGHT_MESSAGES,
     "rating_requests": RATING_REQUESTS,
+    "listing_edits": LISTING_EDITS,
 }

@@ -35,3 +35,8 @@ def odd(data_root):
 @pytest.fixture(scope="session")
 def tiny(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01(data_root):
+    return os.path.join(data_root, "sf0.1")

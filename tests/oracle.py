@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["movie_docs", "film_locations", "movie_changes", "insight_messages", "rating_requests"]
+TABLES = ["movie_docs", "film_locations", "movie_changes", "insight_messages", "rating_requests", "listing_edits"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,6 +5,7 @@ import pytest
 from reelsync.plans import documents as D
 from reelsync.plans import feed as FE
 from reelsync.plans import insights as I
+from reelsync.plans import listing as L
 from reelsync.plans import messages as M
 from reelsync.plans import rating as R
 from reelsync.plans import streams as S
@@ -18,6 +19,8 @@ CASES = {
     "duplicate_location_rows": (I.duplicate_location_rows, I.DUPLICATE_LOCATION_ROWS_SQL),
     "unmatched_location_titles": (I.unmatched_location_titles, I.UNMATCHED_LOCATION_TITLES_SQL),
     "stale_numloc": (I.stale_numloc, I.STALE_NUMLOC_SQL),
+    "match_locations": (L.match_locations, L.MATCH_LOCATIONS_SQL),
+    "numloc_drift": (L.numloc_drift, L.NUMLOC_DRIFT_SQL),
     "shared_titles": (I.shared_titles, I.SHARED_TITLES_SQL),
     "store_insights": (I.store_insights, I.STORE_INSIGHTS_SQL),
     "refresh_insights": (I.refresh_insights, I.STORE_INSIGHTS_SQL),

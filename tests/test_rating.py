@@ -75,3 +75,18 @@ def test_split_keeps_each_title_on_one_side(spark, sf001):
     assert sides.where(F.col("sides") > 1).count() == 0
     share = rows.agg(F.avg(F.col("test").cast("double"))).first()[0]
     assert 0.05 < share < 0.5
+
+
+def test_missing_ratings_are_predicted_better_than_by_the_mean(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/movie_docs.parquet")
+    hidden = F.pmod(F.xxhash64("_id"), F.lit(10)) == 0
+    known = docs.withColumn("imdb", F.when(~hidden, F.col("imdb")))
+    predicted = plans.predict_missing_ratings(known, Workspace.create(spark, "unrated_test").path("model"))
+    assert predicted.count() == known.where("imdb.rating is null").count()
+    mean = known.agg(F.avg("imdb.rating")).first()[0]
+    truth = docs.where(hidden & F.col("imdb.rating").isNotNull()).select("_id", F.col("imdb.rating").alias("truth"))
+    errors = predicted.join(truth, "_id").agg(
+        F.sqrt(F.avg((F.col("predicted_rating") - F.col("truth")) ** 2)).alias("model"),
+        F.sqrt(F.avg((mean - F.col("truth")) ** 2)).alias("mean")).first()
+    assert errors.model < 0.7 * errors.mean, errors
+    assert predicted.where("not predicted_rating between 1 and 10 or isnan(predicted_rating)").isEmpty()
