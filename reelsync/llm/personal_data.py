@@ -14,6 +14,7 @@ import re
 import string
 import sys
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -92,7 +93,7 @@ class Transducer:
         self.plain = foreign_characters()
 
     def edits(self, text: str) -> list[tuple[int, int, str]]:
-        """Replacements (start, end, new text) of the source, by start and without overlap."""
+        """Replacements (start, end, new character) of the source, by start and without overlap."""
         found = []
         foreign = self.plain.keys() & set(text) if not text.isascii() else ()
         if foreign:
@@ -123,15 +124,26 @@ class Transducer:
         edits = self.edits(text)
         if not edits:
             return []
-        pieces, starts, ends, changed, at = [], [], [], [], 0
-        for start, end, new in [*edits, (len(text), len(text), "")]:
+        pieces, places, at, length = [], [], 0, 0
+        for start, end, new in edits:
+            length += start - at
+            places.append(length)  # where the one new character stands in the rewritten text
             pieces += [text[at:start], new]
-            starts += [*range(at, start), *[start] * len(new)]
-            ends += [*range(at + 1, start + 1), *[end] * len(new)]
-            changed += [*[0] * (start - at), *[1] * len(new)]
-            at = end
-        return [(kind, starts[first], ends[last - 1]) for kind, first, last in find_plain("".join(pieces))
-                if any(changed[first:last])]
+            length, at = length + 1, end
+        spans = []
+        for kind, first, last in find_plain("".join(pieces) + text[at:]):
+            if bisect_left(places, first) < bisect_left(places, last):
+                spans.append((kind, self.source(edits, places, first)[0], self.source(edits, places, last - 1)[1]))
+        return spans
+
+    @staticmethod
+    def source(edits: list[tuple[int, int, str]], places: list[int], at: int) -> tuple[int, int]:
+        """The span of the source that the character at a place of the rewritten text stands for."""
+        edit = bisect_right(places, at) - 1
+        if edit >= 0 and places[edit] == at:
+            return edits[edit][:2]
+        start = at if edit < 0 else edits[edit][1] + at - places[edit] - 1
+        return start, start + 1
 
 
 SCAN = {"n_email": "bigint", "n_ip": "bigint", "n_card": "bigint", "n_phone": "bigint",

@@ -76,22 +76,18 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
                     sources.setdefault(name, set()).add(refers[1])
                 held.setdefault(name, []).append(match.span("bare"))
             match = MORE.match(text, match.end())
-    found = set()
-    for name in held:
-        worth = sensitivity(name)
-        if not worth:
-            continue
-        reached, todo = {name}, [name]
-        while todo:
-            for source in sources.get(todo.pop(), ()):
-                if source in held and source not in reached:
-                    reached.add(source)
-                    todo.append(source)
-        for source in reached:
-            for start, end in held[source]:
-                literal = text[start:end]
-                if literal not in held and worth * strength(literal) >= 0.5:
-                    found.add((start, end))
+    # names hand their worth to the names they were assigned from, the most sensitive first, so each is visited once
+    found, reached = set(), set()
+    for name in sorted(held, key=sensitivity, reverse=True):
+        worth, todo = sensitivity(name), [name]
+        while worth and todo:
+            source = todo.pop()
+            if source not in held or source in reached:
+                continue
+            reached.add(source)
+            todo += sources.get(source, ())
+            found.update((start, end) for start, end in held[source]
+                         if text[start:end] not in held and worth * strength(text[start:end]) >= 0.5)
     return sorted(found)
 
 
@@ -109,9 +105,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if any(hint in lower for hint in HINTS):
         spans += [("assign", *match.span()) for match in ASSIGN.finditer(text) if len(match[2]) >= 12]
     if "=" in text or ":" in text:
-        known = list(spans)
-        spans += [("literal", start, end) for start, end in assigned_literals(text)
-                  if not any(a <= start and end <= b for _, a, b in known)]
+        known, at, covered = sorted(span[1:] for span in spans), 0, 0
+        for start, end in assigned_literals(text):
+            while at < len(known) and known[at][0] <= start:
+                covered = max(covered, known[at][1])
+                at += 1
+            if end > covered:
+                spans.append(("literal", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
