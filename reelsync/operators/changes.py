@@ -32,15 +32,6 @@ def dedupe_events(changes: DataFrame) -> DataFrame:
         *[F.col("seq") if c == "seq" else F.col(f"e.{c}") for c in changes.columns])
 
 
-def dedupe_events_streaming(changes: DataFrame) -> DataFrame:
-    """Streaming form of :func:`dedupe_events`: drops copies of a ``seq`` already seen.
-
-    Every ``seq`` seen stays in the state, one small row each: a copy may come
-    any time later, and no event is too old to count.
-    """
-    return changes.dropDuplicates(["seq"])
-
-
 def arrival_lag_seconds(ts: Column, arrived: Column) -> Column:
     """Fractional seconds from ``ts`` to ``arrived``."""
     return (F.unix_micros(arrived) - F.unix_micros(ts)) / F.lit(1_000_000.0)

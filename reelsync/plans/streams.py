@@ -203,9 +203,9 @@ def incremental_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct change events per UTC hour of change time and operation, counted as a stream."""
     ws = Workspace.create(spark, "change_counts_by_hour")
-    out = ws.path("hourly_counts")
-    monitoring.change_counts_by_hour(spark, _feed(data_dir), out, ws.checkpoint("hourly"))
-    return monitoring.latest_counts(spark, out)
+    ledger = ws.path("ledger")
+    monitoring.change_counts_by_hour(spark, _feed(data_dir), ledger, ws.checkpoint("hourly"))
+    return monitoring.latest_counts(spark, ledger)
 
 
 def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
@@ -215,7 +215,7 @@ def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFA
     snapshot = snapshot_movies(spark, data_dir)
     merge.init_state(snapshot, state, buckets or default_buckets(spark, snapshot.count()))
     rejects, ckpt = ws.path("rejects", "movie_changes"), ws.checkpoint("merge")
-    merge.merge_changes(spark, _feed(data_dir), state, rejects, ckpt)
+    merge.merge_changes(spark, _feed(data_dir), state, rejects, ws.path("ledger"), ckpt)
     return merge.state_to_movies(spark.table(state))
 
 

@@ -86,10 +86,11 @@ def test_merge_is_order_insensitive_and_idempotent(spark):
               (6, "update", "c" * 24, None, '{"updatedFields": {"plot": "ghost"}}')]
     expected = sorted(map(tuple, current_state(snap, changes(spark, events)).collect()), key=str)
     merge.init_state(snap, state, 4)
-    handle = merge.merge_batch(state, ws.path("rej"))
+    handle = merge.merge_batch(state, ws.path("rej"), ws.path("ledger"))
     handle(changes(spark, events[3:]), 0)
     handle(changes(spark, events[:3]), 1)
     handle(changes(spark, events[:3]), 1)
+    handle(changes(spark, [(4, "delete", OID1, None, None), (6, "delete", OID1, None, None)]), 2)  # known numbers
     got = sorted(map(tuple, merge.state_to_movies(spark.table(state)).collect()), key=str)
     assert got == expected
     assert got == [(OID1, "T3", "A", 2000, "p5")]
@@ -140,7 +141,7 @@ def test_merge_stream_over_several_batches_with_restart_equals_batch_state(spark
     for p in (1, 2, 3):
         ordered.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{feed}/{p}")
     merge.init_state(snapshot_movies(spark, tiny), state, 4)
-    handler = merge.merge_batch(state, ws.path("rej"))
+    handler = merge.merge_batch(state, ws.path("rej"), ws.path("ledger"))
     calls = {"n": 0}
 
     def failing_once(batch, batch_id):
