@@ -93,7 +93,7 @@ def apply_updates(documents: DataFrame) -> DataFrame:
     """Documents with the columns written (seq of the last whole write, null for none) and patch, brought up to date.
 
     Works from the outer fields to the inner ones, each in columns of its own:
-    the value, the seq that wrote it and whether an update set it. Then structs
+    the value, for structs the seq that wrote it, for inner fields whether an update set it. Then structs
     are put together again. Setting a field creates a missing struct, removing
     one does not.
     """
@@ -106,10 +106,12 @@ def apply_updates(documents: DataFrame) -> DataFrame:
             newer = F.coalesce((last["seq"] > since) | (last["seq"].isNotNull() & since.isNull()), F.lit(False))
             given = F.col(f"`{above}`")[field.name] if depth else F.col(field.name)
             new[path] = F.when(newer, typed_value(parse_json(last["text"]), "$", field.dataType, path)).otherwise(given)
-            new[f"{path} written"] = F.when(newer, last["seq"]).otherwise(since)
-            new[f"{path} set"] = newer & last["text"].isNotNull()
+            if isinstance(field.dataType, T.StructType):
+                new[f"{path} written"] = F.when(newer, last["seq"]).otherwise(since)
+            if depth:
+                new[f"{path} set"] = newer & last["text"].isNotNull()
         documents = documents.withColumns(new)
-    for level in reversed(levels[:-1]):
+    for depth, level in reversed(list(enumerate(levels[:-1]))):
         new = {}
         for parent, field in level:
             if isinstance(field.dataType, T.StructType):
@@ -118,7 +120,8 @@ def apply_updates(documents: DataFrame) -> DataFrame:
                 is_set = F.greatest(*[F.col(f"`{name} set`") for name in inner])
                 whole = F.struct(*[F.col(f"`{name}`").alias(name.rsplit(".", 1)[1]) for name in inner])
                 new[path] = F.when(F.col(f"`{path}`").isNotNull() | is_set, whole)
-                new[f"{path} set"] = F.col(f"`{path} set`") | is_set
+                if depth:
+                    new[f"{path} set"] = F.col(f"`{path} set`") | is_set
         documents = documents.withColumns(new)
     return documents.select("_id", *[field.name for field in FIELDS])
 
