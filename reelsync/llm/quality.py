@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs are chosen under a guaranteed rate of false rejection.
 
-Every document is measured once. Labelled documents then act as a holdout: for
-each stratum (language), rule and candidate cutoff, the good documents that the
-rule would reject are counted, and an exact binomial test decides whether the
-true rate of false rejection lies below its allowance. The error level is
-divided by the number of tests made (Bonferroni), so the guarantee holds for
-all chosen cutoffs at once. A stratum with too few labels to prove anything
-keeps all documents that pass the fixed base rules.
+Every document is measured once. In each stratum (language), a third of the good
+labelled documents and all poor ones set an order in which the cutoffs of all
+rules are tightened, one step at a time. The other good documents act as a
+holdout: step by step, an exact binomial test decides whether the rules together
+reject less than the allowed share of good documents, up to the first failure.
+As the order is fixed before the tests, each has the full error level of its
+stratum; the level is only divided by the number of strata with labels. A
+stratum with too few labels to prove anything keeps all documents that pass the
+fixed base rules.
 """
 
 from __future__ import annotations
@@ -112,43 +114,75 @@ def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
+def tightening_order(levels: np.ndarray, poor: np.ndarray, good: np.ndarray, steps: list[int],
+                     max_false_rejection: float) -> list[tuple[int, ...]]:
+    """Cutoffs of all rules, from none to the tightest worth a test, each one step tighter than the last.
+
+    Row i of ``levels`` says how many cutoffs of each rule a kind of document
+    exceeds; ``poor[i]`` and ``good[i]`` count such documents. A cutoff is given
+    by its place in the rule, the rule's number of cutoffs meaning none.
+    """
+    now, order = list(steps), [tuple(steps)]
+    left = np.ones(len(levels), bool)
+    while True:
+        best = (0.0, 0, 0)
+        lost = good[~left].sum()
+        for rule in range(len(steps)):
+            for at in range(now[rule] - 1, -1, -1):
+                hit = left & (levels[:, rule] > at)
+                more = good[hit].sum()
+                if lost + more > max_false_rejection * good.sum():
+                    break
+                gain = poor[hit].sum() / max(poor.sum(), 1) - more / max(good.sum(), 1)
+                if gain > best[0]:
+                    best = (gain, rule, at)
+        gain, rule, at = best
+        if not gain:
+            return order
+        while now[rule] > at:
+            now[rule] -= 1
+            order.append(tuple(now))
+        left &= levels[:, rule] <= at
+
+
 def choose_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str, rules: tuple[Rule, ...] = RULES,
                    max_false_rejection: float = 0.05, error_level: float = 0.05) -> DataFrame:
-    """Certified cutoffs: one row per stratum with a nullable column per rule.
+    """Certified cutoffs: one row per stratum with labels, with a nullable column per rule.
 
     ``labels`` has doc_id and quality (1 good, 0 poor; nulls are ignored). The
-    allowance is split evenly over the rules, as a document falls if any rule
-    rejects it. Of the certified cutoffs of a rule, the one that separates poor
-    from good documents best is taken, the mildest on a tie; a rule that
-    rejects no larger share of poor than of good documents is not used.
+    allowance holds for all rules together, as a document falls if any rule
+    rejects it. Of the certified steps, the one that separates poor from good
+    documents best is taken, the mildest on a tie.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    holdout = measures.where(~base_failed()).join(known, "doc_id")
-    counts = [F.count_if(F.expr(f"quality = {quality} and {rule.value} > {cutoff}")).alias(f"{rule.name}_{quality}_{at}")
-              for rule in rules for at, cutoff in enumerate(rule.cutoffs) for quality in (0, 1)]
-    per_stratum = holdout.groupBy(stratum).agg(
-        F.count_if(F.expr("quality = 1")).alias("good"), F.count_if(F.expr("quality = 0")).alias("poor"), *counts)
-    strata = measures.select(stratum).distinct().count()
-    tests = max(1, strata) * sum(len(rule.cutoffs) for rule in rules)
-    allowance, level = max_false_rejection / len(rules), error_level / tests
-
-    def certify(frames):
-        for frame in frames:
-            for rule in rules:
-                chosen = []
-                for row in frame.to_dict("records"):
-                    best = (0.0, None)
-                    for at, cutoff in enumerate(rule.cutoffs):
-                        good, poor = row[f"{rule.name}_1_{at}"], row[f"{rule.name}_0_{at}"]
-                        gain = poor / max(row["poor"], 1) - good / max(row["good"], 1)
-                        if gain > 0 and gain >= best[0] and binomial_tail(good, row["good"], allowance) <= level:
-                            best = (gain, cutoff)
-                    chosen.append(best[1])
-                frame[rule.name] = np.array(chosen, dtype=float)
-            yield frame[[stratum, *(rule.name for rule in rules)]]
+    level = lambda rule: " + ".join(f"int({rule.value} > {cutoff})" for cutoff in rule.cutoffs)
+    cells = stored(measures.where(~base_failed()).join(known, "doc_id")
+                   .groupBy(stratum, *(F.expr(level(rule)).alias(f"{rule.name}_level") for rule in rules))
+                   .agg(F.count_if(F.expr("quality = 0")).alias("poor"),
+                        F.count_if(F.expr("quality = 1 and pmod(xxhash64(doc_id), 3) = 0")).alias("guiding"),
+                        F.count_if(F.expr("quality = 1 and pmod(xxhash64(doc_id), 3) > 0")).alias("proving")), "cells")
+    strata = cells.where("proving > 0").select(stratum).distinct().count()
+
+    def certify(frame):
+        levels = frame[[f"{rule.name}_level" for rule in rules]].to_numpy()
+        poor, guiding, proving = (frame[name].to_numpy() for name in ("poor", "guiding", "proving"))
+        none = [len(rule.cutoffs) for rule in rules]
+        best, chosen = 0.0, none
+        for cutoffs in tightening_order(levels, poor, guiding, none, max_false_rejection):
+            hit = (levels > np.array(cutoffs)).any(axis=1)
+            if not proving.sum() or binomial_tail(int(proving[hit].sum()), int(proving.sum()), max_false_rejection) > error_level / strata:
+                break
+            good = guiding + proving
+            gain = poor[hit].sum() / max(poor.sum(), 1) - good[hit].sum() / good.sum()
+            if gain > best:
+                best, chosen = gain, cutoffs
+        result = frame[[stratum]].head(1).copy()
+        for rule, at in zip(rules, chosen):
+            result[rule.name] = rule.cutoffs[at] if at < len(rule.cutoffs) else np.nan
+        return result
 
     kind = measures.schema[stratum].dataType.simpleString()
-    return per_stratum.mapInPandas(certify, f"`{stratum}` {kind}, " + ", ".join(f"{r.name} double" for r in rules))
+    return cells.groupBy(stratum).applyInPandas(certify, f"`{stratum}` {kind}, " + ", ".join(f"{r.name} double" for r in rules))
 
 
 def with_verdict(measures: DataFrame, cutoffs: DataFrame, stratum: str, rules: tuple[Rule, ...]) -> DataFrame:

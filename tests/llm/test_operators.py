@@ -182,5 +182,14 @@ def test_pipeline_on_odd_and_empty_tables(spark, odd, tmp_path):
             if at < last:
                 assert read.columns == docs.columns, name
             if name == "near_duplicates":
+def test_quality_cutoffs_need_few_labels_and_ignore_unlabelled_strata(spark):
+    draw = random.Random(8)
+    texts = [" ".join(word + "%" * (at % 4 == 0) for word in prose(draw, 80).split()) for at in range(400)]
+    rows = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 380, "de").otherwise(F.concat(F.lit("x"), "doc_id")))
+    labels = spark.createDataFrame([(at, int(at % 4 > 0)) for at in range(380)], "doc_id bigint, quality int")
+    kept = {row.doc_id: row.kept for row in quality.judge(rows, labels).collect()}
+    assert all(kept[at] == (at % 4 > 0 or at >= 380) for at in range(400))
+
+
                 assert read.count() == read.select("doc_id").distinct().count()
         assert (read.count() > 0) == (docs is not docs.limit(0) and docs.count() > 0)
