@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.components import connected_components
@@ -130,6 +130,15 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def first_of_components(prints: DataFrame, first: Column, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Columns (print, component) of all fingerprints, and (component, first) with the smallest value of ``first``."""
+    groups = stored(prints.groupBy("print").agg(F.min(first).alias("first")), "groups")
+    linked = connected_components(link_fingerprints(groups.select("print"), max_distance))
+    members = groups.join(linked.withColumnRenamed("node", "print"), "print", "left").withColumn(
+        "component", F.coalesce("component", "print"))
+    return members.select("print", "component"), members.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per document: doc_id, print (signed 64-bit fingerprint) and component_id.
 
@@ -140,22 +149,24 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_distance: int =
     """
     prints = stored(map_values(documents.select("doc_id", "text"), "text",
                                lambda: lambda text: (fingerprint(text, shingle),), {"print": "bigint"}), "prints")
-    groups = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "groups")
-    linked = connected_components(link_fingerprints(groups.select("print"), max_distance))
-    members = groups.join(linked.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "component", F.coalesce("component", "print"))
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(members.join(smallest, "component").select("print", "component_id"), "print").select(
+    members, smallest = first_of_components(prints, F.col("doc_id"), max_distance)
+    return prints.join(members.join(smallest, "component").select("print", F.col("first").alias("component_id")), "print").select(
         "doc_id", "print", "component_id")
 
 
-def keep_first(documents: DataFrame, **options) -> DataFrame:
+def keep_first(documents: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its columns.
 
-    Of rows that repeat an id one stays; rows without an id belong to no group
-    and are left out. Texts are dealt out once, by doc_id, for both steps; the
-    ids are not broadcast, as their small file says little about their size in memory.
+    Rows are told apart by id and text, so unlike texts all stay, also if they
+    share an id or have none; rows with an id go before those without. Texts
+    are dealt out once for both steps; the row keys are not broadcast, as their
+    small file says little about their size in memory.
     """
-    first = near_duplicates(documents, **options).where("doc_id = component_id").select("component_id").distinct()
-    return (documents.join(stored(first, "first").hint("merge"), F.expr("doc_id = component_id"), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    keys = [F.coalesce("doc_id", F.lit(0)).alias("id_key"), F.xxhash64(F.col("doc_id").isNull(), "text").alias("text_key")]
+    prints = stored(map_values(documents.select(F.col("doc_id").isNull().alias("unnamed"), *keys, "text"), "text",
+                               lambda: lambda text: (fingerprint(text, shingle),), {"print": "bigint"}), "prints")
+    _, first = first_of_components(prints, F.struct("unnamed", "id_key", "text_key"), max_distance)
+    first = stored(first.select(F.col("first.id_key").alias("first_id"), F.col("first.text_key").alias("first_key")), "first")
+    return (documents.select(F.struct("*").alias("document"), *keys)
+            .join(first.hint("merge"), F.expr("id_key = first_id and text_key = first_key"), "left_semi")
+            .dropDuplicates(["id_key", "text_key"]).select("document.*"))

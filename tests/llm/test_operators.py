@@ -46,6 +46,14 @@ def test_near_duplicate_groups_by_brute_force(spark):
     assert found == dict(enumerate(group))
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    draw = random.Random(6)
+    a, b, c, d, e = (prose(draw, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (8, d), (None, e), (9, e)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (9, e)], key=str)
+
+
 @pytest.mark.parametrize("distance", [0, 3, 4, 7])
 def test_fingerprint_links_connect_all_within_the_distance(spark, distance):
     draw = random.Random(distance)
