@@ -3,7 +3,9 @@
 Known shapes are assignments to a few usual names, cloud access keys and long
 hexadecimal runs. On top of them the text is lexed as source or configuration
 code into name-literal pairs (``name = "literal"``, ``"name": "literal"``,
-``name: literal``, ``name := literal``). A name assigned from another name
+``name: literal``, ``name := literal``), also with a type between name and
+literal (``name: type = "literal"``) or a quoted key as the name
+(``settings["name"] = "literal"``). A name assigned from another name
 takes over its literals, so a constant that ends up in ``db_password`` is found
 under its own neutral name. A literal is reported when its most sensitive
 target name and its own look (length, mix of characters, no placeholder) agree.
@@ -26,10 +28,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 HINTS = ("passw", "secret", "token", "api")
 
+TYPE = r"""[A-Za-z_][\w.]*+ (?: \[ [^\n="'`]{0,99}? \] (?=[ \t]*+[=|?!]) | < [^\n="'`]{0,99}? > (?=[ \t]*+[=|?!]) | \[\] )?+ [?!]?+"""
 PAIR = re.compile(r"""
-    (?<![\w.$-]) -{0,2} ["']?+ (?P<name>[A-Za-z_$][\w.$-]*+) ["']?+ [ \t]*+ (?: := | => | [:=](?!=) ) [ \t]*+
+    (?<![\w.$-]) -{0,2} ["']?+ (?P<name>[A-Za-z_$][\w.$-]*+) (?: ["'] (?: [ \t]*+ \] )?+ )?+ [ \t]*+
+    (?: [?!]?+ : [ \t]*+ (?: &(?:'static[ ])?+ )?+ TYPE (?: [ \t]*+ \| [ \t]*+ TYPE )*+ [ \t]*+ =(?![=>]) | := | => | [:=](?!=) ) [ \t]*+
     (?: (?P<quote>["'`]) (?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\[^\n])*+) (?P=quote) | (?P<bare>[^\s"'`,;(){}\[\]<>]++) )
-    """, re.X | re.A)
+    """.replace("TYPE", TYPE), re.X | re.A)
 MORE = re.compile(r"""[ \t]*+\+[ \t]*+(?:(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\[^\n])*+)(?P=quote)|(?P<bare>[A-Za-z_$][\w.$]*+))""", re.A)
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]*)\}?", re.A)
 PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")

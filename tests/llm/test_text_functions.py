@@ -158,6 +158,15 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 
 
 def test_article_text_without_what_stands_beside_it():
+@pytest.mark.parametrize("before, after", [
+    ("password: str = ", ""), ("const password: string = ", ";"), ("val password: String? = ", ""),
+    ("password: Optional[str] = ", ""), ("password: str | None = ", ""), ("let token: Map<string, string> = ", ""),
+    ('config["password"] = ', ""), ("os.environ['DB_PASSWORD'] = ", ""), ('config["db"]["password"]= ', ""),
+])
+def test_typed_and_keyed_targets_hold_secrets(before, after):
+    literal = "Zx81hdkA02kdLq"  # made up for the test
+    assert secrets.redacted(f'{before}"{literal}"{after}') == f'{before}"[secret]"{after}'
+
     page = PAGE % ("<article><h1>Tom &amp;\n Ann</h1><p>One<br>two <b>bold</b><p>Three &lt;tags&gt;<script>x='</p>'</script>"
                    "<form><input><button>Send</button></form><aside>See also</aside><ul><li>a<li>b</ul></article>")
     assert pages.main_text(page) == "Tom & Ann\n\nOne two bold\n\nThree <tags>\n\na\n\nb"
