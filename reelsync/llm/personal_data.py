@@ -2,9 +2,11 @@
 
 Plain forms are found in the text as it is. A transducer then rewrites usual
 disguises (look-alike letters and foreign digits, spelled-out digits, "at" and
-"dot" in brackets or in a row) and keeps for every rewritten character the span
-of the source it stands for. What is found in the rewritten text and rests on a
-rewritten character is mapped back to the source text.
+"dot" in brackets or as plain words), each on its own, and keeps for every
+rewritten character the span of the source it stands for. What is found in the
+rewritten text and rests on a rewritten character is mapped back to the source
+text. A plain "at" is only rewritten before a name with a disguised dot, as
+prose is full of places "at example.com".
 """
 
 from __future__ import annotations
@@ -36,12 +38,15 @@ LOOK_ALIKES = dict(zip("АВЕЅІЈКМНОРСТУХаеѕіјорсухΑΒΕ
 NUMBERS = {word: str(digit) for digit, word in enumerate(
     ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"))}
 _NUMBER = f"(?:{'|'.join(NUMBERS)})"
-SPELLED = re.compile(rf"(?<![a-z])(?:plus[ -]+)?{_NUMBER}(?:[ -]+{_NUMBER}){{6,}}(?![a-z])", re.I | re.A)
-NUMBER_INSIDE = re.compile(rf"[ -]{_NUMBER}[ -]", re.A)
-NUMBER_WORD = re.compile(rf"plus[ -]+|{_NUMBER}", re.I | re.A)
 BRACKETED = re.compile(r"[\[({<]\x20?(at|dot|@|\.)\x20?[\])}>]\x20?", re.I | re.A)
-IN_A_ROW = re.compile(r"(?<=[a-z0-9])(\x20at\x20)[a-z0-9-]+(?:\x20dot\x20[a-z0-9-]+)+", re.I | re.A)
-DOT = re.compile(r"\x20dot\x20", re.I | re.A)
+_DOT = r"(?:\x20dot\x20|\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?)"
+# digits in words and figures, with what may stand between the digits of a number or an address
+_DIGITS = f"(?:{_NUMBER}(?![a-z0-9@_])|[0-9]++(?![a-z@_]))"
+SPELLED = re.compile(rf"(?<![a-z0-9@_])(?:plus[ -]+)?{_DIGITS}(?:(?:{_DOT}|[ ().-]{{1,3}}){_DIGITS})++", re.I | re.A)
+NUMBER_INSIDE = re.compile(_NUMBER, re.A)
+NUMBER_WORD = re.compile(rf"plus[ -]+|{_NUMBER}(?:[ -]+(?={_NUMBER}(?![a-z0-9@_])))?", re.I | re.A)
+AT = re.compile(rf"(?<=[a-z0-9])\x20at\x20(?=[a-z0-9.-]++{_DOT}[a-z0-9])", re.I | re.A)
+DOT = re.compile(r"(?<=[a-z0-9\])}>])\x20dot\x20(?=[a-z0-9])", re.I | re.A)
 
 
 def foreign_characters() -> dict[str, str]:
@@ -102,16 +107,16 @@ class Transducer:
         if NUMBER_INSIDE.search(lower):
             for run in SPELLED.finditer(text):
                 words = list(NUMBER_WORD.finditer(text, *run.span()))
-                ends = [word.start() for word in words[1:]] + [run.end()]
-                found += [(word.start(), end, NUMBERS.get(word[0].lower(), "+")) for word, end in zip(words, ends)]
-        if any(bracket in text for bracket in "[({<") or " dot " in lower:
+                if any(word[0][:4].lower() != "plus" for word in words):
+                    found += [(*word.span(), NUMBERS.get(re.split("[ -]", word[0].lower())[0], "+")) for word in words]
+        if any(bracket in text for bracket in "[({<"):
             for match in BRACKETED.finditer(text):
                 start = match.start() - (text[match.start() - 1:match.start()] == " ")
                 found.append((start, match.end(), "." if match[1].lower() in ("dot", ".") else "@"))
-            if " dot " in lower:
-                for match in IN_A_ROW.finditer(text):
-                    found.append((*match.span(1), "@"))
-                    found += [(*dot.span(), ".") for dot in DOT.finditer(text, *match.span())]
+        if " at " in lower:
+            found += [(*match.span(), "@") for match in AT.finditer(text)]
+        if " dot " in lower:
+            found += [(*match.span(), ".") for match in DOT.finditer(text)]
         result, at = [], 0
         for start, end, new in sorted(found):
             if start >= at:

@@ -52,6 +52,11 @@ def test_plain_personal_data_equals_the_patterns():
     ("bob@еxample.com", ("email", "bob@еxample.com")),
     ("card ４１１１ 1111 1111 1111", ("card", "４１１１ 1111 1111 1111")),
     ("plus four nine one seven two five five five one two three", ("phone", "plus four nine one seven two five five five one two three")),
+    ("call plus 49 one seven two 555 one two three today", ("phone", "plus 49 one seven two 555 one two three")),
+    ("host one nine two dot one six eight dot zero dot 17 is up", ("ip", "one nine two dot one six eight dot zero dot 17")),
+    ("ask john (at) example dot com", ("email", "john (at) example dot com")),
+    ("ask john at example (dot) com", ("email", "john at example (dot) com")),
+    ("ask: anna dot lee at example dot org", ("email", "anna dot lee at example dot org")),
 ])
 def test_disguised_personal_data_maps_back_to_the_source(text, found):
     assert [(kind, text[a:b]) for kind, a, b in personal_data.Transducer().find_disguised(text)] == [found]
@@ -59,6 +64,7 @@ def test_disguised_personal_data_maps_back_to_the_source(text, found):
 
 def test_ordinary_prose_is_no_disguise():
     assert not personal_data.Transducer().find_disguised("Meet us at noon (at the gate). One or two dots. " * 50)
+    assert not personal_data.Transducer().find_disguised("Look at example.com, one of two polka dot shops, plus 10 000 000 more. " * 50)
 
 
 def test_known_secrets_equal_the_patterns():
@@ -152,12 +158,6 @@ def test_compact_windows_by_brute_force():
                 expected.append((at, first, last))
         assert sorted(passages.compact_windows(hashes, 10)) == expected
 
-
-PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
-<div class="cookie-notice">We use cookies</div>%s<div id="comments"><p>First!</p></div><footer>&copy; us</footer></body></html>"""
-
-
-def test_article_text_without_what_stands_beside_it():
 @pytest.mark.parametrize("before, after", [
     ("password: str = ", ""), ("const password: string = ", ";"), ("val password: String? = ", ""),
     ("password: Optional[str] = ", ""), ("password: str | None = ", ""), ("let token: Map<string, string> = ", ""),
@@ -167,6 +167,12 @@ def test_typed_and_keyed_targets_hold_secrets(before, after):
     literal = "Zx81hdkA02kdLq"  # made up for the test
     assert secrets.redacted(f'{before}"{literal}"{after}') == f'{before}"[secret]"{after}'
 
+
+PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
+<div class="cookie-notice">We use cookies</div>%s<div id="comments"><p>First!</p></div><footer>&copy; us</footer></body></html>"""
+
+
+def test_article_text_without_what_stands_beside_it():
     page = PAGE % ("<article><h1>Tom &amp;\n Ann</h1><p>One<br>two <b>bold</b><p>Three &lt;tags&gt;<script>x='</p>'</script>"
                    "<form><input><button>Send</button></form><aside>See also</aside><ul><li>a<li>b</ul></article>")
     assert pages.main_text(page) == "Tom & Ann\n\nOne two bold\n\nThree <tags>\n\na\n\nb"
