@@ -104,6 +104,16 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
         assert (" ".join(words) == shared) == (row.other_id == 2)
 
 
+def test_adjoining_passages_are_found_when_they_stand_apart_or_swapped_elsewhere(spark):
+    draw = random.Random(3)
+    one, two, between = (prose(draw, 100) for _ in range(3))
+    for other in (f"{one} {between} {two}", f"{two} {one}"):
+        found = passages.repeated_passages(documents(spark, [other, f"{one} {two}"])).collect()
+        assert sorted((row.first_word, row.n_words, row.other_first_word, row.similarity) for row in found) == [
+            (0, 100, 0 if other.startswith(one) else 100, 1.0),
+            (100, 100, 200 if other.startswith(one) else 0, 1.0)]
+
+
 def test_fingerprints_see_the_next_document(spark):
     texts = ["aaaa bbbb cccc dddd", None, "x", "öüä€ 漢字 zz yy", "last one here"] * 9
     rows = documents(spark, texts).withColumn("doc_id", F.col("doc_id") * 7)
@@ -172,6 +182,15 @@ def test_quality_cutoffs_reject_junk_and_keep_clean_documents(spark):
     assert quality.keep_good(rows, labels).columns == rows.columns
 
 
+def test_quality_cutoffs_need_few_labels_and_ignore_unlabelled_strata(spark):
+    draw = random.Random(8)
+    texts = [" ".join(word + "%" * (at % 4 == 0) for word in prose(draw, 80).split()) for at in range(400)]
+    rows = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 380, "de").otherwise(F.concat(F.lit("x"), "doc_id")))
+    labels = spark.createDataFrame([(at, int(at % 4 > 0)) for at in range(380)], "doc_id bigint, quality int")
+    kept = {row.doc_id: row.kept for row in quality.judge(rows, labels).collect()}
+    assert all(kept[at] == (at % 4 > 0 or at >= 380) for at in range(400))
+
+
 def test_page_texts_on_odd_tables(spark, odd):
     source = table(spark, odd, "pages")
     found = pages.extract_main_text(source)
@@ -190,14 +209,5 @@ def test_pipeline_on_odd_and_empty_tables(spark, odd, tmp_path):
             if at < last:
                 assert read.columns == docs.columns, name
             if name == "near_duplicates":
-def test_quality_cutoffs_need_few_labels_and_ignore_unlabelled_strata(spark):
-    draw = random.Random(8)
-    texts = [" ".join(word + "%" * (at % 4 == 0) for word in prose(draw, 80).split()) for at in range(400)]
-    rows = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 380, "de").otherwise(F.concat(F.lit("x"), "doc_id")))
-    labels = spark.createDataFrame([(at, int(at % 4 > 0)) for at in range(380)], "doc_id bigint, quality int")
-    kept = {row.doc_id: row.kept for row in quality.judge(rows, labels).collect()}
-    assert all(kept[at] == (at % 4 > 0 or at >= 380) for at in range(400))
-
-
                 assert read.count() == read.select("doc_id").distinct().count()
         assert (read.count() > 0) == (docs is not docs.limit(0) and docs.count() > 0)
