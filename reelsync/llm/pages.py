@@ -43,12 +43,15 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 DEEPEST = 100
 SCOPES = frozenset("ul ol dl table tr article section main div body".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
-#: Words in class and id names of elements beside the article.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|"
-    r"footer|header|masthead|toolbar|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|"
-    r"signup|login|search|share|sharing|social|related|recommended|comments?|commentlist|respond|replies|disqus|"
-    r"pagination|pager|widget|skip|hidden)(?:$|[\s_-]|\d)", re.I)
+#: Words in class and id names of elements beside the article, and words that only say where such an element stands.
+_BESIDE = (r"(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|"
+           r"footer|header|masthead|toolbar|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|"
+           r"signup|login|search|share|sharing|social|related|recommended|comments?|commentlist|respond|replies|disqus|"
+           r"pagination|pager|widget|skip|hidden)\d*")
+_PLACE = (r"(?:site|main|page|post|posts|article|articles|entry|blog|top|bottom|left|right|primary|secondary|global|mobile|"
+          r"area|bar|block|box|container|wrap|wrapper|inner|outer|section|list|items?|links?|buttons?|icons?|form|widgets|"
+          r"content|text|message|to|js|\d+)")
+DROPPED_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_BESIDE}(?:[_-]+(?:{_PLACE}|{_BESIDE}))*(?!\S)", re.I)
 
 
 def elements(page: str) -> Iterator[tuple[str, str, str]]:
@@ -83,31 +86,34 @@ def elements(page: str) -> Iterator[tuple[str, str, str]]:
             yield "open", name, tag[3]
 
 
-def is_beside(name: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether an element stands beside the article, and its name with class or id, digits made alike."""
+def is_beside(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, str]:
+    """Whether an element stands beside the article, whether its class or id says so, and its name with both, digits made alike."""
     if name in DROPPED or name == "header" and not in_article:
-        return True, name
+        return True, False, name
     if not attributes.strip():
-        return False, name
-    named = []
+        return False, False, name
+    named, suspect = [], False
     for attribute in ATTRIBUTE.finditer(attributes):
         key, value = attribute[1].lower(), attribute[2] or attribute[3] or attribute[4] or ""
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in DROPPED_ROLES:
-            return True, name
+            return True, False, name
         if key in ("class", "id"):
-            if name not in ("html", "body", "main") and DROPPED_NAMES.search(value):
-                return True, name
+            suspect |= name not in ("html", "body", "main") and DROPPED_NAMES.search(value) is not None
             named.append(value)
-    return False, DIGITS.sub("0", ".".join([name, *" ".join(named).split()]))
+    return False, suspect, DIGITS.sub("0", ".".join([name, *" ".join(named).split()]))
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """Blocks of text in page order: path of open elements, text, and whether all of it is linked.
 
     Elements beside the article are left out, and so is an article's own
-    header but for its headings.
+    header but for its headings. An element that only its class or id puts
+    beside the article stays if it is a block that holds most of the page's text.
     """
     found, stack, parts = [], [], []
+    suspects: list[int] = []  # open elements that their names put beside the article
+    sizes: Counter[int] = Counter()
+    seen = 0
     open_now: Counter[str] = Counter()
     path: tuple[str, ...] = ()
     beside = links = plain = 0
@@ -116,17 +122,19 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
         nonlocal plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((path, text, not plain))
+            found.append((path, text, not plain, tuple(suspects)))
+            sizes.update(dict.fromkeys(suspects, len(text) if plain else 0))
         parts.clear()
         plain = 0
 
     def leave(upto: int):
         nonlocal beside, links, path
-        for name, was_beside, _ in stack[upto:]:
+        for name, was_beside, _, _ in stack[upto:]:
             beside -= was_beside
             links -= name == "a"
             open_now[name] -= 1
         path = stack[upto][2]
+        del suspects[stack[upto][3]:]
         del stack[upto:]
 
     for kind, name, attributes in elements(page):
@@ -156,8 +164,12 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
                 break
             if stack[at][0] in SCOPES:
                 break
-        skip, label = is_beside(name, attributes, open_now["article"] + open_now["main"] > 0)
-        stack.append((name, skip, path))
+        skip, suspect, label = is_beside(name, attributes, open_now["article"] + open_now["main"] > 0)
+        skip |= suspect and not block
+        stack.append((name, skip, path, len(suspects)))
+        if suspect and block:
+            seen += 1
+            suspects.append(seen)
         open_now[name] += 1
         beside += skip
         links += name == "a"
@@ -165,7 +177,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
             path = (*path, label)
     if not beside:
         flush()
-    return found
+    total = sum(len(text) for _, text, linked, _ in found if not linked)
+    return [(path, text, linked) for path, text, linked, within in found if all(2 * sizes[one] > total for one in within)]
 
 
 # A wrapper node: [element, pages, hash of its text or None if it varies, text length, linked length, children].
@@ -258,8 +271,8 @@ def main_text(page: str | None, main: str | None = None, template: list[str] | N
     """The article's blocks joined by blank lines; empty for a null page.
 
     The article is what ``main`` or ``article`` elements hold; on pages without
-    them it is the place where the host's articles stand, without template
-    texts and blocks of nothing but links.
+    them it is all text but the host's template texts and links. Headings and
+    paragraphs that are a link as a whole stay where the host's articles stand.
     """
     found = blocks(page or "")
     for name in ("main", "article"):
@@ -267,10 +280,14 @@ def main_text(page: str | None, main: str | None = None, template: list[str] | N
         if inside:
             return "\n\n".join(text for _, text, _ in inside)
     same = set(template or ())
-    kept = [("/" + "/".join(path), text) for path, text, linked in found if not linked]
-    kept = [(path, text) for path, text in kept if path not in same]
-    place = [text for path, text in kept if main and (path == main or path.startswith(main + "/"))]
-    return "\n\n".join(place or [text for _, text in kept])
+    kept = []
+    for path, text, linked in found:
+        place = "/" + "/".join(path)
+        inside = not main or place == main or place.startswith(main + "/")
+        told = inside and bool(path) and path[-1].split(".")[0] in PARAGRAPHS
+        if place not in same and (told or not linked):
+            kept.append(text)
+    return "\n\n".join(kept)
 
 
 def infer_wrappers(pages: DataFrame, hosts_at_once: int = 10_000) -> DataFrame:

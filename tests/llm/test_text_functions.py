@@ -180,6 +180,13 @@ def test_article_text_without_what_stands_beside_it():
     assert pages.main_text("just text &eacute;") == html.unescape("just text &eacute;")
 
 
+@pytest.mark.parametrize("layout", ["<article class='post no-sidebar'>%s</article>", "<div class='content with-sidebar'>%s</div>",
+                                    "<div class='sidebar-right'><article>%s</article></div>", "<div class='side-by-side'>%s</div>"])
+def test_class_names_alone_never_drop_the_article(layout):
+    text = "A long article about rivers. " * 5
+    assert pages.main_text(PAGE % (layout % f"<p>{text}</p><div class='share-buttons'>Share this</div>")) == text.strip()
+
+
 def test_wrapper_finds_unmarked_articles_and_templates():
     layout = '<body><div class="x1"><a href=/>Home</a></div><div class="x2"><h2>%s</h2><p>%s</p>%s</div><div class="x3">All from Acme</div></body>'
     made = [layout % (f"Title {n}", f"Body {n} " * (n + 3), "<table><tr><td>cell</table>" * (n % 2)) for n in range(6)]
@@ -190,3 +197,15 @@ def test_wrapper_finds_unmarked_articles_and_templates():
     assert main == "/body/div.x0" or main.startswith("/body")
     text = pages.main_text(made[1], main, template)
     assert text.startswith("Title 1\n\nBody 1") and "cell" in text and "Home" not in text
+
+
+def test_linked_headings_and_outlying_parts_of_unmarked_articles_stay():
+    layout = ('<body><div class="top"><a href=/>Home</a></div><div class="x"><h2><a href=/%d>Title %d</a></h2><p>%s</p></div>'
+              '<div class="y"><p>Afterword %d</p></div><div class="z">All from Acme</div></body>')
+    made = [layout % (n, n, f"Body {n} " * 20, n) for n in range(4)]
+    wrapper = pages.wrapper_of(made[0])
+    for page in made[1:]:
+        wrapper = pages.merged(wrapper, pages.wrapper_of(page))
+    text = pages.main_text(made[1], *pages.reading_guide(wrapper))
+    assert text == "Title 1\n\n" + ("Body 1 " * 20).strip() + "\n\nAfterword 1"
+    assert pages.main_text('<p>Seen <span class="hidden">not</span> here</p>') == "Seen here"
