@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm import fingerprints, mixing, pages, passages, personal_data, quality, secrets, simhash, tokens, warc
+from reelsync.llm import (clustering, fingerprints, mixing, packing, pages, passages, personal_data, quality, secrets,
+                          simhash, tokens, warc)
+from reelsync.llm.frames import stored
 from reelsync.session import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -79,3 +82,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix(table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences; one row per piece with a checksum of its ids."""
+    pieces = packing.cut_documents(table(spark, data_dir, "documents"), ranks_file())
+    return packing.store_sequences(pieces).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.lit(0).cast("bigint").alias("offset"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance to the centroid, and the sums of these distances."""
+    assigned, centroids = clustering.cluster_vectors(table(spark, data_dir, "embeddings"))
+    assigned = stored(assigned, "clusters")
+    inertia = {row.cluster: int(row.inertia) for row in assigned.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest() for centroid in centroids]
+    clusters = spark.createDataFrame(
+        [(number, own, sum(inertia.values()), digests[number]) for number, own in inertia.items()],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
