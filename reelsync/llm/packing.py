@@ -68,5 +68,5 @@ def store_sequences(pieces: DataFrame, path: str | None = None) -> DataFrame:
     """
     path = path or new_run_dir(pieces.sparkSession, "sequences") + "/table"
     numbered = pieces.hint("rebalance", "length").withColumn("sequence_id", F.monotonically_increasing_id())
-    numbered.write.partitionBy("length").parquet(path)
+    numbered.write.partitionBy("length").parquet(path, compression="zstd")
     return pieces.sparkSession.read.schema(numbered.schema).parquet(path)
