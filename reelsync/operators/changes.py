@@ -91,7 +91,9 @@ def effects_of_mapped(mapped: DataFrame) -> DataFrame:
 
     Each struct is led by ``seq`` and then by the negated ingest time, so among
     copies of one event the earliest-ingested copy wins: the rows need no
-    dedup pass, and a copy arriving later changes nothing.
+    dedup pass, and a copy arriving later changes nothing. Documents without any
+    effect are dropped after the aggregate: a filter before it would be pushed
+    below the mapping, with a copy of the parsing for every field it looks at.
     """
     op = F.col("op")
     order = [F.col("seq"), (-F.unix_micros("ingested_at")).alias("ingest_rank")]
@@ -103,9 +105,9 @@ def effects_of_mapped(mapped: DataFrame) -> DataFrame:
     plot = plot_update(F.col("update_description"))
     new_plot = F.when((op == "update") & plot.isNotNull(), F.struct(*order, plot.alias("plot")))
     return (mapped.select("doc_key", write.alias("write"), new_plot.alias("plot_update"))
-            .where(F.col("write").isNotNull() | F.col("plot_update").isNotNull())
             .groupBy("doc_key")
-            .agg(F.max("write").alias("last_write"), F.max("plot_update").alias("last_plot")))
+            .agg(F.max("write").alias("last_write"), F.max("plot_update").alias("last_plot"))
+            .where(F.col("last_write").isNotNull() | F.col("last_plot").isNotNull()))
 
 
 def apply_effects(snapshot: DataFrame, effects: DataFrame) -> DataFrame:

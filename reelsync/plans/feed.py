@@ -254,7 +254,7 @@ def current_movie_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_state(snapshot_movies(spark, data_dir), read_table(spark, data_dir, "movie_changes"))
 
 
-_CURRENT_STATE_CTE = f"""
+CURRENT_STATE_CTE = f"""
 {EVENTS_CTE.strip()},
 {MAPPED_POST_IMAGES_CTE.replace("FROM movie_changes", "FROM ev").strip()},
 snap AS (SELECT _id AS movie_id, title, "cast"[1] AS lead_actor, CAST(year AS BIGINT) AS year, plot
@@ -288,7 +288,7 @@ cur AS (
 """
 
 CURRENT_MOVIE_STATE_SQL = f"""
-WITH {_CURRENT_STATE_CTE.strip()}
+WITH {CURRENT_STATE_CTE.strip()}
 SELECT movie_id, title, lead_actor, year, plot FROM cur
 """
 
@@ -301,7 +301,7 @@ def state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATE_CHANGES_SQL = f"""
-WITH {_CURRENT_STATE_CTE.strip()}
+WITH {CURRENT_STATE_CTE.strip()}
 SELECT coalesce(s.movie_id, c.movie_id) AS movie_id,
        CASE WHEN s.movie_id IS NULL THEN 'added' WHEN c.movie_id IS NULL THEN 'removed'
             ELSE 'changed' END AS change,

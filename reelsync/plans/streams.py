@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from reelsync import schemas
 from reelsync.operators.mapping import accepted, messages_to_rows, rows_to_messages
 from reelsync.plans.documents import load_snapshot
-from reelsync.plans.feed import EVENTS_CTE, MAPPED_POST_IMAGES_CTE
+from reelsync.plans.feed import CURRENT_STATE_CTE, EVENTS_CTE, MAPPED_POST_IMAGES_CTE
 from reelsync.plans.insights import current_insights, insights_of, snapshot_movies
 from reelsync.plans.messages import PARSED_UPDATES_CTE
 from reelsync.session import table_path
 from reelsync.sinks.bucketed import create_bucketed_table, default_buckets
 from reelsync.sources import read_change_feed, read_table, read_topic, scan_documents
-from reelsync.streaming import merge, monitoring, replication, writeback
+from reelsync.streaming import live, merge, monitoring, replication, writeback
 from reelsync.streaming.runner import file_sink, run_to_end
 from reelsync.workspace import Workspace
 
@@ -219,6 +219,25 @@ def merge_changes(spark: SparkSession, data_dir: str, buckets: int | None = DEFA
     return merge.state_to_movies(spark.table(state))
 
 
+def live_insights(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """The location insights, kept current while both the movies and the listing change."""
+    ws = Workspace.create(spark, "live_insights")
+    movies = snapshot_movies(spark, data_dir)
+    live.load_tables(ws, movies, read_table(spark, data_dir, "film_locations"), buckets or default_buckets(spark, movies.count()))
+    live.follow_changes(ws, _feed(data_dir))
+    live.follow_edits(ws, table_path(data_dir, "listing_edits"))
+    return live.insights(ws)
+
+
+LIVE_INSIGHTS_SQL = f"""
+WITH {CURRENT_STATE_CTE.strip()},
+steps AS (SELECT title, 1 AS step FROM film_locations
+          UNION ALL SELECT title, CASE action WHEN 'add' THEN 1 ELSE -1 END FROM listing_edits),
+listed AS (SELECT title, CAST(sum(step) AS BIGINT) AS numLoc FROM steps GROUP BY title HAVING sum(step) > 0)
+SELECT c.movie_id, c.title, l.numLoc, c.plot FROM cur c JOIN listed l ON c.title = l.title
+"""
+
+
 def _apply_topic(spark: SparkSession, data_dir: str, ws: Workspace, topic: str,
                  buckets: int | None, restarts: bool = False) -> str:
     collection, winners = ws.table("movie_docs"), ws.table("numloc_winners")

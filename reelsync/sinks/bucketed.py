@@ -96,10 +96,24 @@ def partition_overwrite(spark: SparkSession, mode: str):
                 spark.conf.set(_OVERWRITE_MODE, previous)
 
 
+def load_buckets(rows: DataFrame, table: str, key: str, buckets: int, comment: str | None = None) -> None:
+    """Create a keyed table if it is missing and replace all its rows.
+
+    Rows are brought together by bucket first, so a bucket gets a few files and
+    not one from every task; a bucket with a large share of the rows is written
+    by several tasks.
+    """
+    spark = rows.sparkSession
+    buckets = create_bucketed_table(spark, table, rows.schema, buckets, comment)
+    placed = rows.withColumn(BUCKET, bucket_of(key, buckets)).select(*spark.table(table).columns)
+    with partition_overwrite(spark, "static"):
+        placed.hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
+
+
 def rewrite_buckets(rows: DataFrame, table: str, buckets: list[int]) -> None:
     """Replace the given buckets of ``table`` by ``rows``, which lie in them and may derive from the same table.
 
-    The rows are written beside the table first. Each bucket is then switched
+    The rows are written beside the table first, a large bucket by several tasks. Each bucket is then switched
     by one change of its partition's location; the files it had are left to the
     operator's clean-up, since running readers may still use them.
     """
@@ -108,7 +122,7 @@ def rewrite_buckets(rows: DataFrame, table: str, buckets: list[int]) -> None:
     spark = rows.sparkSession
     version = new_run_dir(spark, table) + "/rows"
     columns = spark.table(table).columns
-    rows.select(*columns).repartition(BUCKET).write.partitionBy(BUCKET).parquet(version)
+    rows.select(*columns).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(version)
     places = [f"PARTITION ({BUCKET} = {b}) LOCATION '{version}/{BUCKET}={b}'" for b in buckets]
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(places)}")
     for b in buckets:

@@ -16,7 +16,7 @@ from reelsync import schemas
 from reelsync.operators.mapping import accepted, messages_to_updates, rejected
 from reelsync.operators.writeback import update_by_key
 from reelsync.sinks.bucketed import (
-    BUCKET, bucket_of, create_bucketed_table, read_buckets, rewrite_buckets, table_buckets,
+    BUCKET, bucket_of, create_bucketed_table, load_buckets, read_buckets, rewrite_buckets, table_buckets,
     touched_buckets,
 )
 from reelsync.sources import read_topic
@@ -29,10 +29,7 @@ WINNERS = T.StructType([T.StructField("title", T.StringType()), T.StructField("w
 
 def load_collection(docs: DataFrame, table: str, buckets: int) -> None:
     """Copy the collection into a table bucketed by title, replacing earlier contents."""
-    spark = docs.sparkSession
-    buckets = create_bucketed_table(spark, table, docs.schema, buckets)
-    docs.withColumn(BUCKET, bucket_of("title", buckets)).select(
-        *spark.table(table).columns).write.insertInto(table, overwrite=True)
+    load_buckets(docs, table, "title", buckets)
 
 
 def batch_winners(updates: DataFrame) -> DataFrame:
