@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from reelsync import schemas
 from reelsync.functions.columns import fill_defaults
 from reelsync.operators.mapping import INSIGHT_DEFAULTS, accepted, documents_to_rows, rows_to_messages
+from reelsync.operators.ranking import number_rows
 from reelsync.operators.relational import count_by_key, join_counts, order_by_count, top_k
 from reelsync.sinks import create_table_as, overwrite_table, publish_table
 from reelsync.sources import read_table
@@ -278,3 +279,25 @@ SELECT to_json({'movie_id': m.movie_id, 'title': coalesce(m.title, ''), 'numLoc'
        m.movie_id, coalesce(m.title, '') AS title, c.numLoc, coalesce(m.plot, '') AS plot
 FROM movies m JOIN counts c ON m.title = c.title
 """
+
+
+def rank_all_movies(spark: SparkSession, data_dir: str, warehouse: Workspace | None = None) -> DataFrame:
+    """Every movie's exact place in the location ranking, stored as table ``movie_ranking``.
+
+    Movies without listed locations come last with a count of 0. The table's
+    files hold successive places, so a page of the ranking is read from few of them.
+    """
+    ws = warehouse or Workspace.create(spark, "movie_ranking")
+    counts = location_counts(read_table(spark, data_dir, "film_locations")).hint("rebalance")
+    movies = snapshot_movies(spark, data_dir).select("movie_id", "title").join(counts, "title", "left").select(
+        "movie_id", "title", F.coalesce("numLoc", F.lit(0)).alias("numLoc"))
+    overwrite_table(number_rows(movies, [F.desc("numLoc"), F.asc("movie_id")]), ws.table("movie_ranking"))
+    return spark.table(ws.table("movie_ranking"))
+
+
+RANK_ALL_MOVIES_SQL = """
+WITH counts AS (SELECT title, count(*) AS numLoc FROM film_locations GROUP BY title),
+movies AS (SELECT d._id AS movie_id, d.title, coalesce(c.numLoc, 0) AS numLoc
+           FROM movie_docs d LEFT JOIN counts c ON d.title = c.title WHERE regexp_full_match(d._id, '[0-9a-fA-F]{24}'))
+SELECT row_number() OVER (ORDER BY numLoc DESC, movie_id) AS place, movie_id, title, numLoc FROM movies
+"""

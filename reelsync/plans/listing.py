@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelsync.operators.changes import utc_day
 from reelsync.operators.relational import count_by_key
-from reelsync.plans.insights import location_counts, title_normalizer
+from reelsync.operators.similar import nearest_texts
+from reelsync.plans.insights import location_counts, title_normalizer, unmatched_location_titles
 from reelsync.plans.messages import PARSED_UPDATES_CTE, accepted_updates
+from reelsync.sinks import overwrite_table
 from reelsync.sources import read_table
+from reelsync.workspace import Workspace
 
 # What listed film and document have in common besides the normalized title, best first.
 MATCHES = [("director", "year", "exact"), ("director", "year"), ("director", "exact"), ("director",),
@@ -128,3 +134,48 @@ r AS (SELECT x.title, x.publish_time, any_value(x.documents) AS documents, any_v
 SELECT title, publish_time, documents, stored, CAST(listed AS BIGINT) AS listed, CAST(listed_end AS BIGINT) AS listed_end,
        stored - listed AS drift, stored - listed_end AS drift_end FROM r
 """
+
+
+def nearest_titles(spark: SparkSession, data_dir: str, edits: int = 2) -> DataFrame:
+    """For each listing title that no document has, the document title it most likely means.
+
+    Titles are compared normalized; a title more than ``edits`` edits away from
+    every document title stays without a match.
+    """
+    normalized = title_normalizer()
+    listed = unmatched_location_titles(spark, data_dir).select("title", "rows", normalized("title").alias("text"))
+    docs = (read_table(spark, data_dir, "movie_docs").select("title").where("title is not null").distinct()
+            .select("title", normalized("title").alias("text")).groupBy("text").agg(F.min("title").alias("name")))
+    nearest = nearest_texts(listed.select("text").distinct(), docs, edits)
+    return listed.join(nearest, "text", "left").select("title", "rows", F.col("nearest").alias("nearest_title"), "edits")
+
+
+def store_place_sketches(edits: DataFrame, table: str, precision: int = 12) -> None:
+    """Per title and UTC day: the rows added to the listing, and a sketch of their distinct places.
+
+    Sketches of several days merge into that of the whole span, so the edits need
+    not be read again. A precision of 12 means a relative standard error of 1.6%.
+    """
+    daily = edits.where("action = 'add'").groupBy("title", utc_day(F.col("edited_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("adds"), F.hll_sketch_agg("locations", precision).alias("places"))
+    overwrite_table(daily, table)
+
+
+def merged_places(days: DataFrame, *keys: str) -> DataFrame:
+    """Rows and approximate distinct places added per key, over the stored days given."""
+    return days.groupBy(*keys).agg(
+        F.sum("adds").alias("adds"), F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("places")), F.lit(0)).alias("places"))
+
+
+def places_between(sketches: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows and approximate distinct places added per title from ``first`` to ``last``, both included."""
+    return merged_places(sketches.where(F.col("day").between(first, last)), "title")
+
+
+def places_by_period(spark: SparkSession, data_dir: str, warehouse: Workspace | None = None) -> DataFrame:
+    """Places newly listed per title for every day, week (from Monday) and month, from the stored daily sketches."""
+    table = (warehouse or Workspace.create(spark, "places_by_period")).table("place_sketches")
+    store_place_sketches(read_table(spark, data_dir, "listing_edits"), table)
+    periods = F.expr("""explode(array(struct('day' as period, day as start),
+        struct('week' as period, trunc(day, 'WEEK') as start), struct('month' as period, trunc(day, 'MONTH') as start)))""")
+    return merged_places(spark.table(table).select("*", periods.alias("p")).select("*", "p.*"), "title", "period", "start")
