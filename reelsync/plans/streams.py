@@ -22,7 +22,7 @@ from reelsync.plans.messages import PARSED_UPDATES_CTE
 from reelsync.session import table_path
 from reelsync.sinks.bucketed import create_bucketed_table, default_buckets
 from reelsync.sources import read_change_feed, read_table, read_topic, scan_documents
-from reelsync.streaming import live, merge, monitoring, replication, writeback
+from reelsync.streaming import delay, live, merge, monitoring, replication, writeback
 from reelsync.streaming.runner import file_sink, run_to_end
 from reelsync.workspace import Workspace
 
@@ -283,6 +283,27 @@ FROM movie_docs d LEFT JOIN wn ON d.title = wn.title
 """
 
 
+def write_back_delay(spark: SparkSession, data_dir: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """How long each new or replaced movie waits for the first write-back message of its title."""
+    ws = Workspace.create(spark, "write_back_delay")
+    delay.create_tables(ws, buckets or default_buckets(spark, read_table(spark, data_dir, "movie_changes").count()))
+    delay.follow_changes(ws, _feed(data_dir))
+    delay.follow_messages(ws, _topic(data_dir))
+    return delay.delays(ws)
+
+
+WRITE_BACK_DELAY_SQL = f"""
+WITH {EVENTS_CTE.strip()},
+{MAPPED_POST_IMAGES_CTE.replace("FROM movie_changes", "FROM ev").strip()},
+{PARSED_UPDATES_CTE.strip()},
+sent AS (SELECT DISTINCT t, publish_time FROM u WHERE reason IS NULL)
+SELECT m.seq, m.ts, m.f_id AS movie_id, m.f_title AS title,
+       min(epoch_us(s.publish_time) - epoch_us(m.ts)) / 1000000.0 AS delay_s
+FROM mapped m LEFT JOIN sent s ON s.t = m.f_title AND s.publish_time BETWEEN m.ts AND m.ts + INTERVAL 7 DAY
+WHERE m.reason IS NULL GROUP BY ALL
+"""
+
+
 def publish_insight_messages(insights: DataFrame, topic: str) -> None:
     """Publish insight rows as topic messages with an id and a publish time each."""
     (rows_to_messages(insights)
