@@ -80,11 +80,23 @@ def create_table_as(df: DataFrame, table: str, comment: str) -> bool:
 
 
 def replace_view(df: DataFrame, name: str) -> DataFrame:
-    """Define (or redefine) a view over ``df`` and return the view."""
+    """Define (or redefine) a view of this session over ``df`` and return the view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
+def store_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Define (or redefine) a view in the catalog, which other sessions can read too, and return its rows."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
+
+
+def external_table(spark: SparkSession, table: str, path: str) -> str:
+    """Give Parquet data a name in the catalog unless it has one; returns the name."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    return table
+
+
 def publish_table(df: DataFrame, topic: str, value: str = "value") -> None:
     """Publish one message per row to a topic folder; each run appends every row again."""
     df.select(value).write.mode("append").parquet(topic)

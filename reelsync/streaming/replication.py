@@ -58,15 +58,27 @@ def _load_batch(load_id: str) -> int:
     return int(load_id.rsplit("-", 1)[1])
 
 
+def _loads(spark: SparkSession, table: str) -> list[str]:
+    return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+
+def _folded(loads: list[str]) -> list[str]:
+    """The partitions whose rows a compacted partition holds too, until they are dropped."""
+    compacted = [load.rsplit("-compacted-", 1) for load in loads if "-compacted-" in load]
+    return [load for load in loads if any(
+        load.startswith(f"{prefix}-") and _load_batch(load) < int(upto) for prefix, upto in compacted)]
+
+
 def compact_loads(spark: SparkSession, table: str, prefix: str, upto: int) -> None:
     """Fold the partitions that micro-batches before ``upto`` appended into one partition.
 
     Spark starts batch ``upto`` only after the earlier ones are committed, so
     none of them is replayed any more. The folded partition is written whole
     or not at all; a replay that finds it already there only drops the
-    partitions it replaced, so no row is lost or counted twice.
+    partitions it replaced, so no row is lost or counted twice. Readers that use
+    :func:`movies_rows` change over to the folded partition as soon as it is there.
     """
-    loads = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    loads = _loads(spark, table)
     target = f"{prefix}-compacted-{upto:010d}"
     older = [p for p in loads if p != target and p.startswith(f"{prefix}-") and _load_batch(p) < upto]
     if not older:
@@ -76,8 +88,8 @@ def compact_loads(spark: SparkSession, table: str, prefix: str, upto: int) -> No
                 .withColumn(LOAD_ID, F.lit(target)).checkpoint(eager=True))
         with dynamic_partition_overwrite(spark):
             rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    for load in older:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({LOAD_ID} = '{load}')")
+    dropped = ", ".join(f"PARTITION ({LOAD_ID} = '{load}')" for load in older)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {dropped}")
 
 
 def replicate_batch(table: str, rejects: str, prefix: str, compact_every: int = 0,
@@ -141,5 +153,6 @@ def _append_stream(stream: DataFrame, handler, checkpoint: str, trigger: str | N
 
 
 def movies_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The warehouse movies rows, without the load bookkeeping column."""
-    return spark.table(table).select(*MOVIE_COLUMNS)
+    """The warehouse movies rows, without the load bookkeeping column; each once, also during a compaction."""
+    rows, folded = spark.table(table), _folded(_loads(spark, table))
+    return (rows.where(~F.col(LOAD_ID).isin(folded)) if folded else rows).select(*MOVIE_COLUMNS)

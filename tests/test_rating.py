@@ -90,3 +90,10 @@ def test_missing_ratings_are_predicted_better_than_by_the_mean(spark, sf01):
         F.sqrt(F.avg((mean - F.col("truth")) ** 2)).alias("mean")).first()
     assert errors.model < 0.7 * errors.mean, errors
     assert predicted.where("not predicted_rating between 1 and 10 or isnan(predicted_rating)").isEmpty()
+
+
+def test_ratings_view_is_stored_and_follows_its_tables(spark, tiny):
+    ws = Workspace.create(spark, "ratings_view")
+    rows = plans.ratings_by_location(spark, tiny, ws).count()
+    assert rows > 0 and plans.ratings_by_location(spark, tiny, ws).count() == rows
+    assert spark.newSession().table(ws.table("ratings_by_location")).count() == rows
