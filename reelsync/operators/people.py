@@ -6,14 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.session import new_run_dir
-
-
-def _kept(frame: DataFrame, label: str) -> DataFrame:
-    """Store a table in the shared work folder and read it back."""
-    path = new_run_dir(frame.sparkSession, label) + "/table"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+from reelsync.operators.solver import kept, solve
 
 
 def people_of(docs: DataFrame) -> DataFrame:
@@ -33,51 +26,47 @@ def frequent_groups(members: DataFrame, least: int) -> DataFrame:
     """
     marks = [F.sum(F.xxhash64("document", F.lit(seed)).cast("decimal(38,0)")).alias(f"mark{seed}") for seed in (1, 2)]
     people = members.groupBy("person").agg(F.count(F.lit(1)).alias("n"), *marks).where(F.col("n") >= least)
-    crews = _kept(people.groupBy("n", "mark1", "mark2").agg(F.sort_array(F.collect_list("person")).alias("people"))
+    crews = kept(people.groupBy("n", "mark1", "mark2").agg(F.sort_array(F.collect_list("person")).alias("people"))
                   .withColumn("crew", F.col("people")[0]), "crews")
     # one member stands for each crew
-    baskets = _kept(members.join(crews.select(F.col("crew").alias("person")), "person")
+    baskets = kept(members.join(crews.select(F.col("crew").alias("person")), "person")
                     .groupBy("document").agg(F.collect_list("person").alias("crews")), "baskets")
     total = baskets.count()
     if not total:
         return crews.select("people", F.col("n").alias("documents")).limit(0)
     mined = FPGrowth(itemsCol="crews", minSupport=max(0.0, (least - 0.5) / total)).fit(baskets).freqItemsets
-    sets = _kept(mined.select(F.sort_array("items").alias("crews"), F.col("freq").alias("documents")), "sets")
+    sets = kept(mined.select(F.sort_array("items").alias("crews"), F.col("freq").alias("documents")), "sets")
     # a set is complete unless one more crew leaves its number of documents as it is
     smaller = sets.where(F.size("crews") > 1).select(
         F.explode(F.transform("crews", lambda crew: F.array_remove("crews", crew))).alias("crews"), "documents").distinct()
     complete = sets.join(smaller, ["crews", "documents"], "left_anti").withColumn("set", F.monotonically_increasing_id())
-    complete = _kept(complete, "complete")
+    complete = kept(complete, "complete")
     named = complete.select("set", "documents", F.explode("crews").alias("crew")).join(crews.select("crew", "people"), "crew")
     return (named.groupBy("set", "documents").agg(F.sort_array(F.flatten(F.collect_list("people"))).alias("people"))
             .where(F.size("people") > 1).select("people", "documents"))
 
 
-def centrality(members: DataFrame, follow: float = 0.85, accuracy: float = 1e-4, most_rounds: int = 200) -> DataFrame:
+def centrality(members: DataFrame, follow: float = 0.85, accuracy: float = 1e-7) -> DataFrame:
     """The long-run share of steps that a random walk over shared documents spends at each person.
 
     ``members`` has distinct columns document and person. With probability
     ``follow`` a step leads to a random person of a random document of the
-    current one, else to anybody. Scores are passed through the documents, so
-    pairs of people are never formed. Rounds end when no score is more than
-    ``accuracy`` of itself from its final value.
+    current one, else to anybody. Divided by each person's documents, the scores
+    solve a symmetric system; its products are passed through the documents, so
+    pairs of people are never formed.
     """
-    sizes = members.groupBy("document").agg(F.count(F.lit(1)).alias("people"))
-    counts = members.groupBy("person").agg(F.count(F.lit(1)).alias("documents"))
-    links = _kept(members.join(sizes.hint("rebalance"), "document").join(counts.hint("rebalance"), "person"), "links")
-    people, total = _kept(counts, "people"), links.count()
-    everyone = people.count()
-    # without the jumps, a walk spends its time in proportion to the documents of each person
-    scores = people.select("person", "documents", (F.col("documents") / F.lit(max(total, 1))).alias("score"))
-    for _ in range(most_rounds if everyone else 0):
-        shares = links.join(scores.select("person", "score"), "person")
-        through = shares.groupBy("document").agg(F.sum(F.col("score") / F.col("documents")).alias("share"))
-        reached = links.join(through.hint("rebalance"), "document").groupBy("person").agg(
-            F.sum(F.col("share") / F.col("people")).alias("reached"))
-        moved = _kept(scores.select("person", "documents", F.col("score").alias("before")).join(reached, "person").select(
-            "person", "documents", "before", ((1 - follow) / F.lit(everyone) + follow * F.col("reached")).alias("score")), "scores")
-        change = moved.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
-        scores = moved.drop("before")
-        if change * follow / (1 - follow) <= accuracy:  # each later round changes at most this share of the last
-            break
-    return scores.select("person", "documents", "score")
+    sizes = members.groupBy("document").agg(F.count(F.lit(1)).alias("size"))
+    links = kept(members.join(sizes.hint("rebalance"), "document"), "links")
+    people = kept(links.groupBy("person").agg(F.count(F.lit(1)).alias("documents")), "people")
+    everyone = max(people.count(), 1)
+
+    def times(scores: DataFrame) -> DataFrame:
+        shares = links.join(scores.select("person", "p").hint("rebalance"), "person").groupBy("document", "size").agg(
+            (F.sum("p") / F.col("size")).alias("share"))
+        reached = links.join(shares.select("document", "share").hint("rebalance"), "document").groupBy("person").agg(
+            F.sum("share").alias("reached"))
+        return scores.join(reached, "person").withColumn("q", F.col("scale") * F.col("p") - follow * F.col("reached")).drop("reached")
+
+    system = people.select("person", F.col("documents").cast("double").alias("scale"), F.lit((1 - follow) / everyone).alias("r"))
+    return solve(system, times, accuracy).select(
+        "person", F.col("scale").cast("bigint").alias("documents"), (F.col("scale") * F.col("x")).alias("score"))
