@@ -6,7 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.operators.solver import kept, solve
+from reelsync.operators.solver import solve
+from reelsync.sinks import kept
 
 
 def people_of(docs: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ SELECT full_document AS value FROM movie_changes WHERE full_document IS NOT NULL
 """
 
 
-def _replicated_table(spark: SparkSession, data_dir: str, ws: Workspace, restarts: bool = False) -> str:
+def replicated_table(spark: SparkSession, data_dir: str, ws: Workspace, restarts: bool = False) -> str:
     table = ws.table("movies")
     load_snapshot(scan_documents(spark, table_path(data_dir, "movie_docs")), table, ws.table("rejected_docs"))
     rejects, ckpt = ws.path("rejects", "movie_changes"), ws.checkpoint("replication")
@@ -126,13 +126,13 @@ def _replicated_table(spark: SparkSession, data_dir: str, ws: Workspace, restart
 def replicate_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot load, then stream accepted post-images into the movies table (append only)."""
     ws = Workspace.create(spark, "replicate_changes")
-    return replication.movies_rows(spark, _replicated_table(spark, data_dir, ws))
+    return replication.movies_rows(spark, replicated_table(spark, data_dir, ws))
 
 
 def resume_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replication interrupted after a write and restarted: each post-image still lands once."""
     ws = Workspace.create(spark, "resume_replication")
-    return replication.movies_rows(spark, _replicated_table(spark, data_dir, ws, restarts=True))
+    return replication.movies_rows(spark, replicated_table(spark, data_dir, ws, restarts=True))
 
 
 def replicate_topic(spark: SparkSession, data_dir: str, on_error: str = "reject") -> DataFrame:
@@ -182,7 +182,7 @@ def find_movie_by_title(spark: SparkSession, data_dir: str, title: str | None |
     looked up, as when checking that a newly inserted document arrived.
     """
     ws = Workspace.create(spark, "find_movie_by_title")
-    movies = replication.movies_rows(spark, _replicated_table(spark, data_dir, ws))
+    movies = replication.movies_rows(spark, replicated_table(spark, data_dir, ws))
     if title is not EARLIEST_INSERT:
         probe = spark.createDataFrame([(title,)], "title string")
     else:
@@ -196,7 +196,7 @@ def find_movie_by_title(spark: SparkSession, data_dir: str, title: str | None |
 def incremental_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location insights over the replicated movies table: snapshot plus appended changes."""
     ws = Workspace.create(spark, "incremental_insights")
-    movies = replication.movies_rows(spark, _replicated_table(spark, data_dir, ws))
+    movies = replication.movies_rows(spark, replicated_table(spark, data_dir, ws))
     return insights_of(movies, read_table(spark, data_dir, "film_locations"))
 
 

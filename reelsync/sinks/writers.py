@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,6 +102,13 @@ def publish_table(df: DataFrame, topic: str, value: str = "value") -> None:
     df.select(value).write.mode("append").parquet(topic)
 
 
+def kept(frame: DataFrame, label: str, seen: Observation | None = None, *sums) -> DataFrame:
+    """Store a table in the shared work folder and read it back; ``sums`` are taken on the way."""
+    path = new_run_dir(frame.sparkSession, label) + "/table"
+    (frame.observe(seen, *sums) if seen else frame).write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def keep_mapped(mapped: DataFrame, text: str, label: str, path: str | None = None) -> DataFrame:
     """Store mapped rows once, with column ``payload`` holding the ``text`` of rejects; return them without it.
 

@@ -1,16 +1,22 @@
 """The restored collection against a plain replay of the events, one after the other."""
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelsync import schemas
 from reelsync.functions.json import parse_json, truncate_to_int
+from reelsync.operators import reconcile
 from reelsync.operators.changes import dedupe_events
+from reelsync.operators.mapping import accepted, documents_to_rows
 from reelsync.operators.restore import restore_documents
 from reelsync.plans import recovery
+from reelsync.plans.streams import replicate_changes_query
 from reelsync.sources import read_table
+from reelsync.streaming.replication import movies_rows
+from reelsync.workspace import Workspace
 from tests.test_streaming import OID1, OID2, changes
 
 
@@ -83,3 +89,31 @@ def test_nested_updates(spark):
     assert got[OID1] == nothing | {"_id": OID1, "title": "T", "imdb": {"rating": 7.0, "votes": None}, "numLoc": 3.0,
                                    "tomatoes": {"fresh": None, "rotten": None, "viewer": None, "critic": critic}}
     assert got[OID2] == nothing | {"_id": OID2, "languages": ["x"], "awards": {"wins": 3, "nominations": None}}
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_reconciled_table_equals_the_collection(spark, data_root, table):
+    data, ws = f"{data_root}/{table}", Workspace.create(spark, "reconcile_test")
+    before = recovery.reconcile_movies(spark, data, ws).collect()
+    right = sorted(map(tuple, accepted(documents_to_rows(spark.table(ws.table("movie_docs")))).collect()), key=str)
+    assert sorted(map(tuple, movies_rows(spark, ws.table("movies")).collect()), key=str) == right
+    table_rows = Counter(tuple(row) for row in replicate_changes_query(spark, data).collect())
+    good, want = {row[0]: row for row in right}, {}
+    for key in {row[0] for row in table_rows} | set(good):
+        own = {row: n for row, n in table_rows.items() if row[0] == key}
+        counts = (key in good, sum(own.values()), own.get(good.get(key), 0))
+        if counts != (True, 1, 1):
+            want[key] = counts
+    assert {row.movie_id: tuple(row)[1:] for row in before} == want and want
+    assert recovery.reconcile_movies(spark, data, ws).count() == 0
+
+
+def test_only_ranges_with_other_digests_are_compared(spark):
+    rows = spark.createDataFrame([(f"k{at}", None if at % 3 else "x", None) for at in range(500)], "movie_id string, a string, b string")
+    other = rows.withColumn("b", F.when(F.col("movie_id") == "k7", "y"))
+    swapped = rows.withColumns({"a": F.col("b"), "b": F.col("a")})
+    assert reconcile.differing_ranges(rows, rows.repartition(7), "movie_id", 50).count() == 0
+    assert reconcile.differing_ranges(rows, other, "movie_id", 50).count() == 1
+    uneven = rows.where("a is not null").select(reconcile._range_of("movie_id", 50)).distinct()
+    assert reconcile.differing_ranges(rows, swapped, "movie_id", 50).count() == uneven.count() > 40
+    assert [tuple(row) for row in reconcile.disagreements(rows, other, "movie_id", 50).collect()] == [("k7", True, 1, 0)]
