@@ -30,6 +30,11 @@ DIGITS = re.compile(r"\d+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe object svg math canvas xmp".split())
+#: Drawings and formulas; they can close themselves, and end at the latest where a block of the page begins or ends.
+DRAWN = frozenset(("svg", "math"))
+BLOCK_TAG = re.compile(r"</?(?:p|div|h[1-6]|[uod]l|li|table|blockquote|pre|article|section|main|body)(?=[\s/>])", re.I)
+#: Elements that may hold other content to show instead; without an end tag, only the tag itself is left out.
+FALLBACK = frozenset(("object", "canvas", "iframe"))
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark output q rp rt
                    ruby s samp small span strike strong sub sup time tt u var""".split())
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th".split())
@@ -80,8 +85,13 @@ def elements(page: str) -> Iterator[tuple[str, str, str]]:
         if tag[1]:
             yield "close", name, ""
         elif name in RAW:
+            if name in DRAWN and tag[3].endswith("/"):
+                continue
             close = re.compile(rf"</{re.escape(name)}[^>]*+>", re.I).search(page, at)
-            at = close.end() if close else end
+            if name in DRAWN and (block := BLOCK_TAG.search(page, at, close.start() if close else end)):
+                at = block.start()
+            elif close or name not in FALLBACK:
+                at = close.end() if close else end
         else:
             yield "open", name, tag[3]
 
@@ -181,23 +191,33 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
     return [(path, text, linked) for path, text, linked, within in found if all(2 * sizes[one] > total for one in within)]
 
 
-# A wrapper node: [element, pages, hash of its text or None if it varies, text length, linked length, children].
-ELEMENT, PAGES, TEXT, MASS, LINKED, CHILDREN = range(6)
+# A wrapper node: [element, pages, hash of its text or None if it varies, text length, linked length,
+# hashes of the single texts that all its pages share, children].
+ELEMENT, PAGES, TEXT, MASS, LINKED, SHARED, CHILDREN = range(7)
 LONGEST = 64
+#: From so many pages on, a text that all pages of a host have is no part of their articles, wherever it stands.
+PROOF = 10
+#: The guides of all hosts go to every task up to this size; beyond it, pages and guides are joined by a shuffle.
+BROADCAST_CHARS = 16_000_000
+
+
+def hash_of(text: str) -> int:
+    return crc32(text.encode("utf-8", "surrogatepass"))
 
 
 def wrapper_of(page: str) -> list:
     """The wrapper of a single page, with repeated elements folded."""
-    root = ["", 1, 0, 0, 0, []]
+    root = ["", 1, 0, 0, 0, [], []]
     for path, text, linked in blocks(page):
         node = root
         for element in path:
             if not node[CHILDREN] or node[CHILDREN][-1][ELEMENT] != element or element.split(".")[0] in LEAVES and element == path[-1]:
-                node[CHILDREN].append([element, 1, 0, 0, 0, []])
+                node[CHILDREN].append([element, 1, 0, 0, 0, [], []])
             node = node[CHILDREN][-1]
         node[TEXT] = crc32(text.encode("utf-8", "surrogatepass"), node[TEXT] or 0)
         node[MASS] += len(text)
         node[LINKED] += len(text) * linked
+        node[SHARED].append(hash_of(text))
     return folded(root)
 
 
@@ -232,24 +252,35 @@ def merged(one: list, other: list, same_page: bool = False) -> list:
         for kind, a, b, c, d in SequenceMatcher(None, names, others, autojunk=False).get_opcodes():
             children += ([merged(x, y, same_page) for x, y in zip(first[a:b], second[c:d])]
                          if kind == "equal" else first[a:b] + second[c:d])
+    if not same_page:
+        shared = set(one[SHARED]) & set(other[SHARED])
+    elif one[PAGES] == other[PAGES]:
+        shared = {*one[SHARED], *other[SHARED]}
+    else:
+        shared = max(one, other, key=lambda node: node[PAGES])[SHARED]
     node = [one[ELEMENT], max(one[PAGES], other[PAGES]) if same_page else one[PAGES] + other[PAGES],
-            one[TEXT] if one[TEXT] == other[TEXT] else None, one[MASS] + other[MASS], one[LINKED] + other[LINKED], children]
+            one[TEXT] if one[TEXT] == other[TEXT] else None, one[MASS] + other[MASS], one[LINKED] + other[LINKED],
+            sorted(shared), children]
     return folded(node) if len(children) > LONGEST else node
 
 
 def reading_guide(wrapper: list) -> tuple[str, list[str]]:
-    """Where a host's articles stand, and the paths whose text is the same on all of its pages.
+    """Where a host's articles stand, and its template: paths whose text is the same on all of its pages,
+    and from PROOF pages on also single texts that all of them have at a path, as path and hash.
 
     Nothing counts as template on fewer than three pages, nor if no text varies.
     """
     slots: dict[str, int] = {}
     fixed: dict[str, bool] = {}
+    repeated: set[str] = set()
 
     def walk(node: list, path: str) -> int:
         own = node[MASS] - node[LINKED] if node[TEXT] is None else 0
         if node[MASS]:
             constant = node[TEXT] is not None and node[PAGES] == wrapper[PAGES]
             fixed[path] = fixed.get(path, True) and constant
+            if node[PAGES] == wrapper[PAGES] >= PROOF:
+                repeated.update(f"{path} {text}" for text in node[SHARED])
         total = own + sum(walk(child, f"{path}/{child[ELEMENT]}") for child in node[CHILDREN])
         slots[path] = slots.get(path, 0) + total
         return total
@@ -264,25 +295,28 @@ def reading_guide(wrapper: list) -> tuple[str, list[str]]:
         if not inner:
             break
         main = inner[0]
-    return main, sorted(path for path, same in fixed.items() if same) if wrapper[PAGES] >= 3 else []
+    return main, sorted({*repeated, *(path for path, same in fixed.items() if same)}) if wrapper[PAGES] >= 3 else []
 
 
 def main_text(page: str | None, main: str | None = None, template: list[str] | None = None) -> str:
     """The article's blocks joined by blank lines; empty for a null page.
 
-    The article is what ``main`` or ``article`` elements hold; on pages without
-    them it is all text but the host's template texts and links. Headings and
-    paragraphs that are a link as a whole stay where the host's articles stand.
+    Texts that stand on all pages of the host are left out everywhere. Of the
+    rest, the article is what ``main`` or ``article`` elements hold; on pages
+    without them it is all text but links and what fills a path alike on all
+    pages. Headings and paragraphs that are a link as a whole stay where the
+    host's articles stand.
     """
-    found = blocks(page or "")
+    same = set(template or ())
+    found = [(path, "/" + "/".join(path), text, linked) for path, text, linked in blocks(page or "")]
+    if same:
+        found = [block for block in found if f"{block[1]} {hash_of(block[2])}" not in same]
     for name in ("main", "article"):
-        inside = [block for block in found if any(element.split(".")[0] == name for element in block[0])]
+        inside = [text for path, _, text, _ in found if any(element.split(".")[0] == name for element in path)]
         if inside:
-            return "\n\n".join(text for _, text, _ in inside)
-    same = set(template or ())
+            return "\n\n".join(inside)
     kept = []
-    for path, text, linked in found:
-        place = "/" + "/".join(path)
+    for path, place, text, linked in found:
         inside = not main or place == main or place.startswith(main + "/")
         told = inside and bool(path) and path[-1].split(".")[0] in PARAGRAPHS
         if place not in same and (told or not linked):
@@ -330,6 +364,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url and text (empty if there is none).
 
     Null html gives an empty text; pages without a host are read on their own.
+    Repeated rows each have a row, and an empty table gives an empty result.
     Columns other than page_id, url and html are ignored.
     """
     hosted = pages.select("page_id", "url", F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1).alias("host"), "html")
@@ -343,5 +378,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                             for page_id, url, page, main, template in zip(*columns)],
                            {"page_id": "bigint", "url": "string", "text": "string"})
 
-    return (hosted.join(guides, "host", "left").select("page_id", "url", "html", "main", "template")
+    # by their measured size, as the small file of the guides says little about it
+    size = guides.agg(F.sum(F.length(F.concat_ws("", "main", "template")) + 100)).first()[0] or 0
+    way = "broadcast" if size <= BROADCAST_CHARS else "merge"
+    return (hosted.join(guides.hint(way), "host", "left").select("page_id", "url", "html", "main", "template")
             .mapInArrow(extract, "page_id bigint, url string, text string"))

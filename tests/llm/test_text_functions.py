@@ -209,3 +209,25 @@ def test_linked_headings_and_outlying_parts_of_unmarked_articles_stay():
     text = pages.main_text(made[1], *pages.reading_guide(wrapper))
     assert text == "Title 1\n\n" + ("Body 1 " * 20).strip() + "\n\nAfterword 1"
     assert pages.main_text('<p>Seen <span class="hidden">not</span> here</p>') == "Seen here"
+
+
+@pytest.mark.parametrize("drawn", ["<svg/>", "<svg class='i' />", "<svg><path d='M0'/><title>Icon</title></svg>", "<svg><path>",
+                                   "<math/>", "<object data='x'>", "<canvas>", "<iframe src='/x'></iframe>"])
+def test_drawings_never_swallow_the_article(drawn):
+    page = PAGE % f"<article><p>One</p><p>Two {drawn}</p><p>Three</p><p>Four <svg></svg></p></article>"
+    assert pages.main_text(page) == "One\n\nTwo\n\nThree\n\nFour"
+
+
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_articles_are_found_whole_without_what_all_pages_repeat(holder):
+    draw = random.Random(holder)
+    prose = lambda: " ".join(f"w{draw.randrange(900)}" for _ in range(draw.randrange(3, 40)))
+    articles = [[prose() for _ in range(draw.randrange(1, 9))] for _ in range(30)]
+    articles[4] = articles[5] = articles[6]  # copies are no template
+    layout = f"<body><div><{holder}><h1>%s</h1><p>Sign up to our letter</p>%s<p>All rights kept</p></{holder}></div></body>"
+    made = [layout % (article[0], "".join(f"<p>{text}</p>" for text in article[1:])) for article in articles]
+    wrapper = pages.wrapper_of(made[0])
+    for page in made[1:]:
+        wrapper = pages.merged(wrapper, pages.wrapper_of(page))
+    guide = pages.reading_guide(wrapper)
+    assert [pages.main_text(page, *guide).split("\n\n") for page in made] == articles
