@@ -47,15 +47,27 @@ def cut_points(data: bytes) -> list[int]:
 WORD_END = re.compile(rb"[!-~](?=[ \n])")
 
 
+def last_word_end(data: bytes, start: int, end: int) -> int:
+    """The last word end between two offsets, or ``start``; looks at ever longer tails, so the time stays in proportion."""
+    size = 64
+    while True:
+        low, found = max(start, end - size), None
+        for found in WORD_END.finditer(data, low, end):
+            pass
+        if found or low == start:
+            return found.end() if found else start
+        size *= 4
+
+
 class Codec:
-    """A vocabulary of token ranks with a bounded memory of encoded chunks."""
+    """A vocabulary of token ranks with a memory of encoded chunks of at most ``memory`` bytes."""
 
-    def __init__(self, ranks: bytes, memory: int = 20_000):
+    def __init__(self, ranks: bytes, memory: int = 64_000_000):
         pairs = (line.split() for line in ranks.splitlines() if line)
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges,
                                           special_tokens={END_OF_TEXT: max(merges.values()) + 1})
-        self.memory = memory
+        self.memory, self.held = memory, 0
         self.known: OrderedDict[bytes, bytes] = OrderedDict()
 
     def encode_whole(self, data: bytes) -> bytes:
@@ -69,9 +81,7 @@ class Codec:
         for cut in cut_points(data):
             first = WORD_END.search(data, start, cut)
             if first:
-                last = max(data.rfind(b" ", first.end(), cut), data.rfind(b"\n", first.end(), cut), first.end())
-                while last > first.end() and not 0x21 <= data[last - 1] <= 0x7E:
-                    last = max(data.rfind(b" ", first.end(), last), data.rfind(b"\n", first.end(), last), first.end())
+                last = last_word_end(data, first.end(), cut)
                 parts.append(self.encode_whole(data[done:first.end()]))
                 parts.append(self.shared(data[first.end():last]))
                 done = last
@@ -83,8 +93,9 @@ class Codec:
         ids = self.known.get(chunk)
         if ids is None:
             ids = self.known[chunk] = self.encode_whole(chunk)
-            if len(self.known) > self.memory:
-                self.known.popitem(last=False)
+            self.held += len(chunk) + len(ids)
+            while self.held > self.memory:
+                self.held -= sum(map(len, self.known.popitem(last=False)))
         return ids
 
     def decode(self, ids: bytes) -> str:
@@ -97,7 +108,8 @@ def encode_documents(documents: DataFrame, ranks_file: str, decoded: bool = Fals
     ``ranks_file`` lists the vocabulary as base64 tokens with their ranks; it is
     read on the driver and sent to the tasks (about 1 MB). With ``decoded``, a
     column of that name holds the text that the ids stand for. Null and empty
-    texts have no ids; all other columns are kept.
+    texts have no ids; repeated rows and all other columns are kept, and an empty
+    table gives an empty result.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
 

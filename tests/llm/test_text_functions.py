@@ -4,6 +4,7 @@ import html
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -231,3 +232,15 @@ def test_articles_are_found_whole_without_what_all_pages_repeat(holder):
         wrapper = pages.merged(wrapper, pages.wrapper_of(page))
     guide = pages.reading_guide(wrapper)
     assert [pages.main_text(page, *guide).split("\n\n") for page in made] == articles
+
+
+def test_long_texts_without_plain_word_ends_take_linear_time():
+    codec = tokens.Codec(open(ranks_file(), "rb").read(), memory=100_000)
+    text = "Anfang der Zeile " + "für é " * 400_000
+    began = time.process_time()
+    ids = codec.encode(text)
+    assert time.process_time() - began < 10
+    assert ids == codec.encode_whole(text.encode()) and codec.decode(ids) == text
+    for at in range(400):
+        codec.encode(f"chunk {at} " * 300)
+    assert codec.held == sum(len(chunk) + len(ids) for chunk, ids in codec.known.items()) <= 100_000
