@@ -211,3 +211,28 @@ def test_pipeline_on_odd_and_empty_tables(spark, odd, tmp_path):
             if name == "near_duplicates":
                 assert read.count() == read.select("doc_id").distinct().count()
         assert (read.count() > 0) == (docs is not docs.limit(0) and docs.count() > 0)
+
+
+def test_every_copied_passage_is_found_although_earlier_texts_hold_its_lines_apart(spark):
+    draw = random.Random(21)
+    lines = [prose(draw, 25) for _ in range(12)]
+    texts = [" ".join(f"{line} {prose(draw, 30)}" for line in draw.sample(lines, 6)) for _ in range(30)]
+    for _ in range(40):
+        shared = " ".join(draw.sample(lines, 2))
+        texts += [f"{prose(draw, 60)} {shared} {prose(draw, 60)}" for _ in range(2)]
+    runs = {}
+    for at, text in enumerate(texts):
+        words = text.split()
+        for start in range(len(words) - 49):
+            runs.setdefault(" ".join(words[start:start + 50]), []).append((at, start))
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    for places in runs.values():
+        for at, start in places:
+            if at > places[0][0]:
+                assert any(row.doc_id == at and row.first_word <= start and start + 50 <= row.first_word + row.n_words
+                           for row in found)
+    for row in found:  # and nothing else is reported
+        own = texts[row.doc_id].split()[row.first_word:row.first_word + row.n_words]
+        other = texts[row.other_id].split()[row.other_first_word:row.other_first_word + row.other_n_words]
+        sets = [{" ".join(words[at:at + 5]) for at in range(len(words) - 4)} for words in (own, other)]
+        assert len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1])
