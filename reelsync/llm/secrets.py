@@ -5,7 +5,9 @@ hexadecimal runs. On top of them the text is lexed as source or configuration
 code into name-literal pairs (``name = "literal"``, ``"name": "literal"``,
 ``name: literal``, ``name := literal``), also with a type between name and
 literal (``name: type = "literal"``) or a quoted key as the name
-(``settings["name"] = "literal"``). A name assigned from another name
+(``settings["name"] = "literal"``), in parentheses, in triple quotes, as a default
+in a call (``name = read("key", "literal")``) or as an XML setting
+(``key="name" value="literal"``). Names and calls are code, not literals. A name assigned from another name
 takes over its literals, so a constant that ends up in ``db_password`` is found
 under its own neutral name. A literal is reported when its most sensitive
 target name and its own look (length, mix of characters, no placeholder) agree.
@@ -28,13 +30,26 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 HINTS = ("passw", "secret", "token", "api")
 
-TYPE = r"""[A-Za-z_][\w.]*+ (?: \[ [^\n="'`]{0,99}? \] (?=[ \t]*+[=|?!]) | < [^\n="'`]{0,99}? > (?=[ \t]*+[=|?!]) | \[\] )?+ [?!]?+"""
+
+def bracketed(opening: str, closing: str, depth: int = 4) -> str:
+    """A pattern for brackets on one line that hold others up to a depth, but no quotes."""
+    plain = rf"""[^\n="'`\{opening}\{closing}]++"""
+    inner = plain
+    for _ in range(depth):
+        inner = rf"{plain}|\{opening}(?:{inner})*+\{closing}"
+    return rf"\{opening}(?:{inner})*+\{closing}"
+
+
+TYPE = rf"""[A-Za-z_][\w.]*+ (?: (?: {bracketed("[", "]")} | {bracketed("<", ">")} ) (?=[ \t]*+[=|?!]) | \[\] )?+ [?!]?+"""
 PAIR = re.compile(r"""
     (?<![\w.$-]) -{0,2} ["']?+ (?P<name>[A-Za-z_$][\w.$-]*+) (?: ["'] (?: [ \t]*+ \] )?+ )?+ [ \t]*+
     (?: [?!]?+ : [ \t]*+ (?: &(?:'static[ ])?+ )?+ TYPE (?: [ \t]*+ \| [ \t]*+ TYPE )*+ [ \t]*+ =(?![=>]) | := | => | [:=](?!=) ) [ \t]*+
-    (?: (?P<quote>["'`]) (?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\[^\n])*+) (?P=quote) | (?P<bare>[^\s"'`,;(){}\[\]<>]++) )
+    (?:\([ \t]*+)?+ (?: (?P<quote>\"{3}|'{3}|["'`]) (?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\[^\n])*+) (?P=quote) | (?P<bare>[^\s"'`,;(){}\[\]<>]++) )
     """.replace("TYPE", TYPE), re.X | re.A)
 MORE = re.compile(r"""[ \t]*+\+[ \t]*+(?:(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\[^\n])*+)(?P=quote)|(?P<bare>[A-Za-z_$][\w.$]*+))""", re.A)
+ARGUMENT = re.compile(r"""[(,]\s*+(?:\w++[ \t]*+=[ \t]*+)?+(?:(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\[^\n])*+)(?P=quote)|[\w.$-]*+)\s*+""", re.A)
+SETTING = re.compile(r"""(?<![\w-])(?:key|name)=(["'])(?P<name>[\w.:$-]++)\1\s++value=(?P<quote>["'])(?P<quoted>[^"'<>\n]*+)(?P=quote)""", re.A)
+CODE = re.compile(r"[A-Za-z_$]++[0-9]{0,2}+(?:[.-]++[A-Za-z_$]++[0-9]{0,2}+)*+", re.A)
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]*)\}?", re.A)
 PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -65,10 +80,27 @@ def strength(literal: str) -> float:
     return min(1.0, 0.35 * classes + 0.02 * len(literal)) * min(1.0, varied + 0.4)
 
 
+def is_code(text: str, start: int, end: int) -> bool:
+    """Whether an unquoted value is a call, or a name made of words, rather than a literal."""
+    return text[end:end + 1] in ("(", "[") or bool(CODE.fullmatch(text, start, end))
+
+
+def call_defaults(text: str, at: int) -> list[tuple[int, int]]:
+    """Spans of the quoted arguments after the first one of the call whose parenthesis opens at a position."""
+    spans, argument = [], ARGUMENT.match(text, at)
+    while argument:
+        if argument["quoted"] is not None and argument.start() > at:
+            spans.append(argument.span("quoted"))
+        argument = ARGUMENT.match(text, argument.end()) if text[argument.end():argument.end() + 1] == "," else None
+    return spans
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
     held: dict[str, list[tuple[int, int]]] = {}
     sources: dict[str, set[str]] = {}
+    for match in SETTING.finditer(text) if "value=" in text else ():
+        held.setdefault(match["name"], []).append(match.span("quoted"))
     for match in PAIR.finditer(text):
         name = match["name"]
         while match:
@@ -78,7 +110,11 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
                 refers = REFERENCE.fullmatch(match["bare"])
                 if refers:
                     sources.setdefault(name, set()).add(refers[1])
-                held.setdefault(name, []).append(match.span("bare"))
+                spans = held.setdefault(name, [])
+                if text[match.end():match.end() + 1] == "(":
+                    spans += call_defaults(text, match.end())
+                elif not is_code(text, *match.span("bare")):
+                    spans.append(match.span("bare"))
             match = MORE.match(text, match.end())
     # names hand their worth to the names they were assigned from, the most sensitive first, so each is visited once
     found, reached = set(), set()
@@ -135,18 +171,28 @@ def scan(text: str | None) -> tuple:
 
 
 def scan_documents(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id and the columns of ``SCAN``; other columns are ignored."""
+    """One row per document: doc_id and the columns of ``SCAN``; other columns are ignored.
+
+    Repeated rows are each scanned; an empty table gives an empty result.
+    """
     return map_values(documents.select("doc_id", "text"), "text", lambda: scan, SCAN)
 
 
 def redacted(text: str | None, mask: str = "[secret]") -> str | None:
-    """The text with every secret replaced and its name kept; overlapping spans become one mask."""
+    """The text with every secret replaced and its name kept; overlapping spans become one mask.
+
+    Of the known shapes, assignments of calls and of names made of several words are code and stay.
+    """
     spans = find_secrets(text)
     if not spans:
         return text
     pieces, at = [], 0
     for kind, start, end in spans:
-        start = ASSIGN.match(text, start).start(2) if kind == "assign" else start
+        if kind == "assign":
+            start = ASSIGN.match(text, start).start(2)
+            several = any(mark in text[start:end] for mark in "._") or text[end:end + 1] in ("(", "[")
+            if text[start - 1] not in "\"'" and several and is_code(text, start, end):
+                continue
         if start >= at:
             pieces += [text[at:start], mask]
         at = max(at, end)
@@ -154,7 +200,10 @@ def redacted(text: str | None, mask: str = "[secret]") -> str | None:
 
 
 def redact(documents: DataFrame) -> DataFrame:
-    """The documents with secrets masked in text, and n_chars, if there, kept in step."""
+    """The documents with secrets masked in text, and n_chars, if there, kept in step.
+
+    Null texts stay null, repeated rows are masked alike, an empty table stays empty.
+    """
     columns = documents.columns
     clean = map_values(documents, "text", lambda: lambda text: (redacted(text),), {"text": "string"})
     if "n_chars" in columns:

@@ -244,3 +244,20 @@ def test_long_texts_without_plain_word_ends_take_linear_time():
     for at in range(400):
         codec.encode(f"chunk {at} " * 300)
     assert codec.held == sum(len(chunk) + len(ids) for chunk, ids in codec.known.items()) <= 100_000
+
+
+# the secrets below are made up for the test
+@pytest.mark.parametrize("text", [
+    'db_password = os.getenv("X", "{}")', 'db_pwd = read("key", default="{}")', 'password = ("{}")', 'password = """{}"""',
+    '<add key="db.password" value="{}"/>', "db_pwd={}", 'K = "{}"\ndb_pwd = K',
+    "db_pwd: dict[str, " + "list[tuple[int, str]], " * 20 + 'int] = "{}"'])
+def test_literals_in_code_are_masked(text):
+    assert secrets.redacted(text.format("Zx81hdkA02kdLq")) == text.format("[secret]")
+
+
+@pytest.mark.parametrize("text", [
+    "auth = request.headers.authorization", "token = self.client.fetch_token(user)", 'secret = config["client_secret"]',
+    "password = user_password_value", "self.password = password", 'credentials = load_credentials("prod-eu-west-1")',
+    'def connect(password: str = "", api_key=None): return Session(password=password, api_key=api_key)'])
+def test_code_without_literals_stays(text):
+    assert secrets.redacted(text) == text
