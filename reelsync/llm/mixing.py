@@ -8,6 +8,8 @@ of sizes comes nearest to the budget.
 
 That point is found without sorting a source as a whole: sizes are summed per
 source and key range, and only the range in which the budget ends is sorted.
+Ranges grow with the keys, so that each holds under 1% of a source's documents,
+whatever their weights.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from reelsync.llm.frames import stored
 
 WORD = r"[^ \t-\r]+"
 SYMBOL = r"[#*$%&|<>]"
-KEY_RANGES = 4096
+RANGES_PER_DOUBLING = 64
 
 
 def word_count(text: str = "text") -> Column:
@@ -40,6 +42,11 @@ def sampling_key(identity: Column, weight: Column, seed: int) -> Column:
     return -F.log((draw + 1) / F.lit(float(1 << 53))) / weight
 
 
+def key_range(key: Column) -> Column:
+    """The number of the range a key lies in, with RANGES_PER_DOUBLING ranges from any key to its double."""
+    return F.floor(F.log2(F.greatest(key, F.lit(2.0 ** -60))) * RANGES_PER_DOUBLING)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0),
                    max_epochs: float = 3.0) -> DataFrame:
     """Target size per source, from columns source and source_size.
@@ -72,9 +79,8 @@ def sampling_plan(documents: DataFrame, **options) -> DataFrame:
 
     ``documents`` has columns source, size and key.
     """
-    ranged = documents.select("source", "size", "key", F.least(
-        F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES), F.lit(KEY_RANGES - 1)).alias("key_range"))
-    ranges = ranged.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))
+    ranged = documents.select("source", "size", "key", key_range(F.col("key")).alias("key_range"))
+    ranges = ranged.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"), F.min("key").alias("least_key"))
     ranges = stored(ranges, "ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), **options)
     targets = targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
@@ -82,16 +88,16 @@ def sampling_plan(documents: DataFrame, **options) -> DataFrame:
     # the key range in which each source's budget ends
     upto = Window.partitionBy("source").orderBy("key_range")
     ends = (ranges.withColumn("through", F.sum("range_size").over(upto))
+            .withColumn("following", F.coalesce(F.lead("least_key").over(upto), F.lit(math.inf)))
             .join(targets.select(F.col("source").alias("of"), "budget"), F.expr("source <=> of"))
             .where("through >= budget").groupBy("source", "budget")
-            .agg(F.min(F.struct("key_range", (F.col("through") - F.col("range_size")).alias("before"))).alias("end"))
+            .agg(F.min(F.struct("key_range", (F.col("through") - F.col("range_size")).alias("before"), "following")).alias("end"))
             .select(F.col("source").alias("of"), "budget", "end.*").withColumnRenamed("key_range", "end_range"))
     inside = Window.partitionBy("of").orderBy("key")
-    last = F.when(F.col("end_range") + 1 < KEY_RANGES, -F.log(1 - (F.col("end_range") + 1) / KEY_RANGES)).otherwise(math.inf)
     reached = F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     cuts = (ranged.join(ends, F.expr("source <=> of and key_range = end_range"))
             .select("of", "budget", "size", "key", reached.alias("reached"),
-                    F.coalesce(F.lead("key").over(inside), last).alias("next_key"))
+                    F.coalesce(F.lead("key").over(inside), F.col("following")).alias("next_key"))
             .select("of", F.least(
                 F.struct(F.abs(F.col("reached") - F.col("size") - F.col("budget")).alias("off"), F.col("key").alias("cut")),
                 F.struct(F.abs(F.col("reached") - F.col("budget")).alias("off"), F.col("next_key").alias("cut"))).alias("near"))

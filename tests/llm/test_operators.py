@@ -236,3 +236,10 @@ def test_every_copied_passage_is_found_although_earlier_texts_hold_its_lines_apa
         other = texts[row.other_id].split()[row.other_first_word:row.other_first_word + row.other_n_words]
         sets = [{" ".join(words[at:at + 5]) for at in range(len(words) - 4)} for words in (own, other)]
         assert len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1])
+
+
+def test_key_ranges_of_a_source_stay_small_whatever_its_weights(spark):
+    text = "word $$$$ word"  # more symbols than words: the smallest weight
+    rows = spark.range(50_000).selectExpr("id as doc_id", f"'{text}' as text", "'one' as source")
+    keys = rows.select(mixing.key_range(mixing.sampling_key(F.col("doc_id"), mixing.quality_weight(), 7)).alias("key_range"))
+    assert keys.groupBy("key_range").count().agg(F.max("count")).first()[0] < 500
