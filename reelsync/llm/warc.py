@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm.frames import batch_of, ddl, stored
@@ -64,6 +64,20 @@ def parsed(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return fields, dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:]), payload
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme and host, resolved as Spark resolves its own paths."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
+def opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full path, and the path in it."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_bytes: int = 0) -> DataFrame:
     """Archive all pages and return the stored index, one row per page.
 
@@ -72,10 +86,12 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
     html is an empty payload; a page without an id is a response. Every task
     writes archives of its own, named anew for each attempt, and only those of
     the attempt that succeeded are in the index. ``folder`` defaults to a new
-    one in the shared work folder. Columns other than page_id, url and html
+    one in the shared work folder; it is resolved as Spark resolves paths, and
+    for ``s3a://`` the executors need credentials from their environment.
+    Repeated rows get a record each, an empty table an empty index. Columns other than page_id, url and html
     are ignored.
     """
-    folder = folder or new_run_dir(pages.sparkSession, "warc")
+    folder = full_path(pages.sparkSession, folder or new_run_dir(pages.sparkSession, "warc"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     keys = pages.select("page_id", F.sha1("payload").alias("sum"), F.length("payload").alias("size"))
@@ -86,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
     planned = pages.join(stored(revisits, "revisits"), F.expr("page_id = revisit_id and sha1(payload) = sum"), "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = opened(folder)
         store.create_dir(path, recursive=True)
         out, name, offset = None, "", 0
         for batch in batches:
@@ -129,7 +145,7 @@ def read_records(index: DataFrame) -> DataFrame:
                        and rows[upto]["offset"] + rows[upto]["length"] - first["offset"] <= MAX_READ):
                     last = rows[upto]
                     upto += 1
-                store, path = fs.FileSystem.from_uri(first["archive"])
+                store, path = opened(first["archive"])
                 with store.open_input_file(path) as source:
                     data = source.read_at(last["offset"] + last["length"] - first["offset"], first["offset"])
                 found = []

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -243,3 +244,12 @@ def test_key_ranges_of_a_source_stay_small_whatever_its_weights(spark):
     rows = spark.range(50_000).selectExpr("id as doc_id", f"'{text}' as text", "'one' as source")
     keys = rows.select(mixing.key_range(mixing.sampling_key(F.col("doc_id"), mixing.quality_weight(), 7)).alias("key_range"))
     assert keys.groupBy("key_range").count().agg(F.max("count")).first()[0] < 500
+
+
+def test_archive_paths_are_resolved_as_spark_does(spark, tmp_path, monkeypatch):
+    assert warc.full_path(spark, str(tmp_path)) == f"file:{tmp_path}"
+    assert warc.opened(f"file://{tmp_path}/a b%20c")[1] == f"{tmp_path}/a b%20c"
+    # only the address is checked: opening it would look the bucket up
+    monkeypatch.setattr(warc, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=lambda uri: uri)))
+    assert warc.opened("s3a://bucket/archives/one.warc.gz") == "s3://bucket/archives/one.warc.gz"
+    assert warc.opened("hdfs://host:8020/archives/one.warc.gz") == "hdfs://host:8020/archives/one.warc.gz"
