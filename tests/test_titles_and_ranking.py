@@ -38,6 +38,12 @@ def test_nearest_texts_by_brute_force(spark, edits):
     assert set(map(tuple, found.collect())) == want
 
 
+def test_nearest_texts_are_never_gathered_in_one_place(spark):
+    texts = spark.createDataFrame([("a title", "name")], "text string, name string")
+    plan = nearest_texts(texts.select("text"), texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_nearest_titles_on_whole_tables(spark, sf001, odd):
     for data in (sf001, odd):
         near = {row.title: row.near_match for row in insights.unmatched_location_titles(spark, data).collect()}
