@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelsync.operators.changes import UPSERT_OPS, dedupe_events, plot_update
 from reelsync.operators.mapping import map_post_images
 from reelsync.plans.insights import snapshot_movies
-from reelsync.sinks import overwrite_table
+from reelsync.sinks import kept, overwrite_table
 from reelsync.sources import read_table
 from reelsync.workspace import Workspace
 
@@ -46,7 +46,8 @@ def movie_versions(snapshot: DataFrame, changes: DataFrame, ranges: int = 1000)
                             F.lit(None).cast("timestamp").alias("ts"), *VALUES)
     start = start.select("movie_id", "part", "seq", "ts", F.struct("seq", F.lit(True).alias("present"), *VALUES).alias("write"),
                          F.lit(None).cast(events.schema["new_plot"].dataType).alias("new_plot"))
-    events = start.union(events.where("write is not null or new_plot is not null"))
+    # stored, as every later step reads them again and their texts take longest to read
+    events = kept(start.union(events.where("write is not null or new_plot is not null")), "events")
 
     earlier = Window.partitionBy("movie_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     known = (events.groupBy("movie_id", "part").agg(F.max("write").alias("w"), F.max("new_plot").alias("p"))
@@ -62,7 +63,7 @@ def movie_versions(snapshot: DataFrame, changes: DataFrame, ranges: int = 1000)
               .withColumn("state", F.expr(state.format("write", "new_plot")))
               .withColumn("before", F.when(F.row_number().over(inside) == 1, F.expr(state.format("known_write", "known_plot")))
                           .otherwise(F.lag("state").over(inside))))
-    turns = states.where("not state <=> before").select("movie_id", "part", "seq", "ts", "state")
+    turns = kept(states.where("not state <=> before").select("movie_id", "part", "seq", "ts", "state"), "turns")
 
     by_part = Window.partitionBy("movie_id").orderBy("part")
     around = (turns.groupBy("movie_id", "part").agg(F.count("state").alias("n"), F.min(F.struct("seq", "ts")).alias("first"))

@@ -30,6 +30,13 @@ def test_versions_follow_the_events_in_order(spark):
         assert {r.valid_to for r in got if r.to_seq == 7} == {T0 + dt.timedelta(minutes=7)}
 
 
+def test_post_images_are_read_once(spark):
+    snapshot = spark.createDataFrame([(OID2, "Old", "A", 1990, "p0")], schemas.MOVIES)
+    events = changes(spark, [(1, "insert", OID1, post_image(OID1, "T", "p1"), None)])
+    plan = history.movie_versions(snapshot, events)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parse_json" not in plan.lower() and "full_document" not in plan
+
+
 def test_open_versions_are_the_current_movies(spark, odd, sf001):
     for data in (odd, sf001):
         versions = history.movie_history(spark, data)
