@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 from reelsync.operators.solver import solve
 from reelsync.sinks import kept
 
+# A mining task holds the trees of its share of the people in memory, so their number follows the documents.
+DOCUMENTS_PER_TASK = 5_000
+
 
 def people_of(docs: DataFrame) -> DataFrame:
     """One row per document and person: the distinct non-null names in its cast and directors."""
@@ -35,7 +40,8 @@ def frequent_groups(members: DataFrame, least: int) -> DataFrame:
     total = baskets.count()
     if not total:
         return crews.select("people", F.col("n").alias("documents")).limit(0)
-    mined = FPGrowth(itemsCol="crews", minSupport=max(0.0, (least - 0.5) / total)).fit(baskets).freqItemsets
+    mined = FPGrowth(itemsCol="crews", minSupport=max(0.0, (least - 0.5) / total),
+                     numPartitions=math.ceil(total / DOCUMENTS_PER_TASK)).fit(baskets).freqItemsets
     sets = kept(mined.select(F.sort_array("items").alias("crews"), F.col("freq").alias("documents")), "sets")
     # a set is complete unless one more crew leaves its number of documents as it is
     smaller = sets.where(F.size("crews") > 1).select(

@@ -32,6 +32,14 @@ def test_groups_by_brute_force(spark, least):
     assert found == want and any(len(group) >= 20 for group, _ in want)
 
 
+def test_mining_tasks_follow_the_documents(spark, monkeypatch):
+    plain, parts = people.FPGrowth, []
+    monkeypatch.setattr(people, "DOCUMENTS_PER_TASK", 10)
+    monkeypatch.setattr(people, "FPGrowth", lambda **given: parts.append(given.get("numPartitions")) or plain(**given))
+    found = people.frequent_groups(casts(spark, [["p1", "p2"]] * 35), 2).collect()
+    assert parts == [4] and [(row.people, row.documents) for row in found] == [(["p1", "p2"], 35)]
+
+
 def test_centrality_equals_the_exact_solution(spark):
     draw = random.Random(5)
     films = [sorted({f"p{int(draw.random() ** 2 * 40)}" for _ in range(draw.randrange(1, 7))}) for _ in range(50)] + [["alone"]]
