@@ -11,10 +11,13 @@ from __future__ import annotations
 import math
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,17 +66,20 @@ def rating_pipeline(features=FEATURES, label: str = LABEL, weight: str | None =
 
 
 @contextmanager
-def training_rows(df: DataFrame, rows_per_partition: int = 100_000):
+def training_rows(df: DataFrame, rows_per_partition: int = 100_000, most_rows: int = 2_000_000):
     """Within the block, ``df`` cached and read in about one partition per ``rows_per_partition`` rows.
 
     The fit makes one pass per iteration, so many small partitions would cost
-    more than the work in them. The rows are computed in full parallel first;
-    only the cached result is read in fewer tasks.
+    more than the work in them, and every task reports to the driver. With four
+    partitions per core they grow instead, up to ``most_rows``. The rows are
+    computed in full parallel first; only the cached result is read in fewer tasks.
     """
     held = df.is_cached
     rows = df.persist()
     try:
-        yield rows.coalesce(max(1, math.ceil(rows.count() / rows_per_partition)))
+        n = rows.count()
+        enough = max(4 * df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / most_rows))
+        yield rows.coalesce(max(1, min(math.ceil(n / rows_per_partition), enough)))
     finally:
         if not held:
             rows.unpersist()
@@ -99,21 +105,42 @@ def weighted_rmse(scored: DataFrame, label: str = LABEL, weight: str = WEIGHT,
     return scored.agg(F.sqrt(F.sum(err * F.col(weight)) / F.sum(weight)).alias("rmse"))
 
 
+def used_slots(encoded: DataFrame) -> DataFrame:
+    """Vectors ``features`` without the slots that are zero in all rows.
+
+    A ridge regression gives such slots no weight, but each of its steps sends
+    the driver a number per slot.
+    """
+    counts = encoded.select(Summarizer.numNonZeros(F.col("features")).alias("n")).first().n
+    used = np.flatnonzero(counts.toArray()) if counts else np.zeros(0, int)
+    size = max(1, len(used))
+
+    @F.udf(VectorUDT())
+    def renumbered(features):
+        return Vectors.sparse(size, np.searchsorted(used, features.indices), features.values)
+
+    return encoded.withColumn("features", renumbered("features"))
+
+
 def cross_validate(weighted: DataFrame, fold_col: str, reg_params=(0.0003, 0.001, 0.003, 0.01),
                    parallelism: int = 2):
     """Grid search over the ridge strength with user-defined folds (rows of one title share a fold).
 
     Returns the fitted ``CrossValidatorModel``; its ``avgMetrics`` line up with the grid.
+    Rows are encoded once for all fits; the best model encodes its rows itself.
     """
-    pipeline = rating_pipeline()
-    lr = pipeline.getStages()[-1]
+    encoder, lr = rating_pipeline().getStages()
+    lr.setSolver("l-bfgs")
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse",
                                     weightCol=WEIGHT)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
                         foldCol=fold_col, parallelism=parallelism)
     with training_rows(weighted) as data:
-        return cv.fit(data), grid
+        with training_rows(used_slots(encoder.transform(data)).select(fold_col, "features", LABEL, WEIGHT)) as encoded:
+            found = cv.fit(encoded)
+        found.bestModel = rating_pipeline(reg_param=found.bestModel.getRegParam()).fit(data)
+        return found, grid
 
 
 # Who and what a document names; each value is a category of its own.

@@ -69,6 +69,28 @@ def test_tuning_reports_every_setting_and_one_best(spark, tiny):
     assert all(r.best_reg_param == best.reg_param and math.isfinite(r.cv_rmse) for r in rows)
 
 
+def test_tuning_fits_only_the_slots_that_rows_use(spark, monkeypatch):
+    rows = spark.range(90).selectExpr(
+        "concat('actor ', id % 5) as cast", "if(id % 2 = 0, 'director', null) as director", "'place' as location",
+        "double(id % 5) as imdb_rating", "1 as weight", "int(id % 3) as fold")
+    sizes, fit = [], rating.CrossValidator.fit
+
+    def watched(validator, data):
+        sizes.append({row.features.size for row in data.select("features").collect()})
+        return fit(validator, data)
+
+    monkeypatch.setattr(rating.CrossValidator, "fit", watched)
+    found, _ = rating.cross_validate(rows, "fold", reg_params=(0.001,))
+    assert sizes == [{7}]  # five actors, a director and a place
+    scored = found.bestModel.transform(rows).where("abs(prediction - imdb_rating) > 0.1")
+    assert found.avgMetrics[0] < 0.1 and scored.isEmpty()
+
+
+def test_partitions_stay_few_for_many_training_rows(spark):
+    with rating.training_rows(spark.range(0, 1000, 1, 100), rows_per_partition=10) as data:
+        assert data.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+
+
 def test_split_keeps_each_title_on_one_side(spark, sf001):
     rows = plans._weighted_ratings(spark, sf001).withColumn("test", plans.title_split() < 2)
     sides = rows.groupBy("title").agg(F.count_distinct("test").alias("sides"))
