@@ -253,3 +253,22 @@ def test_archive_paths_are_resolved_as_spark_does(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=lambda uri: uri)))
     assert warc.opened("s3a://bucket/archives/one.warc.gz") == "s3://bucket/archives/one.warc.gz"
     assert warc.opened("hdfs://host:8020/archives/one.warc.gz") == "hdfs://host:8020/archives/one.warc.gz"
+
+
+def test_edited_passages_are_found_although_earlier_texts_hold_their_lines_apart(spark):
+    draw = random.Random(5)
+    words = iter(f"w{number}" for number in draw.sample(range(10 ** 6), 60_000))
+
+    def some(n):
+        return [next(words) for _ in range(n)]
+
+    passages_of = [[some(30) for _ in range(3)] for _ in range(40)]
+    texts = [sum((line + some(60) for line in lines), []) for lines in passages_of]
+    texts += [some(60) + sum(lines, []) + some(60) for lines in passages_of]
+    for lines in passages_of:
+        edited = sum(lines, [])
+        edited[45] = next(words)  # no 50 words in a row stay equal
+        texts.append(some(60) + edited + some(60))
+    found = passages.repeated_passages(documents(spark, map(" ".join, texts))).collect()
+    linked = {(row.doc_id, row.other_id) for row in found}
+    assert sum((80 + at, 40 + at) in linked for at in range(40)) >= 36  # hashes may miss a few
